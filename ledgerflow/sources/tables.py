@@ -37,3 +37,19 @@ def lines_once(lines: DataFrame) -> DataFrame:
 def training_once(training: DataFrame) -> DataFrame:
     """One row per row_id of the labelled training lines (copies are identical)."""
     return training.dropDuplicates(["row_id"])
+
+
+def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet stream of table ``name`` landing under ``path`` (a file or a folder of files).
+
+    The declared schema is given to the source, as streams require.  The
+    path is matched as a glob so a single Parquet file and a folder of part
+    files both work.
+    """
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    target = path.rstrip("/")
+    if target.endswith(".parquet"):
+        target = target[:-1] + "[t]"
+    return reader.parquet(target)
