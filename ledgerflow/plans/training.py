@@ -110,6 +110,7 @@ class TrainingRun:
         self.process_types = list(process_types)
         self.seasonal_text = seasonal if isinstance(seasonal, str) else ",".join(seasonal)
         self.words = seasonal_words(seasonal)
+        self.materialise = materialise
         rows = keyed_rows(spark, base_dir, process_types)
         self.rows = cut_lineage(rows) if materialise else rows
         self.types = LB.key_types(self.rows, self.words)
@@ -119,15 +120,23 @@ class TrainingRun:
         self._split = None
         self._final = None
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df) if self.materialise else df
+
+    def _fit(self, rows: DataFrame) -> NB.NaiveBayesModel:
+        model = NB.fit(rows, "row_id", self.words)
+        return NB.NaiveBayesModel(terms=self._keep(model.terms), keys=self._keep(model.keys), classes=model.classes)
+
     def split(self) -> DataFrame:
+        """Train/test assignment, materialised: it feeds the fit, the scoring and the truth."""
         if self._split is None:
-            self._split = H.split(self.trained_rows, self._trained_keys, "row_id")
+            self._split = self._keep(H.split(self.trained_rows, self._trained_keys, "row_id"))
         return self._split
 
     def evaluation(self) -> DataFrame:
         """Per (market, key, label) hold-out scores of models fitted on the train part."""
         s = self.split()
-        model = NB.fit(s.filter(~F.col("is_test")), "row_id", self.words)
+        model = self._fit(s.filter(~F.col("is_test")))
         test = s.filter(F.col("is_test"))
         scored = NB.score(test, model, "row_id", self.words).select(*GROUP, "row_id", "prediction")
         truth = test.select(*GROUP, "row_id", "class").join(scored, [*GROUP, "row_id"], "left")
@@ -136,7 +145,7 @@ class TrainingRun:
     def final_model(self) -> NB.NaiveBayesModel:
         """Models refitted on all rows of every trained key."""
         if self._final is None:
-            self._final = NB.fit(self.trained_rows, "row_id", self.words)
+            self._final = self._fit(self.trained_rows)
         return self._final
 
     def results(self) -> DataFrame:

@@ -29,7 +29,8 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "ledgerflow",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
@@ -75,12 +76,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared root and read it back.
 
-    Used for results that several later stages read (model tables, resolved
-    training rows) so a lost executor re-reads files instead of recomputing
-    the whole upstream plan.
+    Used for results that several later stages read (keyed training rows,
+    the hold-out split, model tables): they are computed once, a lost
+    executor re-reads files instead of recomputing the upstream plan, and
+    the re-read table carries file statistics for the optimizer.  (An RDD
+    checkpoint would compute its input twice unless cached.)
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
