@@ -1,11 +1,7 @@
-"""Shared fixtures: one local Spark session, data folders, DuckDB views, result comparison."""
+"""Shared fixtures: one local Spark session and the data folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -17,12 +13,6 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 
-def data_dir(sf: str) -> str:
-    """Folder of one scale factor under $TEST_DATA_DIR (no default on purpose)."""
-    base = os.environ["TEST_DATA_DIR"]
-    return str(Path(base) / sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -40,64 +30,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
+    from helpers import data_dir
     return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def sf0001() -> str:
+    from helpers import data_dir
     return data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
+    from helpers import data_dir
     return data_dir("odd")
-
-
-def duck_views(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for p in Path(folder).glob("*.parquet"):
-        con.execute(f"CREATE VIEW {p.stem} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (float, decimal.Decimal)):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
-
-
-def sort_key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]):
-    a, e = sorted(actual, key=sort_key), sorted(expected, key=sort_key)
-    assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    for x, y in zip(a, e):
-        assert x == y, f"first difference:\n  spark:  {x}\n  oracle: {y}"
