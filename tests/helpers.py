@@ -62,3 +62,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]):
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for x, y in zip(a, e):
         assert x == y, f"first difference:\n  spark:  {x}\n  oracle: {y}"
+
+
+def make_df(spark, schema, rows: list[dict]):
+    """DataFrame of ``schema`` from dicts; missing fields are null."""
+    names = [f.name for f in schema.fields]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
