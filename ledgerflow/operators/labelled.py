@@ -35,7 +35,8 @@ def keyed_training_rows(training: DataFrame, amap: DataFrame, process_types: Seq
 
     ``key`` is the expense type as stored; ``class`` is the label.
     """
-    rows = with_expense_type(filter_labelled(training), amap, process_types)
+    cols = ["row_id", "market", "gl_account", "journal_text", "tax_category"]
+    rows = with_expense_type(filter_labelled(training.select(*cols)), amap, process_types)
     return (rows.filter(~is_blank("expense_type"))
             .withColumn("key", F.col("expense_type"))
             .withColumn("class", F.col("tax_category")))

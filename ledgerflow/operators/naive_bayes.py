@@ -18,7 +18,7 @@ no known term gets the priors.  Probabilities are the soft-max of the scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,9 +58,19 @@ def _i(name: str, i: int) -> str:
     return f"{name}_{i}"
 
 
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
 def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
-        classes: Sequence[str] = ALL_CLASSES) -> NaiveBayesModel:
-    """Fit one model per (market, key) of ``rows`` (market, key, id, class, journal_text)."""
+        classes: Sequence[str] = ALL_CLASSES,
+        keep: Callable[[DataFrame], DataFrame] = _identity) -> NaiveBayesModel:
+    """Fit one model per (market, key) of ``rows`` (market, key, id, class, journal_text).
+
+    ``keep`` may materialise the per-term table (for example by writing it);
+    the per-key table and the log-probabilities are then derived from it, so
+    the tf-idf work runs once.
+    """
     seasonal = list(seasonal)
     classes = list(classes)
     base = rows.select(*GROUP, id_col, "class", "journal_text")
@@ -73,8 +83,7 @@ def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
 
     df = counts.groupBy(*GROUP, "term").agg(F.count("*").alias("df"))
     vocab = (df.join(per_class.select(*GROUP, "n"), GROUP)
-             .withColumn("idf", F.log((1 + F.col("n")) / (1 + F.col("df")))
-                         + 1).drop("n"))
+             .withColumn("idf", F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).drop("n"))
 
     raw = F.col("tf") * F.col("idf")
     weighted = (counts.join(vocab.select(*GROUP, "term", "idf"), [*GROUP, "term"])
@@ -82,8 +91,10 @@ def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
                 .withColumn("weight", F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw"))
                                                            .over(Window.partitionBy(*GROUP, id_col)))))
     term_sums = weighted.groupBy(*GROUP, "term").agg(
+        F.first("idf").alias("idf"),
         *[F.coalesce(F.sum(F.when(F.col("class") == c, F.col("weight"))), F.lit(0.0)).alias(_i("ws", i))
           for i, c in enumerate(classes)])
+    term_sums = keep(term_sums.join(df, [*GROUP, "term"]))
 
     totals = term_sums.groupBy(*GROUP).agg(
         F.count("*").alias("vocab_size"), *[F.sum(_i("ws", i)).alias(_i("total", i)) for i in range(len(classes))])
@@ -93,9 +104,10 @@ def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
         keys = keys.withColumn(_i("prior", i), F.when(present, F.log(F.col(_i("n", i)) / F.col("n"))))
         keys = keys.withColumn(_i("norm", i), F.when(
             present, F.log(F.coalesce(F.col(_i("total", i)), F.lit(0.0)) + F.col("vocab_size"))))
+    keys = keep(keys)
 
-    terms = (term_sums.join(vocab, [*GROUP, "term"])
-             .join(keys.select(*GROUP, *[_i("norm", i) for i in range(len(classes))]), GROUP))
+    # One row per key: joining it to the vocabulary is a broadcast of the key table.
+    terms = term_sums.join(keys.select(*GROUP, *[_i("norm", i) for i in range(len(classes))]), GROUP)
     for i in range(len(classes)):
         terms = terms.withColumn(_i("lp", i), F.log(F.col(_i("ws", i)) + 1) - F.col(_i("norm", i)))
     terms = terms.drop(*[_i("norm", i) for i in range(len(classes))])

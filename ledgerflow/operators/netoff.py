@@ -44,14 +44,20 @@ def all_present(values: Column) -> Column:
     return values.isNotNull() & F.forall(values, lambda x: x.isNotNull())
 
 
-def with_settings(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str]) -> DataFrame:
-    """Lines once per line_id with a parsed ``amount`` and their market's settings.
+# Line columns the group rules and overwrite rules read.
+RULE_COLUMNS = ["line_id", "market", "mtd_period", "gl_account", "operating_location", "profit_center",
+                "journal_text", "amount_base", "gltb_source", "segment"]
+
+
+def with_settings(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
+                  columns: Sequence[str] | None = RULE_COLUMNS) -> DataFrame:
+    """Lines once per line_id (``columns`` only) with a parsed ``amount`` and their market's settings.
 
     The settings table has one row per configured market (bounded by the
     configuration table), so it is broadcast.
     """
     settings = market_settings(cfg, process_types)
-    base = lines_once(lines).withColumn("amount", parse_amount("amount_base"))
+    base = lines_once(lines, columns).withColumn("amount", parse_amount("amount_base"))
     return (base.join(F.broadcast(settings), base["market"] == settings["_cfg_market"], "left")
             .drop("_cfg_market"))
 
@@ -71,33 +77,44 @@ def with_group_sum(rows: DataFrame, group_col: str) -> DataFrame:
     return j.drop("_t_market", "_t_group")
 
 
-def netoff_group_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str]) -> DataFrame:
-    """Lines with ``netoff_group`` ('Yes' when the complete group sums to zero) and helpers."""
-    rows = with_settings(lines, cfg, process_types).withColumn(
-        "netoff_values", group_values(F.col("NET_OFF_GROUPBY")))
+def netoff_group_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
+                       prepared: DataFrame | None = None) -> DataFrame:
+    """Lines with ``netoff_group`` ('Yes' when the complete group sums to zero) and helpers.
+
+    ``prepared`` may pass rows already produced by :func:`with_settings`.
+    """
+    rows = prepared if prepared is not None else with_settings(lines, cfg, process_types)
+    rows = rows.withColumn("netoff_values", group_values(F.col("NET_OFF_GROUPBY")))
     rows = with_group_sum(rows, "netoff_values")
     flag = all_present(F.col("netoff_values")) & (F.col("netoff_values_sum") == 0)
     return rows.withColumn("netoff_group", F.when(flag, "Yes").otherwise("No"))
 
 
-def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str]) -> DataFrame:
+def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
+                 prepared: DataFrame | None = None) -> DataFrame:
     """Final ``netoff``: zero-sum groups, then offsetting pairs within the other lines.
 
     Candidates for pairing are 'No' lines with a complete group and an
     amount.  Within (market, group, |amount|) the first n positives and the
     first n negatives by line_id pair up, n = min(#positives, #negatives);
     zero counts as positive.  The partition of this window is far finer than
-    the group (it includes the absolute amount).
+    the group (it includes the absolute amount); every other line forms a
+    partition of its own (keyed by its line id), so one pass over the lines
+    serves both kinds without a second evaluation of the input.
     """
-    rows = netoff_group_flags(lines, cfg, process_types)
-    cand_cond = (F.col("netoff_group") == "No") & all_present(F.col("netoff_values")) & F.col("amount").isNotNull()
-    cand = rows.filter(cand_cond).withColumn("_abs", F.abs("amount")).withColumn("_neg", F.col("amount") < 0)
-    w_set = Window.partitionBy("market", "netoff_values", "_abs")
-    w_side = Window.partitionBy("market", "netoff_values", "_abs", "_neg").orderBy("line_id")
+    rows = netoff_group_flags(lines, cfg, process_types, prepared)
+    cand = (F.col("netoff_group") == "No") & all_present(F.col("netoff_values")) & F.col("amount").isNotNull()
+    rows = rows.withColumn("_cand", cand)
+    pair_set = F.when(F.col("_cand"), F.struct(F.col("netoff_values").alias("g"), F.abs("amount").alias("a"))) \
+        .otherwise(F.struct(F.array(F.col("line_id").cast("string")).alias("g"),
+                            F.lit(None).cast("decimal(18,2)").alias("a")))
+    rows = rows.withColumn("_set", pair_set).withColumn("_neg", F.col("amount") < 0)
+    w_set = Window.partitionBy("market", "_set")
+    w_side = Window.partitionBy("market", "_set", "_neg").orderBy("line_id")
     pairs = F.least(F.count(F.when(~F.col("_neg"), 1)).over(w_set), F.count(F.when(F.col("_neg"), 1)).over(w_set))
-    cand = cand.withColumn("netoff", F.when(F.row_number().over(w_side) <= pairs, "Yes").otherwise("No"))
-    rest = rows.filter(~cand_cond).withColumn("netoff", F.col("netoff_group"))
-    return cand.drop("_abs", "_neg").unionByName(rest)
+    paired = F.col("_cand") & (F.row_number().over(w_side) <= pairs)
+    netoff = F.when((F.col("netoff_group") == "Yes") | paired, "Yes").otherwise("No")
+    return rows.withColumn("netoff", netoff).drop("_cand", "_set", "_neg")
 
 
 def threshold_flags(rows: DataFrame) -> DataFrame:

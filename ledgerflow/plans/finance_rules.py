@@ -40,7 +40,7 @@ def threshold_flag(spark: SparkSession, base_dir: str,
 
 def oper_unit_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group or Country by the operating-unit code of each line."""
-    lines = lines_once(read_table(spark, base_dir, "journal_lines")).select("line_id", "operating_location")
+    lines = lines_once(read_table(spark, base_dir, "journal_lines"), ["line_id", "operating_location"])
     return lines.select("line_id", R.oper_unit_split("operating_location").alias("split"))
 
 

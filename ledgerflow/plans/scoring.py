@@ -20,6 +20,7 @@ from ledgerflow.operators import netoff as N
 from ledgerflow.operators import rules as R
 from ledgerflow.operators.mapping import mapped_only, with_first_wins
 from ledgerflow.plans.training import TrainingRun
+from ledgerflow.runtime import cut_lineage
 from ledgerflow.sources.tables import lines_once, read_table
 
 GROUP = ["market", "key"]
@@ -109,6 +110,11 @@ def probability_text(probabilities) -> F.Column:
         p["class"], F.lit(":"), F.round(p["probability"], 4).cast("string"))), " | ")
 
 
+SCORE_INPUT_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gltb_source", "segment",
+                       "posting_date", "gl_account", "partner_entity", "posting_item", "journal_text",
+                       "operating_location", "ledger", "cost_center", "profit_center", "amount_base",
+                       "amount_transaction", "transaction_currency", "entity_bu", "source_document_no"]
+
 SCORED_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gltb_source", "segment", "posting_date",
                   "gl_account", "partner_entity", "posting_item", "journal_text", "operating_location", "ledger",
                   "cost_center", "profit_center", "amount", "amount_transaction", "transaction_currency",
@@ -134,9 +140,11 @@ def score_journal(spark: SparkSession, base_dir: str,
     amap = read_table(spark, base_dir, "account_map")
     cfg = read_table(spark, base_dir, "run_config")
     kept = mapped_only(lines, amap, process_types)
-    flagged = N.netoff_flags(kept, cfg, process_types)
-    flagged = N.threshold_flags(flagged)
-    flagged = with_first_wins(flagged, amap, process_types).withColumn("key", F.col("expense_type"))
+    prepared = N.with_settings(kept, cfg, process_types, SCORE_INPUT_COLUMNS)
+    prepared = with_first_wins(prepared, amap, process_types).withColumn("key", F.col("expense_type"))
+    # Net-off, threshold and the model all read the prepared lines: write them once.
+    prepared = cut_lineage(prepared, "scoring-input")
+    flagged = N.threshold_flags(N.netoff_flags(None, cfg, process_types, prepared=prepared))
     scored = score_lines(flagged, run)
     model_rule = R.rule_number()
     rule4 = R.rule4_ready(F.col("threshold")) & (F.col("prediction") == "Non-deductible")

@@ -124,8 +124,7 @@ class TrainingRun:
         return cut_lineage(df) if self.materialise else df
 
     def _fit(self, rows: DataFrame) -> NB.NaiveBayesModel:
-        model = NB.fit(rows, "row_id", self.words)
-        return NB.NaiveBayesModel(terms=self._keep(model.terms), keys=self._keep(model.keys), classes=model.classes)
+        return NB.fit(rows, "row_id", self.words, keep=self._keep)
 
     def split(self) -> DataFrame:
         """Train/test assignment, materialised: it feeds the fit, the scoring and the truth."""

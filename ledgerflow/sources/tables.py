@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.sources.schemas import TABLES
@@ -24,19 +26,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def lines_once(lines: DataFrame) -> DataFrame:
-    """One row per line_id.
+def lines_once(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per line_id, keeping ``columns`` (all when None).
 
-    Re-delivered rows repeat their line_id with identical content, so any
-    copy represents the line.  Spark plans this as a hash aggregate on
-    line_id; columns no later step reads are pruned before the shuffle.
+    Re-delivered rows repeat their line_id with identical content, so the
+    distinct projected rows are exactly one row per line.  ``distinct`` on
+    the projected columns runs as a hash aggregate with map-side
+    de-duplication and reads only those columns; ``dropDuplicates`` on a key
+    would carry every other column in a sort-based aggregate.
     """
-    return lines.dropDuplicates(["line_id"])
+    return (lines.select(*columns) if columns else lines).distinct()
 
 
-def training_once(training: DataFrame) -> DataFrame:
+def training_once(training: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per row_id of the labelled training lines (copies are identical)."""
-    return training.dropDuplicates(["row_id"])
+    return (training.select(*columns) if columns else training).distinct()
 
 
 def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
