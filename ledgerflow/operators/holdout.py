@@ -5,7 +5,8 @@ least 5 rows the split is stratified: class c gets floor(n_c/5) test rows
 and the remaining test rows go one each to the classes with the largest
 fractional part of n_c/5 (ties by class name).  Rows are chosen by the rank
 of a hash of their id, so the split depends neither on input order nor on
-partitioning.  All quota arithmetic is exact integer arithmetic.
+partitioning.  All quota arithmetic is exact integer arithmetic, and the
+ranking never needs a whole key in one task (see ``_first_by_hash``).
 """
 
 from __future__ import annotations
@@ -16,6 +17,33 @@ from pyspark.sql import functions as F
 GROUP = ["market", "key"]
 
 
+HASH_BUCKET_BITS = 12
+
+
+def _first_by_hash(rows: DataFrame, part: list[str], quota: str, id_col: str) -> DataFrame:
+    """Flag ``_pick``: the row is among the first ``quota`` rows of its ``part`` by (hash, id).
+
+    Exact, without ranking a whole part in one task: the top bits of the
+    hash split each part into ordered buckets; bucket sizes (a small
+    aggregate) locate the bucket where the quota ends, and only rows of that
+    one bucket are ranked individually.
+    """
+    # Flipping the sign bit turns signed hash order into unsigned order; the top bits are then ordered buckets.
+    bucket = F.shiftrightunsigned(F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)).cast("bigint")), 64 - HASH_BUCKET_BITS)
+    r = rows.withColumn("_b", bucket)
+    sizes = r.groupBy(*part, "_b").agg(F.count("*").alias("_nb"), F.first(quota).alias("_q"))
+    w = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_nb").over(w), F.lit(0)))
+    # Buckets wholly inside the quota, the one bucket it ends in (with how many rows), or none.
+    sizes = sizes.withColumn("_take", F.greatest(F.lit(0), F.least(F.col("_nb"), F.col("_q") - F.col("_before"))))
+    r = r.join(sizes.select(*part, "_b", "_nb", "_take"), [*part, "_b"])
+    partial = (F.col("_take") > 0) & (F.col("_take") < F.col("_nb"))
+    rank = F.row_number().over(Window.partitionBy(*part, "_b").orderBy("_h", id_col))
+    r = r.withColumn("_pick", F.when(F.col("_take") == F.col("_nb"), True).when(~partial, False)
+                     .otherwise(rank <= F.col("_take")))
+    return r.drop("_b", "_nb", "_take")
+
+
 def split(rows: DataFrame, profile: DataFrame, id_col: str) -> DataFrame:
     """Add ``is_test`` to rows (market, key, id, class) of keys in ``profile``.
 
@@ -23,7 +51,8 @@ def split(rows: DataFrame, profile: DataFrame, id_col: str) -> DataFrame:
     """
     per_class = rows.groupBy(*GROUP, "class").agg(F.count("*").alias("n_c"))
     quotas = per_class.join(profile.select(*GROUP, "n_rows", "stratified"), GROUP)
-    # Remainder rows go to classes with the largest (n_c mod 5), ties by class name.
+    # Remainder rows go to classes with the largest (n_c mod 5), ties by class name;
+    # these windows run over the per-class table (a handful of rows per key).
     w = Window.partitionBy(*GROUP).orderBy(F.desc(F.col("n_c") % 5), F.col("class"))
     total_test = F.floor((F.col("n_rows") + 4) / 5)
     floors = F.floor(F.col("n_c") / 5)
@@ -34,13 +63,11 @@ def split(rows: DataFrame, profile: DataFrame, id_col: str) -> DataFrame:
               .withColumn("class_quota", F.col("_floor") + F.when(F.col("_pos") <= F.col("_rest"), 1).otherwise(0))
               .withColumn("key_quota", total_test)
               .select(*GROUP, "class", "stratified", "class_quota", "key_quota"))
-    h = F.xxhash64(F.col(id_col))
-    r = rows.join(quotas, [*GROUP, "class"]).withColumn("_h", h)
-    rank_class = F.row_number().over(Window.partitionBy(*GROUP, "class").orderBy("_h", id_col))
-    rank_key = F.row_number().over(Window.partitionBy(*GROUP).orderBy("_h", id_col))
-    r = r.withColumn("is_test", F.when(F.col("stratified"), rank_class <= F.col("class_quota"))
-                     .otherwise(rank_key <= F.col("key_quota")))
-    return r.drop("_h", "class_quota", "key_quota", "stratified")
+    r = rows.join(quotas, [*GROUP, "class"]).withColumn("_h", F.xxhash64(F.col(id_col)))
+    strat = _first_by_hash(r.filter(F.col("stratified")), [*GROUP, "class"], "class_quota", id_col)
+    plain = _first_by_hash(r.filter(~F.col("stratified")), GROUP, "key_quota", id_col)
+    out = strat.unionByName(plain).withColumnRenamed("_pick", "is_test")
+    return out.drop("_h", "class_quota", "key_quota", "stratified")
 
 
 def evaluate(truth_pred: DataFrame) -> DataFrame:

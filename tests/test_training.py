@@ -111,3 +111,20 @@ def test_vocab_estimate_within_five_percent(spark):
     exact = training.tfidf_terms(spark, base).groupBy("market", "key").agg(F.countDistinct("term").alias("v"))
     for r in exact.collect():
         assert abs(est[(r.market, r.key)] - r.v) <= 0.05 * r.v
+
+
+def test_bucketed_ranking_equals_full_sort(spark):
+    # One large key (most rows) and a small one: the picked rows must be exactly the
+    # first rows by (hash, id) that a full sort of each part would give.
+    spec = {"big": {"a": 9000, "b": 3001}, "small": {"a": 3, "b": 4}}
+    rows = keyed(spark, spec)
+    got = {r.row_id: r.is_test for r in H.split(rows, profile(spark, spec), "row_id").collect()}
+    hashed = rows.withColumn("h", F.xxhash64("row_id")).collect()
+    quotas = {("big", "a"): 1800, ("big", "b"): 601}   # 2401 test rows: the remainder goes to b (3001 mod 5 = 1)
+    expected = {}
+    for (key, cls), q in quotas.items():
+        part = sorted((r.h, r.row_id) for r in hashed if r.key == key and r["class"] == cls)
+        expected.update({rid: i < q for i, (_, rid) in enumerate(part)})
+    small = sorted((r.h, r.row_id) for r in hashed if r.key == "small")
+    expected.update({rid: i < 2 for i, (_, rid) in enumerate(small)})
+    assert got == expected
