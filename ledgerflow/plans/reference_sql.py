@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 # Fragments in the order they are expanded (a fragment may use the ones before it).
 FRAGMENTS = {"group_settings": "_group_settings.sql", "labelled_keyed": "_labelled_keyed.sql",
-             "amount": "_amount.sql", "versioned": "_versioned.sql"}
+             "amount": "_amount.sql", "versioned": "_versioned.sql", "requests": "_requests.sql"}
 
 
 def _strip_comments(text: str) -> str:
