@@ -15,7 +15,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 FRAGMENTS = {"group_settings": "_group_settings.sql", "nb_scores": "_nb_scores.sql", "key_types": "_key_types.sql",
              "tokens": "_tokens.sql",
              "labelled_keyed": "_labelled_keyed.sql",
-             "amount": "_amount.sql", "versioned": "_versioned.sql", "requests": "_requests.sql"}
+             "amount": "_amount.sql", "versioned": "_versioned.sql", "requests": "_requests.sql",
+             "landing": "_landing.sql"}
 
 
 def _strip_comments(text: str) -> str:
