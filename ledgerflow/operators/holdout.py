@@ -4,7 +4,7 @@ Split: a key with n rows gets ceil(n/5) test rows.  When every class has at
 least 5 rows the split is stratified: class c gets floor(n_c/5) test rows
 and the remaining test rows go one each to the classes with the largest
 fractional part of n_c/5 (ties by class name).  Rows are chosen by the rank
-of a hash of their id, so the split depends neither on input order nor on
+of the MD5 of their id (then the id), so the split depends neither on input order nor on
 partitioning.  All quota arithmetic is exact integer arithmetic, and the
 ranking never needs a whole key in one task (see ``_first_by_hash``).
 """
@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 GROUP = ["market", "key"]
 
 
-HASH_BUCKET_BITS = 12
+HASH_BUCKET_DIGITS = 3
+
+
+def row_hash(id_col: str):
+    """Hex MD5 of the row id's text: a stable, order-free rank key any SQL engine can reproduce."""
+    return F.md5(F.col(id_col).cast("string"))
 
 
 def _first_by_hash(rows: DataFrame, part: list[str], quota: str, id_col: str) -> DataFrame:
     """Flag ``_pick``: the row is among the first ``quota`` rows of its ``part`` by (hash, id).
 
-    Exact, without ranking a whole part in one task: the top bits of the
-    hash split each part into ordered buckets; bucket sizes (a small
-    aggregate) locate the bucket where the quota ends, and only rows of that
-    one bucket are ranked individually.
+    Exact, without ranking a whole part in one task: the leading hex digits
+    of the hash split each part into 4096 ordered buckets; bucket sizes (a
+    small aggregate) locate the bucket where the quota ends, and only rows
+    of that one bucket are ranked individually.
     """
-    # Flipping the sign bit turns signed hash order into unsigned order; the top bits are then ordered buckets.
-    bucket = F.shiftrightunsigned(F.col("_h").bitwiseXOR(F.lit(-(2 ** 63)).cast("bigint")), 64 - HASH_BUCKET_BITS)
-    r = rows.withColumn("_b", bucket)
+    r = rows.withColumn("_b", F.substring("_h", 1, HASH_BUCKET_DIGITS))
     sizes = r.groupBy(*part, "_b").agg(F.count("*").alias("_nb"), F.first(quota).alias("_q"))
     w = Window.partitionBy(*part).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_before", F.coalesce(F.sum("_nb").over(w), F.lit(0)))
@@ -63,7 +66,7 @@ def split(rows: DataFrame, profile: DataFrame, id_col: str) -> DataFrame:
               .withColumn("class_quota", F.col("_floor") + F.when(F.col("_pos") <= F.col("_rest"), 1).otherwise(0))
               .withColumn("key_quota", total_test)
               .select(*GROUP, "class", "stratified", "class_quota", "key_quota"))
-    r = rows.join(quotas, [*GROUP, "class"]).withColumn("_h", F.xxhash64(F.col(id_col)))
+    r = rows.join(quotas, [*GROUP, "class"]).withColumn("_h", row_hash(id_col))
     strat = _first_by_hash(r.filter(F.col("stratified")), [*GROUP, "class"], "class_quota", id_col)
     plain = _first_by_hash(r.filter(~F.col("stratified")), GROUP, "key_quota", id_col)
     out = strat.unionByName(plain).withColumnRenamed("_pick", "is_test")

@@ -119,7 +119,7 @@ def test_bucketed_ranking_equals_full_sort(spark):
     spec = {"big": {"a": 9000, "b": 3001}, "small": {"a": 3, "b": 4}}
     rows = keyed(spark, spec)
     got = {r.row_id: r.is_test for r in H.split(rows, profile(spark, spec), "row_id").collect()}
-    hashed = rows.withColumn("h", F.xxhash64("row_id")).collect()
+    hashed = rows.withColumn("h", F.md5(F.col("row_id").cast("string"))).collect()
     quotas = {("big", "a"): 1800, ("big", "b"): 601}   # 2401 test rows: the remainder goes to b (3001 mod 5 = 1)
     expected = {}
     for (key, cls), q in quotas.items():
