@@ -12,7 +12,8 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Fragments in the order they are expanded (a fragment may use the ones before it).
-FRAGMENTS = {"group_settings": "_group_settings.sql", "split": "_split.sql", "nb_scores": "_nb_scores.sql",
+FRAGMENTS = {"holdout_eval": "_holdout_eval.sql", "group_settings": "_group_settings.sql", "split": "_split.sql",
+             "nb_scores": "_nb_scores.sql",
              "key_types": "_key_types.sql",
              "tokens": "_tokens.sql",
              "labelled_keyed": "_labelled_keyed.sql",
