@@ -127,27 +127,37 @@ def term_stats(model: NaiveBayesModel) -> DataFrame:
 
 
 def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterable[str],
-          max_influence: int = 10) -> DataFrame:
+          max_influence: int = 10, with_influence: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Class probabilities of each row (market, key, id, journal_text) under its key's model.
 
-    Returns (market, key, id, probabilities array<struct<class, probability>>
-    sorted by class, prediction, confidence, influence words array).  Rows
-    whose key has no model are dropped; callers decide what those get.
+    Returns (market, key, id, *carry, probabilities array<struct<class,
+    probability>> sorted by class, prediction, confidence, influence words)
+    for every input row, in one grouped aggregate per row; rows whose key
+    has no model get null probabilities, prediction and confidence and are
+    not tokenised.  ``carry`` names short columns passed through.
+    Influence words need a set aggregate per row, so callers that do not
+    show them pass ``with_influence=False``.
     """
     seasonal = list(seasonal)
+    carry = list(carry)
     n_cls = len(model.classes)
-    keyed = rows.select(*GROUP, id_col, "journal_text").join(model.keys.select(*GROUP), GROUP, "left_semi")
-    counts = (keyed.select(*GROUP, id_col, F.explode_outer(tokens("journal_text", seasonal)).alias("term"))
-              .groupBy(*GROUP, id_col, "term").agg(F.count("*").alias("tf")))
+    # One row per key: small, joined by broadcast when Spark measures it small.
+    modelled = model.keys.select(*GROUP).withColumn("_modelled", F.lit(True))
+    flagged = rows.select(*GROUP, id_col, "journal_text", *carry).join(modelled, GROUP, "left")
+    words = F.when(F.col("_modelled"), tokens("journal_text", seasonal))
+    counts = (flagged.select(*GROUP, id_col, *carry, F.explode_outer(words).alias("term"))
+              .groupBy(*GROUP, id_col, *carry, "term").agg(F.count("*").alias("tf")))
     model_terms = model.terms.select(*GROUP, "term", "idf", *[_i("lp", i) for i in range(n_cls)])
     j = counts.join(model_terms, [*GROUP, "term"], "left")
     raw = F.coalesce(F.col("tf") * F.col("idf"), F.lit(0.0))
-    agg = j.groupBy(*GROUP, id_col).agg(
+    known = (F.array_sort(F.collect_set(F.when(F.col("idf").isNotNull(), F.col("term")))) if with_influence
+             else F.array().cast("array<string>"))
+    agg = j.groupBy(*GROUP, id_col, *carry).agg(
         F.sum(raw * raw).alias("_sq"),
         *[F.sum(raw * F.coalesce(F.col(_i("lp", i)), F.lit(0.0))).alias(_i("_a", i)) for i in range(n_cls)],
-        F.array_sort(F.collect_set(F.when(F.col("idf").isNotNull(), F.col("term")))).alias("_known"))
+        known.alias("_known"))
     priors = model.keys.select(*GROUP, *[_i("prior", i) for i in range(n_cls)])
-    s = agg.join(priors, GROUP)
+    s = agg.join(priors, GROUP, "left")
     inv_norm = F.when(F.col("_sq") > 0, 1 / F.sqrt(F.col("_sq"))).otherwise(F.lit(0.0))
     scores = F.array(*[F.struct(F.lit(c).alias("class"),
                                 (F.col(_i("prior", i)) + F.col(_i("_a", i)) * inv_norm).alias("score"))
@@ -159,9 +169,9 @@ def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterab
     s = s.withColumn("_z", F.aggregate("_e", F.lit(0.0), lambda acc, x: acc + x["e"]))
     probs = F.array_sort(F.transform("_e", lambda x: F.struct(x["class"].alias("class"),
                                                               (x["e"] / F.col("_z")).alias("probability"))))
-    s = s.withColumn("probabilities", probs)
+    s = s.withColumn("probabilities", F.when(F.size("_s") > 0, probs))
     best = F.array_sort("probabilities", _by_probability_then_class)[0]
-    return s.select(*GROUP, id_col, "probabilities",
+    return s.select(*GROUP, id_col, *carry, "probabilities",
                     best["class"].alias("prediction"), best["probability"].alias("confidence"),
                     F.slice("_known", 1, max_influence).alias("influence"))
 

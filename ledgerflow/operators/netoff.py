@@ -108,13 +108,16 @@ def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
     pair_set = F.when(F.col("_cand"), F.struct(F.col("netoff_values").alias("g"), F.abs("amount").alias("a"))) \
         .otherwise(F.struct(F.array(F.col("line_id").cast("string")).alias("g"),
                             F.lit(None).cast("decimal(18,2)").alias("a")))
-    rows = rows.withColumn("_set", pair_set).withColumn("_neg", F.col("amount") < 0)
-    w_set = Window.partitionBy("market", "_set")
-    w_side = Window.partitionBy("market", "_set", "_neg").orderBy("line_id")
+    # A 64-bit hash of the set leads the partition keys: rows of different sets then compare on
+    # one number when sorted, and the exact set (with its long text values) only breaks hash ties.
+    rows = (rows.withColumn("_set", pair_set).withColumn("_neg", F.col("amount") < 0)
+            .withColumn("_sh", F.xxhash64("market", "_set")))
+    w_set = Window.partitionBy("_sh", "market", "_set")
+    w_side = Window.partitionBy("_sh", "market", "_set", "_neg").orderBy("line_id")
     pairs = F.least(F.count(F.when(~F.col("_neg"), 1)).over(w_set), F.count(F.when(F.col("_neg"), 1)).over(w_set))
     paired = F.col("_cand") & (F.row_number().over(w_side) <= pairs)
     netoff = F.when((F.col("netoff_group") == "Yes") | paired, "Yes").otherwise("No")
-    return rows.withColumn("netoff", netoff).drop("_cand", "_set", "_neg")
+    return rows.withColumn("netoff", netoff).drop("_cand", "_set", "_neg", "_sh")
 
 
 def threshold_flags(rows: DataFrame) -> DataFrame:

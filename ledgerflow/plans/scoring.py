@@ -39,28 +39,34 @@ def keyed_lines(lines: DataFrame, amap: DataFrame, process_types: Sequence[str])
     return with_first_wins(lines_once(lines), amap, process_types).withColumn("key", F.col("expense_type"))
 
 
-def score_lines(lines: DataFrame, run: TrainingRun) -> DataFrame:
-    """Add type, prediction, confidence, probabilities and influence words to keyed lines."""
+def score_lines(lines: DataFrame, run: TrainingRun, with_influence: bool = True) -> DataFrame:
+    """Score keyed lines (market, key, line_id, journal_text) in one pass.
+
+    Returns (market, key, line_id, type, prediction, confidence,
+    probabilities, influence): trained keys by naive Bayes, single-class
+    keys their class with confidence 1, other lines null with confidence 0.
+    """
     types = run.types.select(*GROUP, "type", "class_found")
-    typed = lines.join(types, GROUP, "left")
-    trained = typed.filter(F.col("type") == "trained")
-    scored = NB.score(trained.select(*GROUP, "line_id", "journal_text"), run.final_model(), "line_id", run.words)
-    with_scores = trained.join(scored.drop(*GROUP), "line_id", "left")
-    others = (typed.filter(F.col("type").isNull() | (F.col("type") != "trained"))
-              .withColumn("probabilities", F.lit(None).cast("array<struct<class:string,probability:double>>"))
-              .withColumn("prediction", F.when(F.col("type") == "single_class", F.col("class_found")))
-              .withColumn("confidence", F.when(F.col("type") == "single_class", F.lit(1.0)).otherwise(F.lit(0.0)))
-              .withColumn("influence", F.array().cast("array<string>")))
-    return with_scores.unionByName(others)
+    typed = lines.select(*GROUP, "line_id", "journal_text").join(types, GROUP, "left")
+    s = NB.score(typed, run.final_model(), "line_id", run.words, with_influence=with_influence,
+                 carry=["type", "class_found"])
+    trained = F.col("type") == "trained"
+    single = F.col("type") == "single_class"
+    return s.select(
+        *GROUP, "line_id", "type",
+        F.when(trained, F.col("prediction")).when(single, F.col("class_found")).alias("prediction"),
+        F.when(trained, F.col("confidence")).when(single, F.lit(1.0)).otherwise(F.lit(0.0)).alias("confidence"),
+        F.when(trained, F.col("probabilities")).alias("probabilities"),
+        F.when(trained, F.col("influence")).otherwise(F.array().cast("array<string>")).alias("influence"))
 
 
 def _scored(spark: SparkSession, base_dir: str, process_types: Sequence[str],
-            seasonal: str | Iterable[str]) -> DataFrame:
+            seasonal: str | Iterable[str], with_influence: bool = False) -> DataFrame:
     run = TrainingRun(spark, base_dir, process_types, seasonal)
     lines = keyed_lines(read_table(spark, base_dir, "journal_lines").select(
         "line_id", "market", "gl_account", "journal_text"), read_table(spark, base_dir, "account_map"),
         process_types)
-    return score_lines(lines, run)
+    return score_lines(lines, run, with_influence)
 
 
 def score_documents(spark: SparkSession, base_dir: str,
@@ -84,7 +90,7 @@ def influence_words(spark: SparkSession, base_dir: str,
                     process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
                     seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
     """Known words of each line (first 10 in code-point order) shown with its prediction."""
-    s = _scored(spark, base_dir, process_types, seasonal)
+    s = _scored(spark, base_dir, process_types, seasonal, with_influence=True)
     words = F.coalesce(F.col("influence"), F.array().cast("array<string>"))
     return s.select("line_id", F.array_join(words, ", ").alias("influence"), F.size(words).alias("n_words"))
 
@@ -145,7 +151,8 @@ def score_journal(spark: SparkSession, base_dir: str,
     # Net-off, threshold and the model all read the prepared lines: write them once.
     prepared = cut_lineage(prepared, "scoring-input")
     flagged = N.threshold_flags(N.netoff_flags(None, cfg, process_types, prepared=prepared))
-    scored = score_lines(flagged, run)
+    scores = score_lines(prepared, run).drop(*GROUP)
+    scored = flagged.join(scores, "line_id")
     model_rule = R.rule_number()
     rule4 = R.rule4_ready(F.col("threshold")) & (F.col("prediction") == "Non-deductible")
     rule = F.when(model_rule.isNotNull(), model_rule).when(rule4, F.lit(4))
