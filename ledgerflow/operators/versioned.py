@@ -58,7 +58,7 @@ def history(log: DataFrame) -> DataFrame:
 
 
 def latest_version(log: DataFrame) -> int:
-    """Largest commit_version of the log (0 when empty); one number to the driver."""
+    """Largest commit_version of the log (0 when empty); one number collected by the Spark driver."""
     v = log.agg(F.max("commit_version")).first()[0]
     return int(v) if v is not None else 0
 

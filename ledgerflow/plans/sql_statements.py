@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""SQL statements (DuckDB dialect) stating what several queries return.
 
 The ``sql/`` folder beside this module holds one statement per query, named
 after the query; files starting with ``_`` are shared fragments inserted
@@ -25,7 +25,7 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
     fragments = {k: _strip_comments((SQL_DIR / f).read_text()) for k, f in FRAGMENTS.items()}
     out = {}

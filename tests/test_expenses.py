@@ -25,6 +25,7 @@ def landing(spark, records):
 
 
 def test_record_checks(spark):
+    # Made-up CSV records for the test; most are deliberately malformed.
     recs = [LD.HEADER,
             "ABC,1.00,Fuel,0000100000,1000,2025-01-02,",
             "12.7,1.00,Fuel,0000100000,1000,2025-01-02,",
