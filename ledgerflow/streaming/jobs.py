@@ -18,7 +18,7 @@ from ledgerflow.operators.merge import latest_per_key, null_safe_condition
 from ledgerflow.plans.corrections import CORRECTION_COLUMNS, ORDER
 from ledgerflow.sources.requests import parse_requests
 from ledgerflow.sources.schemas import LINE_KEY
-from ledgerflow.sources.snapshots import SnapshotTable
+from ledgerflow.sources.snapshots import PartFolder, SnapshotTable
 from ledgerflow.sources.tables import stream_source
 
 CURRENT_LINE_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gl_account",
@@ -101,34 +101,26 @@ def run_period_totals(spark: SparkSession, source: str, table_root: str, checkpo
 
 # --- prediction overwrites arriving on a stream ---------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
 def run_corrections_stream(spark: SparkSession, source: str, work_root: str, checkpoint: str,
                            max_files_per_trigger: int | None = None, available_now: bool = True):
     """Apply prediction-overwrite batches as they arrive.
 
-    Records are kept in ``received/`` (one folder per micro-batch, written
-    once), so a request batch is judged as a whole even when its records
+    Records are kept in ``received/`` (one part per micro-batch, written
+    once even when the micro-batch is replayed), so a request batch is judged as a whole even when its records
     arrive in different micro-batches: for every request batch touched by a
     micro-batch, all keys of that batch are recomputed from everything
     received so far and replaced in the target table.  Rejected batches are
     reported under ``rejected/``.
     """
-    received_root = f"{work_root}/received"
+    received = PartFolder(spark, f"{work_root}/received")
+    reports = PartFolder(spark, f"{work_root}/rejected")
     target = SnapshotTable(spark, f"{work_root}/target")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{received_root}/mb={batch_id:08d}"
-        if not _exists(spark, folder):
-            batch.filter(F.col("kind") == "prediction").write.mode("errorifexists").parquet(folder)
-        received = spark.read.parquet(f"{received_root}/mb=*")
-        parsed = parse_requests(received).withColumn("_invalid", ~F.col("parsed") | (F.col("missing_keys") > 0))
-        touched = spark.read.parquet(folder).select("batch_id").distinct()
+        name = f"mb{batch_id:010d}"
+        received.write(name, batch.filter(F.col("kind") == "prediction"))
+        parsed = parse_requests(received.read()).withColumn("_invalid", ~F.col("parsed") | (F.col("missing_keys") > 0))
+        touched = received.read([name]).select("batch_id").distinct()
         bad = parsed.filter("_invalid").select("batch_id").distinct()
         affected_keys = parsed.join(touched, "batch_id", "left_semi").filter(~F.col("_invalid")) \
             .select(*LINE_KEY).distinct()
@@ -144,10 +136,7 @@ def run_corrections_stream(spark: SparkSession, source: str, work_root: str, che
             merged = kept.unionByName(latest)
         target.commit(merged)
         problems = parsed.join(touched, "batch_id", "left_semi").join(bad, "batch_id", "left_semi")
-        report = f"{work_root}/rejected/mb={batch_id:08d}"
-        if not _exists(spark, report):
-            problems.select("batch_id", "record_index", "missing_keys", "parsed").write.mode(
-                "errorifexists").parquet(report)
+        reports.write(name, problems.select("batch_id", "record_index", "missing_keys", "parsed"))
 
     stream = stream_source(spark, source, "correction_requests", max_files_per_trigger)
     return _run(stream, handle, checkpoint, available_now)
