@@ -97,7 +97,7 @@ class PartFolder:
             return done[name]
         path = f"{self.root}/{name}.{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
-        return path
+        return self.completed()[name]
 
     def read(self, names: list[str] | None = None) -> DataFrame | None:
         done = self.completed()
