@@ -18,7 +18,7 @@ from ledgerflow.operators.merge import latest_per_key, null_safe_condition
 from ledgerflow.plans.corrections import CORRECTION_COLUMNS, ORDER
 from ledgerflow.sources.requests import parse_requests
 from ledgerflow.sources.schemas import LINE_KEY
-from ledgerflow.sources.snapshots import PartFolder, SnapshotTable
+from ledgerflow.sources.snapshots import PartFolder, PartitionedSnapshotTable, SnapshotTable
 from ledgerflow.sources.tables import stream_source
 
 CURRENT_LINE_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gl_account",
@@ -46,13 +46,27 @@ def merge_current_lines(current: DataFrame | None, batch: DataFrame) -> DataFram
     return latest_per_key(rows, LINE_KEY, ["extracted_at", "line_id"])
 
 
+def current_lines_table(spark: SparkSession, table_root: str) -> PartitionedSnapshotTable:
+    """The current-lines table, versioned per period (the business key includes the period)."""
+    return PartitionedSnapshotTable(spark, table_root, "mtd_period")
+
+
 def run_lines_dedup(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Maintain the current-lines table under ``table_root`` from the journal-line stream."""
-    table = SnapshotTable(spark, table_root)
+    """Maintain the current-lines table under ``table_root`` from the journal-line stream.
+
+    A micro-batch rewrites only the periods it touches: their current rows
+    are merged with the batch and written as a new version of those periods.
+    The list of touched periods is the only thing collected (a handful of
+    month codes per micro-batch).
+    """
+    table = current_lines_table(spark, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_current_lines(table.read(), batch)
+        periods = [r[0] for r in batch.select("mtd_period").distinct().collect()]
+        if not periods:
+            return
+        merged = merge_current_lines(table.read(periods), batch)
         table.commit(merged)
 
     stream = stream_source(spark, source, "journal_lines", max_files_per_trigger)

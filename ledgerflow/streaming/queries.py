@@ -27,7 +27,8 @@ def lines_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     schema = ("line_id bigint, market string, mtd_period string, document_number string, gl_account string, "
               "posting_item string, ledger string, entity_bu string, source_document_no string, "
               "journal_text string, amount_base string, extracted_at timestamp")
-    return _result(spark, f"{work}/table", schema).select(*J.CURRENT_LINE_COLUMNS)
+    df = J.current_lines_table(spark, f"{work}/table").read()
+    return (df if df is not None else spark.createDataFrame([], schema)).select(*J.CURRENT_LINE_COLUMNS)
 
 
 def stream_period_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_lines_dedup_with_restart(spark):
     J.run_lines_dedup(spark, src, table, ck, max_files_per_trigger=1)
     feed(spark, parts[2:], src)
     J.run_lines_dedup(spark, src, table, ck, max_files_per_trigger=1)
-    got = SnapshotTable(spark, table).read()
+    got = J.current_lines_table(spark, table).read()
     expected = J.merge_current_lines(None, lines)
     assert got.count() == got.select(*LINE_KEY).distinct().count()
     assert same(got.select(*J.CURRENT_LINE_COLUMNS), expected.select(*J.CURRENT_LINE_COLUMNS))
