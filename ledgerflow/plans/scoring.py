@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
-from ledgerflow.functions.text import DEFAULT_SEASONAL_WORDS, clean_text
+from ledgerflow.functions.text import DEFAULT_SEASONAL_WORDS, clean_text, seasonal_words
 from ledgerflow.operators import naive_bayes as NB
 from ledgerflow.operators import netoff as N
 from ledgerflow.operators import rules as R
@@ -34,12 +34,41 @@ RULE_REASONS = {
 }
 
 
+class StoredModels:
+    """Models read back from the tables ``training.run_training`` wrote (train once, score many).
+
+    Offers what scoring needs from a training run: per-key ``types``, the
+    naive Bayes model (``final_model()``) and the seasonal ``words``, all
+    taken from the training output folder and its registry.
+    """
+
+    def __init__(self, spark: SparkSession, training_dir: str):
+        def read(name: str) -> DataFrame:
+            return spark.read.parquet(f"{training_dir}/{name}")
+
+        results = read("results")
+        self.types = results.select(*GROUP, "type", "n_rows", "class_found")
+        registry = read("registry").select("seasonal_words").distinct().collect()
+        self.words = seasonal_words(registry[0][0] if registry else "")
+        classes = NB.ALL_CLASSES
+        priors = read("models/priors")
+        keys = priors.groupBy(*GROUP).agg(*[F.max(F.when(F.col("class") == c, F.col("log_prior"))).alias(f"prior_{i}")
+                                            for i, c in enumerate(classes)])
+        terms = read("models/terms").groupBy(*GROUP, "term").agg(
+            *[F.max(F.when(F.col("class") == c, F.col("log_prob"))).alias(f"lp_{i}") for i, c in enumerate(classes)])
+        vocab = read("models/vocabulary").select(*GROUP, "term", "idf")
+        self._model = NB.NaiveBayesModel(terms=terms.join(vocab, [*GROUP, "term"]), keys=keys, classes=classes)
+
+    def final_model(self) -> NB.NaiveBayesModel:
+        return self._model
+
+
 def keyed_lines(lines: DataFrame, amap: DataFrame, process_types: Sequence[str]) -> DataFrame:
     """Lines once per line_id with ``key`` = first-wins expense type ('' when none)."""
     return with_first_wins(lines_once(lines), amap, process_types).withColumn("key", F.col("expense_type"))
 
 
-def score_lines(lines: DataFrame, run: TrainingRun, with_influence: bool = True) -> DataFrame:
+def score_lines(lines: DataFrame, run: TrainingRun | StoredModels, with_influence: bool = True) -> DataFrame:
     """Score keyed lines (market, key, line_id, journal_text) in one pass.
 
     Returns (market, key, line_id, type, prediction, confidence,
@@ -60,9 +89,14 @@ def score_lines(lines: DataFrame, run: TrainingRun, with_influence: bool = True)
         F.when(trained, F.col("influence")).otherwise(F.array().cast("array<string>")).alias("influence"))
 
 
+def _models(spark: SparkSession, base_dir: str, process_types: Sequence[str], seasonal: str | Iterable[str],
+            models: str | None) -> TrainingRun | StoredModels:
+    return StoredModels(spark, models) if models else TrainingRun(spark, base_dir, process_types, seasonal)
+
+
 def _scored(spark: SparkSession, base_dir: str, process_types: Sequence[str],
-            seasonal: str | Iterable[str], with_influence: bool = False) -> DataFrame:
-    run = TrainingRun(spark, base_dir, process_types, seasonal)
+            seasonal: str | Iterable[str], with_influence: bool = False, models: str | None = None) -> DataFrame:
+    run = _models(spark, base_dir, process_types, seasonal, models)
     lines = keyed_lines(read_table(spark, base_dir, "journal_lines").select(
         "line_id", "market", "gl_account", "journal_text"), read_table(spark, base_dir, "account_map"),
         process_types)
@@ -71,26 +105,30 @@ def _scored(spark: SparkSession, base_dir: str, process_types: Sequence[str],
 
 def score_documents(spark: SparkSession, base_dir: str,
                     process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
-                    seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
-    """Predicted tax category and its probability for every journal line."""
-    return _scored(spark, base_dir, process_types, seasonal).select(
+                    seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS, models: str | None = None) -> DataFrame:
+    """Predicted tax category and its probability for every journal line.
+
+    ``models`` may name a folder written by ``training.run_training``; the
+    stored models are used instead of training within this job.
+    """
+    return _scored(spark, base_dir, process_types, seasonal, models=models).select(
         "line_id", "market", "key", "prediction", "confidence")
 
 
 def class_probabilities(spark: SparkSession, base_dir: str,
                         process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
-                        seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
+                        seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS, models: str | None = None) -> DataFrame:
     """Every class probability of every line scored by a multi-class model."""
-    s = _scored(spark, base_dir, process_types, seasonal).filter(F.col("type") == "trained")
+    s = _scored(spark, base_dir, process_types, seasonal, models=models).filter(F.col("type") == "trained")
     return s.select("line_id", F.explode("probabilities").alias("p")).select(
         "line_id", "p.class", "p.probability")
 
 
 def influence_words(spark: SparkSession, base_dir: str,
                     process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
-                    seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
+                    seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS, models: str | None = None) -> DataFrame:
     """Known words of each line (first 10 in code-point order) shown with its prediction."""
-    s = _scored(spark, base_dir, process_types, seasonal, with_influence=True)
+    s = _scored(spark, base_dir, process_types, seasonal, with_influence=True, models=models)
     words = F.coalesce(F.col("influence"), F.array().cast("array<string>"))
     return s.select("line_id", F.array_join(words, ", ").alias("influence"), F.size(words).alias("n_words"))
 
@@ -131,7 +169,7 @@ SCORED_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gltb_so
 
 def score_journal(spark: SparkSession, base_dir: str,
                   process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
-                  seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
+                  seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS, models: str | None = None) -> DataFrame:
     """The scored output table: prediction plus net-off, threshold, unit split and overwrite rules.
 
     Lines of unmapped accounts are dropped first (semi join).  The model's
@@ -139,9 +177,9 @@ def score_journal(spark: SparkSession, base_dir: str,
     rule 4 when the threshold flag is 'Yes', the model says 'Non-deductible'
     and the text has a keyword of the second list.  A rule hit sets
     confidence 1, class probabilities 'N/A' and the rule's reason as the
-    influence text.
+    influence text.  ``models`` may name a ``training.run_training`` folder.
     """
-    run = TrainingRun(spark, base_dir, process_types, seasonal)
+    run = _models(spark, base_dir, process_types, seasonal, models)
     lines = read_table(spark, base_dir, "journal_lines")
     amap = read_table(spark, base_dir, "account_map")
     cfg = read_table(spark, base_dir, "run_config")

@@ -81,3 +81,17 @@ def test_score_journal_rules_override_model(spark):
         assert abs(sum(float(p) for _, p in parts) - 1) < 1e-3
     kept = scoring.score_documents(spark, base).count()
     assert len(rows) <= kept
+
+
+def test_scoring_from_stored_models_matches_training_in_job(spark):
+    base = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/training"
+    paths = training.run_training(spark, base, out)
+    assert paths["results"].startswith(out)
+    fresh = {r.line_id: (r.prediction, r.confidence) for r in scoring.score_documents(spark, base).collect()}
+    stored = {r.line_id: (r.prediction, r.confidence) for r in scoring.score_documents(spark, base, models=out).collect()}
+    assert fresh.keys() == stored.keys()
+    for k, (p, c) in fresh.items():
+        assert stored[k][0] == p and abs(stored[k][1] - c) < 1e-12
+    words = {r.line_id: r.influence for r in scoring.influence_words(spark, base, models=out).collect()}
+    assert words == {r.line_id: r.influence for r in scoring.influence_words(spark, base).collect()}
