@@ -210,3 +210,41 @@ def score_journal(spark: SparkSession, base_dir: str,
            .withColumn("processed_text", clean_text("journal_text", run.words))
            .withColumn("oper_unit_split", R.oper_unit_split("operating_location")))
     return out.select(*SCORED_COLUMNS)
+
+
+# Scored-output columns under the names downstream finance tools expect
+# (output name <- column of score_journal).
+EXPORT_NAMES = [
+    ("MTDPeriod", "mtd_period"), ("DocumentNumber", "document_number"), ("GLTBSource", "gltb_source"),
+    ("Segment", "segment"), ("PostingDate", "posting_date"), ("GLAccount", "gl_account"),
+    ("PartnerEntity", "partner_entity"), ("PostingItem", "posting_item"), ("TEXT(S4Journal)", "journal_text"),
+    ("OperatingLocation", "operating_location"), ("Ledger", "ledger"), ("CostCenter", "cost_center"),
+    ("ProfitCenter", "profit_center"), ("Amount(Base)", "amount"), ("Amount(Transaction)", "amount_transaction"),
+    ("TransactionCurrency", "transaction_currency"), ("Entity/BU", "entity_bu"),
+    ("SourceDocumentNo", "source_document_no"), ("ExpenseType", "expense_type"), ("ProcessedText", "processed_text"),
+    ("key", "key"), ("Prediction", "prediction"), ("Confidence", "confidence"),
+    ("InfluenceParameter", "influence_parameter"), ("ClassProbabilities", "class_probabilities"),
+    ("NetOff", "netoff"), ("ThresholdAmountReached", "threshold"), ("OperUnitSplit", "oper_unit_split"),
+]
+
+
+def export_projection(scored: DataFrame) -> DataFrame:
+    """The 28 scored-output columns, in order, under their export names."""
+    return scored.select(*[F.col(src).alias(name) for name, src in EXPORT_NAMES])
+
+
+def scored_projection(spark: SparkSession, base_dir: str,
+                      process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
+                      seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS, models: str | None = None) -> DataFrame:
+    """The scored output table in export form (28 named columns)."""
+    return export_projection(score_journal(spark, base_dir, process_types, seasonal, models))
+
+
+def load_registry(spark: SparkSession, training_dir: str, market: str) -> DataFrame:
+    """The registry row of one market from a training output folder; an error when absent."""
+    if not market:
+        raise ValueError("a market is required to load its model registry")
+    row = spark.read.parquet(f"{training_dir}/registry").filter(F.col("market") == market)
+    if row.limit(1).count() == 0:
+        raise LookupError(f"no trained models registered for market {market!r}")
+    return row

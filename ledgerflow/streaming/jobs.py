@@ -154,3 +154,78 @@ def run_corrections_stream(spark: SparkSession, source: str, work_root: str, che
 
     stream = stream_source(spark, source, "correction_requests", max_files_per_trigger)
     return _run(stream, handle, checkpoint, available_now)
+
+
+# --- scoring arriving journal lines ---------------------------------------------------------------
+
+SCORED_STREAM_COLUMNS = [*LINE_KEY, "line_id", "market", "extracted_at", "expense_type", "key", "processed_text",
+                         "prediction", "confidence", "class_probabilities", "influence_parameter",
+                         "oper_unit_split", "rule"]
+
+
+def score_batch(batch: DataFrame, amap: DataFrame, cfg: DataFrame, models, process_types) -> DataFrame:
+    """Row-local scoring of a batch of lines: mapping, model, unit split and overwrite rules 1-3.
+
+    Net-off, threshold and rule 4 need complete groups and are left to the
+    batch scoring job.
+    """
+    from ledgerflow.functions.text import clean_text
+    from ledgerflow.operators import netoff as N
+    from ledgerflow.operators import rules as R
+    from ledgerflow.operators.mapping import mapped_only, with_first_wins
+    from ledgerflow.plans.scoring import RULE_REASONS, SCORE_INPUT_COLUMNS, probability_text, score_lines
+
+    cols = [*SCORE_INPUT_COLUMNS, "extracted_at"]
+    kept = mapped_only(batch.select(*cols), amap, process_types)
+    prepared = N.with_settings(kept, cfg, process_types, cols)
+    prepared = with_first_wins(prepared, amap, process_types).withColumn("key", F.col("expense_type"))
+    scored = prepared.join(score_lines(prepared, models).drop("market", "key"), "line_id")
+    rule = R.rule_number()
+    hit = rule.isNotNull()
+    reasons = F.create_map(*[x for k, v in RULE_REASONS.items() for x in (F.lit(k), F.lit(v))])
+    return scored.select(
+        *LINE_KEY, "line_id", "market", "extracted_at", "expense_type", "key",
+        clean_text("journal_text", models.words).alias("processed_text"),
+        F.when(hit, R.rule_prediction(rule)).otherwise(F.col("prediction")).alias("prediction"),
+        F.when(hit, F.lit(1.0)).otherwise(F.col("confidence")).alias("confidence"),
+        F.when(hit, F.lit("N/A")).otherwise(F.coalesce(probability_text(F.col("probabilities")), F.lit("")))
+        .alias("class_probabilities"),
+        F.when(hit, reasons[rule]).otherwise(F.array_join("influence", ", ")).alias("influence_parameter"),
+        R.oper_unit_split("operating_location").alias("oper_unit_split"), rule.alias("rule"))
+
+
+def scored_lines_table(spark: SparkSession, table_root: str) -> PartitionedSnapshotTable:
+    return PartitionedSnapshotTable(spark, table_root, "mtd_period")
+
+
+def run_score_stream(spark: SparkSession, source: str, base_dir: str, models_dir: str, table_root: str,
+                     checkpoint: str, process_types=None, max_files_per_trigger: int | None = None,
+                     available_now: bool = True):
+    """Score journal lines as they land and upsert them by business key into the scored table.
+
+    Models come from a ``training.run_training`` folder; the account mapping
+    and configuration are read from ``base_dir``.  Each micro-batch rewrites
+    only the periods it touches; for a business key the latest extraction
+    wins, so replays and late re-deliveries converge to the same table.
+    """
+    from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
+    from ledgerflow.plans.scoring import StoredModels
+    from ledgerflow.sources.tables import read_table
+
+    process_types = list(process_types or DEFAULT_PROCESS_TYPES)
+    models = StoredModels(spark, models_dir)
+    amap = read_table(spark, base_dir, "account_map")
+    cfg = read_table(spark, base_dir, "run_config")
+    table = scored_lines_table(spark, table_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        periods = [r[0] for r in batch.select("mtd_period").distinct().collect()]
+        if not periods:
+            return
+        scored = score_batch(batch.dropDuplicates(["line_id"]), amap, cfg, models, process_types)
+        current = table.read(periods)
+        rows = scored if current is None else current.select(*SCORED_STREAM_COLUMNS).unionByName(scored)
+        table.commit(latest_per_key(rows, LINE_KEY, ["extracted_at", "line_id"]))
+
+    stream = stream_source(spark, source, "journal_lines", max_files_per_trigger)
+    return _run(stream, handle, checkpoint, available_now)

@@ -47,3 +47,23 @@ def corrections_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
               "entity_bu string, source_document_no string, prediction string, confidence double, batch_id bigint, "
               "received_at timestamp")
     return _result(spark, f"{work}/target", schema).select(*CORRECTION_COLUMNS)
+
+
+def score_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scored lines (one per business key) after training once and streaming every journal line."""
+    from ledgerflow.plans.training import run_training
+    work = new_work_dir(spark, "score-stream")
+    run_training(spark, base_dir, f"{work}/models")
+    J.run_score_stream(spark, table_path(base_dir, "journal_lines"), base_dir, f"{work}/models",
+                       f"{work}/table", f"{work}/checkpoint")
+    df = J.scored_lines_table(spark, f"{work}/table").read()
+    if df is None:
+        return spark.createDataFrame([], _SCORED_SCHEMA)
+    return df.select(*J.SCORED_STREAM_COLUMNS)
+
+
+_SCORED_SCHEMA = ("mtd_period string, document_number string, gl_account string, posting_item string, "
+                  "ledger string, entity_bu string, source_document_no string, line_id bigint, market string, "
+                  "extracted_at timestamp, expense_type string, key string, processed_text string, "
+                  "prediction string, confidence double, class_probabilities string, "
+                  "influence_parameter string, oper_unit_split string, rule int")

@@ -95,3 +95,19 @@ def test_scoring_from_stored_models_matches_training_in_job(spark):
         assert stored[k][0] == p and abs(stored[k][1] - c) < 1e-12
     words = {r.line_id: r.influence for r in scoring.influence_words(spark, base, models=out).collect()}
     assert words == {r.line_id: r.influence for r in scoring.influence_words(spark, base).collect()}
+
+
+def test_export_projection_and_registry_lookup(spark):
+    import pytest
+    base = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/training"
+    training.run_training(spark, base, out)
+    exported = scoring.scored_projection(spark, base, models=out)
+    assert exported.columns[:3] == ["MTDPeriod", "DocumentNumber", "GLTBSource"]
+    assert len(exported.columns) == 28 and exported.columns[-1] == "OperUnitSplit"
+    market = spark.read.parquet(f"{out}/registry").first().market
+    assert scoring.load_registry(spark, out, market).count() == 1
+    with pytest.raises(LookupError):
+        scoring.load_registry(spark, out, "XX0")
+    with pytest.raises(ValueError):
+        scoring.load_registry(spark, out, "")

@@ -83,3 +83,30 @@ def test_corrections_stream_matches_batch(spark):
     J.run_corrections_stream(spark, src, work, ck, max_files_per_trigger=1)
     got = SnapshotTable(spark, f"{work}/target").read().select(*corrections.CORRECTION_COLUMNS)
     assert same(got, corrections.correct_predictions(spark, base))
+
+
+def test_score_stream_agrees_with_batch_scoring(spark):
+    from ledgerflow.plans import finance_rules, scoring, training
+    base = data_dir("sf0.01")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    training.run_training(spark, base, f"{root}/models")
+    lines = read_table(spark, base, "journal_lines")
+    parts = land_in_parts(spark, lines, f"{root}/landed", 3, seed=5)
+    src, ck, table = f"{root}/source", f"{root}/ck", f"{root}/table"
+    feed(spark, parts[:1], src)
+    J.run_score_stream(spark, src, base, f"{root}/models", table, ck, max_files_per_trigger=1)
+    feed(spark, parts[1:], src)
+    J.run_score_stream(spark, src, base, f"{root}/models", table, ck, max_files_per_trigger=1)
+    got = {r.line_id: r for r in J.scored_lines_table(spark, table).read().collect()}
+    assert len(got) == len({(r.mtd_period, r.document_number, r.gl_account, r.posting_item, r.ledger, r.entity_bu,
+                             r.source_document_no) for r in got.values()})
+    current = {r.line_id for r in J.merge_current_lines(None, lines).collect()}
+    assert set(got) <= current
+    docs = {r.line_id: r for r in scoring.score_documents(spark, base, models=f"{root}/models").collect()}
+    rules = {r.line_id: r for r in finance_rules.overwrite_rules(spark, base).collect()}
+    for lid, r in got.items():
+        if rules[lid].rule is None:
+            assert r.rule is None and r.prediction == docs[lid].prediction
+            assert abs(r.confidence - docs[lid].confidence) < 1e-12
+        else:
+            assert r.rule == rules[lid].rule and r.prediction == rules[lid].prediction and r.confidence == 1.0
