@@ -14,29 +14,41 @@ from ledgerflow.operators.mapping import with_first_wins
 from ledgerflow.sources.tables import training_once
 
 
-def filter_labelled(training: DataFrame) -> DataFrame:
+def filter_labelled(training: DataFrame, market_params: DataFrame | None = None) -> DataFrame:
     """Rows whose label is present, not blank, and exactly an allowed class of the market.
 
     The membership test is exact (no trimming, case-sensitive), so
-    ' Deductible' and 'deductible' are dropped.
+    ' Deductible' and 'deductible' are dropped.  ``market_params`` (market,
+    allowed_classes array) may give each market its own classes; markets
+    without a row there train nothing.
     """
     label = F.col("tax_category")
+    if market_params is not None:
+        params = F.broadcast(market_params.select(F.col("market").alias("_p_market"),
+                                                  F.col("allowed_classes").alias("_p_classes")))
+        joined = training.join(params, training["market"] == params["_p_market"])
+        return (joined.filter(label.isNotNull() & ~is_blank(label) & F.array_contains("_p_classes", label))
+                .drop("_p_market", "_p_classes"))
     return training.filter(label.isNotNull() & ~is_blank(label)
                            & F.array_contains(allowed_classes("market"), label))
 
 
-def with_expense_type(training: DataFrame, amap: DataFrame, process_types: Sequence[str]) -> DataFrame:
+def with_expense_type(training: DataFrame, amap: DataFrame, process_types: Sequence[str] | DataFrame) -> DataFrame:
     """Training rows once per row_id with their first-wins expense type ('' when none)."""
     return with_first_wins(training_once(training), amap, process_types)
 
 
-def keyed_training_rows(training: DataFrame, amap: DataFrame, process_types: Sequence[str]) -> DataFrame:
+def keyed_training_rows(training: DataFrame, amap: DataFrame, process_types: Sequence[str],
+                        market_params: DataFrame | None = None) -> DataFrame:
     """Rows that train models: once per row_id, allowed label, non-blank expense type.
 
-    ``key`` is the expense type as stored; ``class`` is the label.
+    ``key`` is the expense type as stored; ``class`` is the label.  With
+    ``market_params`` (market, process_types, allowed_classes) each market
+    uses its own process types and classes.
     """
     cols = ["row_id", "market", "gl_account", "journal_text", "tax_category"]
-    rows = with_expense_type(filter_labelled(training.select(*cols)), amap, process_types)
+    types = market_params if market_params is not None else process_types
+    rows = with_expense_type(filter_labelled(training.select(*cols), market_params), amap, types)
     return (rows.filter(~is_blank("expense_type"))
             .withColumn("key", F.col("expense_type"))
             .withColumn("class", F.col("tax_category")))

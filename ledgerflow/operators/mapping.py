@@ -42,12 +42,23 @@ def browse_mapping(amap: DataFrame, market: str | None = None,
     return out
 
 
-def applicable_mapping(amap: DataFrame, process_types: Sequence[str]) -> DataFrame:
-    """Rows usable for lookups: non-null account, process type in the run's list."""
+def applicable_mapping(amap: DataFrame, process_types: Sequence[str] | DataFrame) -> DataFrame:
+    """Rows usable for lookups: non-null account, process type in the run's list.
+
+    ``process_types`` is one list for every market, or a run-parameter table
+    (market, process_types array) giving each market its own list; that
+    table has one row per market and is broadcast.
+    """
+    if isinstance(process_types, DataFrame):
+        params = F.broadcast(process_types.select(F.col("market").alias("_p_market"),
+                                                  F.col("process_types").alias("_p_types")))
+        joined = amap.join(params, amap["market"] == params["_p_market"])
+        return (joined.filter(F.col("account").isNotNull() & F.array_contains("_p_types", F.col("process_type")))
+                .drop("_p_market", "_p_types"))
     return amap.filter(F.col("account").isNotNull() & F.col("process_type").isin(list(process_types)))
 
 
-def first_wins_table(amap: DataFrame, process_types: Sequence[str]) -> DataFrame:
+def first_wins_table(amap: DataFrame, process_types: Sequence[str] | DataFrame) -> DataFrame:
     """One row per (market, account): the expense type of the smallest seq.
 
     A grouped aggregate (partial aggregation before the shuffle) rather than a
@@ -59,7 +70,7 @@ def first_wins_table(amap: DataFrame, process_types: Sequence[str]) -> DataFrame
                  F.min("seq").alias("_m_seq")))
 
 
-def with_first_wins(rows: DataFrame, amap: DataFrame, process_types: Sequence[str],
+def with_first_wins(rows: DataFrame, amap: DataFrame, process_types: Sequence[str] | DataFrame,
                     account_col: str = "gl_account") -> DataFrame:
     """Add ``expense_type`` ('' when none or stored null) and ``map_seq`` (null when none)."""
     fw = first_wins_table(amap, process_types)

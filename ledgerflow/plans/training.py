@@ -33,10 +33,11 @@ GROUP = ["market", "key"]
 
 
 def keyed_rows(spark: SparkSession, base_dir: str,
-               process_types: Sequence[str] = DEFAULT_PROCESS_TYPES) -> DataFrame:
+               process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
+               market_params: DataFrame | None = None) -> DataFrame:
     """Training rows with key and class (once per row_id, allowed label, mapped)."""
     rows = LB.keyed_training_rows(read_table(spark, base_dir, "journal_training"),
-                                  read_table(spark, base_dir, "account_map"), process_types)
+                                  read_table(spark, base_dir, "account_map"), process_types, market_params)
     return rows.select("row_id", "market", "gl_account", "journal_text", "tax_category", "key", "class")
 
 
@@ -104,14 +105,14 @@ class TrainingRun:
     def __init__(self, spark: SparkSession, base_dir: str,
                  process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
                  seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS,
-                 materialise: bool = True):
+                 materialise: bool = True, market_params: DataFrame | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.process_types = list(process_types)
         self.seasonal_text = seasonal if isinstance(seasonal, str) else ",".join(seasonal)
         self.words = seasonal_words(seasonal)
         self.materialise = materialise
-        rows = keyed_rows(spark, base_dir, process_types)
+        rows = keyed_rows(spark, base_dir, process_types, market_params)
         self.rows = cut_lineage(rows) if materialise else rows
         self.types = LB.key_types(self.rows, self.words)
         trained = self.types.filter(F.col("type") == "trained").select(*GROUP, "n_rows", "stratified")
@@ -327,3 +328,24 @@ def run_training(spark: SparkSession, base_dir: str, out_dir: str,
     (metrics.unionByName(desc_rows).withColumn("timestamp", F.current_timestamp())
      .write.mode("errorifexists").parquet(paths["metrics"]))
     return paths
+
+
+def default_market_params(spark: SparkSession, base_dir: str,
+                          process_types: Sequence[str] = DEFAULT_PROCESS_TYPES) -> DataFrame:
+    """Run parameters per market of the training table: the given process types, default classes."""
+    markets = read_table(spark, base_dir, "journal_training").select("market").distinct()
+    return markets.select("market", F.array(*[F.lit(p) for p in process_types]).alias("process_types"),
+                          allowed_classes("market").alias("allowed_classes"))
+
+
+def train_multi_market(spark: SparkSession, base_dir: str, market_params: DataFrame | None = None,
+                       seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
+    """Train every market in one job, each with its own process types and allowed classes.
+
+    ``market_params`` has (market, process_types array, allowed_classes
+    array), one row per market; markets without a row are not trained.
+    Defaults to every market of the training table with the default
+    parameters.
+    """
+    params = market_params if market_params is not None else default_market_params(spark, base_dir)
+    return TrainingRun(spark, base_dir, DEFAULT_PROCESS_TYPES, seasonal, market_params=params).results()

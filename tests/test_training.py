@@ -128,3 +128,21 @@ def test_bucketed_ranking_equals_full_sort(spark):
     small = sorted((r.h, r.row_id) for r in hashed if r.key == "small")
     expected.update({rid: i < 2 for i, (_, rid) in enumerate(small)})
     assert got == expected
+
+
+def test_multi_market_defaults_equal_single_run_and_params_apply(spark):
+    base = data_dir("sf0.01")
+    a = training.train_tax_models(spark, base)
+    b = training.train_multi_market(spark, base)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    params = spark.createDataFrame(
+        [("EU2", ["AP"], ["Deductible", "Non-deductible"]), ("NA1", ["EXP", "GL"], ["Deductible", "Non-deductible"])],
+        "market string, process_types array<string>, allowed_classes array<string>")
+    c = training.train_multi_market(spark, base, params)
+    assert {r.market for r in c.select("market").distinct().collect()} == {"EU2", "NA1"}
+    # EU2 with process type AP only and without its two extra classes.
+    expected = (training.keyed_rows(spark, base, ["AP"]).filter("market = 'EU2'")
+                .filter(F.col("class").isin("Deductible", "Non-deductible"))
+                .groupBy("key").agg(F.count("*").alias("n_rows")))
+    got = c.filter("market = 'EU2'").select("key", "n_rows")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
