@@ -349,3 +349,19 @@ def train_multi_market(spark: SparkSession, base_dir: str, market_params: DataFr
     """
     params = market_params if market_params is not None else default_market_params(spark, base_dir)
     return TrainingRun(spark, base_dir, DEFAULT_PROCESS_TYPES, seasonal, market_params=params).results()
+
+
+def eval_accuracy(spark: SparkSession, base_dir: str,
+                  process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
+                  seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
+    """Hold-out accuracy per trained (market, key): share of test rows predicted correctly."""
+    ev = _run(spark, base_dir, process_types, seasonal).evaluation()
+    return ev.groupBy(*GROUP).agg(F.first("accuracy").alias("accuracy"), F.sum("support").alias("test_rows"))
+
+
+def eval_macro_f1(spark: SparkSession, base_dir: str,
+                  process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
+                  seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
+    """Hold-out macro F1 per trained (market, key), over labels seen as truth or prediction."""
+    ev = _run(spark, base_dir, process_types, seasonal).evaluation()
+    return ev.groupBy(*GROUP).agg(F.avg("f1").alias("macro_f1"), F.count("*").alias("n_labels"))
