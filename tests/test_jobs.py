@@ -111,3 +111,14 @@ def test_export_projection_and_registry_lookup(spark):
         scoring.load_registry(spark, out, "XX0")
     with pytest.raises(ValueError):
         scoring.load_registry(spark, out, "")
+
+
+def test_plans_run_without_python_udfs(spark):
+    from ledgerflow.plans import corrections, expenses, finance_rules
+    base = data_dir("sf0.001")
+    jobs = [journal.sum_amount, journal.clean_text, journal.lines_validate, finance_rules.netoff_pairs,
+            finance_rules.overwrite_rules, training.tfidf_terms, training.train_term_stats, scoring.score_documents,
+            scoring.influence_words, corrections.correct_predictions, expenses.bronze_ingest, expenses.version_history]
+    for job in jobs:
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
