@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, packing, token_files
+from ledgerflow.llm import decontaminate, line_dedup, markov, near_duplicates, packing, token_files, top_k, toxicity
 from ledgerflow.runtime import new_work_dir
 
 
@@ -32,3 +32,36 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         decontaminate.contaminated().alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), words=2, percent=80)
+
+
+def documents_without_spread_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that have spread over several sites."""
+    return line_dedup.remove_spread_lines(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner products for every hundredth vector."""
+    return top_k.highest_products(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def held_out(folds: int) -> F.Column:
+    """One document in ``folds``, picked by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a language model that has not seen one in ten of them."""
+    scored = markov.score_texts(table(spark, folder, "documents"), ~held_out(10))
+    return scored.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    labels = table(spark, folder, "labels").where(~held_out(5))
+    scored = toxicity.score_toxicity(table(spark, folder, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
