@@ -9,6 +9,7 @@ executors cost one stage's work at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import decontaminate, line_dedup, near_duplicates, packing, toxicity
 from ledgerflow.llm.queries import held_out, table
@@ -23,7 +24,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_spread_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines and passages that others hold as well; each stays where it stands first."""
-    return line_dedup.remove_spread_lines(docs)
+    return line_dedup.remove_spread_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
