@@ -33,11 +33,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = (F.col(c) for c in links.columns)
     edges = cut_lineage(links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(),
                         "edges")
-    before = None
-    while True:
+    while not _finished(edges):
         edges = cut_lineage(_small_star(_large_star(edges)), "edges")
-        # The edges of the finished graph stay as they are.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.toDF("node", "component")
-        before = now
+    return edges.toDF("node", "component")
+
+
+def _finished(edges: DataFrame) -> bool:
+    """Whether every node points at one other, which itself points nowhere."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("pointed_at")).union(
+        edges.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("points").alias("n"), F.max("pointed_at").alias("m")).where("n + m > 1").isEmpty()

@@ -28,7 +28,6 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Signatures may fall short of the similarity by five standard deviations.
 _SLACK = 5 * (0.25 / (BANDS * ROWS)) ** 0.5
 SMALL = 8  # classes in a bucket that are all compared with one another
-STAR_ROUNDS = 4
 MOST_IDS = 2_000_000
 
 
@@ -130,6 +129,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     the document that has that id.  Null, empty and blank texts have no
     shingles and no links.  Rows that repeat a doc_id are judged by their own
     texts.  A row without doc_id has no links and is kept.
+
+    Buckets of up to ``SMALL`` classes are compared pair by pair.  In larger
+    ones, a class is compared with a changing choice of others; one that is
+    alike to very few members of a very large group can stay apart from it.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     prints = cut_lineage(texts.mapInArrow(
@@ -155,28 +158,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = cut_lineage(_links(near.distinct(), signatures, sets, percent), "links")
     found = connected_components(links)
 
-    # In large buckets all were compared with one class only.  Those that hold several
-    # components still may hide links: others take its place, and at last all pairs of
-    # classes between different components are compared.
-    for turn in range(STAR_ROUNDS):
+    # In large buckets all were compared with one class only, so those that still hold several
+    # components may hide links.  Other classes take its place, a different one in each of the
+    # many buckets that similar classes share, for as long as that finds links.
+    turn = 0
+    while True:
         labelled = large.join(found, F.col("id") == F.col("node"), "left").select(
             "key", "id", F.coalesce("component", "id").alias("component"))
-        split = labelled.groupBy("key").agg(
+        hubs = labelled.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("hub")).where("low < high")
-        rest = cut_lineage(labelled.join(split.select("key", "hub"), "key"), "open")
-        if rest.isEmpty():
-            break
-        if turn < STAR_ROUNDS - 1:
-            pairs = rest.where("component <> hub.component").select(
-                F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
-        else:
-            pairs = rest.alias("x").join(rest.alias("y"), "key").where("x.component < y.component").select(
-                F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+            F.min_by(F.struct("id", "component"), F.xxhash64("key", "id", F.lit(turn))).alias("hub")).where("low < high")
+        pairs = labelled.join(hubs.select("key", "hub"), "key").where("component <> hub.component").select(
+            F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
         more = cut_lineage(_links(pairs.distinct(), signatures, sets, percent), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            found = connected_components(links)
+        if more.isEmpty():
+            break
+        found = connected_components(found.toDF("a", "b").union(more))
+        turn += 1
 
     member = classes.select("digest", "first_id").join(found, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id"))
