@@ -71,12 +71,20 @@ class LengthIndex:
 def plan_packing(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
     """Fillings of a sequence (the lengths in it) and how many sequences get each.
 
-    Uses every piece of ``counts`` (length: number) exactly once.
+    Uses every piece of ``counts`` (length: number) exactly once.  Exact
+    combinations can use up short pieces that best fit needs later, so plans
+    with combinations of up to four, three, two and one length compete.
     """
+    plans = (_plan(counts, capacity, most) for most in (3, 2, 1, 0))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
+
+
+def _plan(counts: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
+    """Fill sequences exactly with a length and up to ``most`` others, then by best fit."""
     index = LengthIndex(counts, capacity)
     plan = [((capacity,), int(index.left[capacity]))] if index.left[capacity] else []
     index.left[capacity] = 0
-    for find in (index.one, index.two, index.three):
+    for find in (index.one, index.two, index.three)[:most]:
         for length in range(capacity - 1, 0, -1):
             while index.left[length]:
                 index.left[length] -= 1

@@ -1,7 +1,7 @@
 """Token ids of whole texts, as packed little-endian 32-bit integers.
 
-Tokenizers of the kind used here never join characters across white space,
-so the ids of a text are the ids of its words put together.  Words repeat a
+Tokenizers of the kind used here fold case and never join characters across
+white space, so the ids of a text are the ids of its words put together.  Words repeat a
 lot; remembering them makes encoding many times faster than encoding each
 text anew, with the same ids.
 """
@@ -9,12 +9,14 @@ text anew, with the same ids.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+_CLOSING = re.compile(rb"(?<=[A-Za-z])([.,])(?=\s|$)")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -41,9 +43,9 @@ class WordEncoder:
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         found: dict[bytes, bytes] = {}
-        # A word of ASCII letters is one unit to the tokenizer, so many of them can be
-        # encoded as one text and cut after each token that ends a word.
-        plain = [w for w in words if w.isalpha()]
+        # A word of letters is one unit to the tokenizer, so many of them can be encoded as
+        # one text and cut after each token that ends a word.
+        plain = [w for w in words if w.decode("utf-8", "replace").isalpha()]
         if plain:
             ids = np.array(self._ids([b" ".join(plain)])[0], "<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
@@ -58,9 +60,16 @@ class WordEncoder:
         decoded = [t.decode("utf-8", "replace") for t in texts]
         return [e.ids for e in self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
+    @staticmethod
+    def _units(text: bytes) -> list[bytes]:
+        """Parts that the tokenizer keeps apart: words, and a full stop or comma that closes one."""
+        if b"<|" not in text:  # special tokens depend on case, all else does not
+            text = text.lower()
+        return _CLOSING.sub(rb" \1", text).split()
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each UTF-8 text; null is an empty text."""
-        split = [(t or b"").split() for t in texts]
+        split = [self._units(t or b"") for t in texts]
         new = [w for w in set(chain.from_iterable(split)) if w not in self.known]
         fresh = self._encode_words(new) if new else {}
         room = self.keep - len(self.known)
