@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # A decimal number as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  Nothing else (no commas, words,
 # 'nan' or 'inf').
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DIGITS = r"^[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DIGITS = r"^[0-9]+\z"
 
 
 def col_(c: str | Column) -> Column:

@@ -5,8 +5,8 @@ weight_sum(c, t) = sum of tf-idf weights of term t over rows of class c;
 log_prob(c, t) = ln(weight_sum + 1) - ln(S_c + V) with S_c the class's total
 weight and V the key's vocabulary size (Laplace smoothing, alpha = 1).
 
-The class set of every key is a subset of the allowed tax categories, a
-short fixed list, so per-class values are kept as one column per class.
+The class set of every key is a subset of the tax categories allowed in its
+market, a short list, so per-class values are kept as one column per class.
 That turns "sum over terms, for every class" into a single grouped
 aggregate per line instead of a join of every term with every class:
 
@@ -40,6 +40,12 @@ def _class_universe() -> list[str]:
 ALL_CLASSES = _class_universe()
 
 
+def found_classes(rows: DataFrame) -> list[str]:
+    """The distinct values of ``class``: the usual tax categories first, others by name."""
+    found = {r["class"] for r in rows.select("class").distinct().collect()} - {None}
+    return [c for c in ALL_CLASSES if c in found] + sorted(found - set(ALL_CLASSES))
+
+
 @dataclass
 class NaiveBayesModel:
     """Model tables.
@@ -63,16 +69,19 @@ def _identity(df: DataFrame) -> DataFrame:
 
 
 def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
-        classes: Sequence[str] = ALL_CLASSES,
+        classes: Sequence[str] | None = None,
         keep: Callable[[DataFrame], DataFrame] = _identity) -> NaiveBayesModel:
     """Fit one model per (market, key) of ``rows`` (market, key, id, class, journal_text).
 
+    ``classes`` defaults to those that the rows hold; they have passed the
+    filter on each market's allowed categories, so they are few.
+
     ``keep`` may materialise the per-term table (for example by writing it);
     the per-key table and the log-probabilities are then derived from it, so
     the tf-idf work runs once.
     """
     seasonal = list(seasonal)
-    classes = list(classes)
+    classes = found_classes(rows) if classes is None else list(classes)
     base = rows.select(*GROUP, id_col, "class", "journal_text")
     counts = (base.select(*GROUP, id_col, "class", F.explode(tokens("journal_text", seasonal)).alias("term"))
               .groupBy(*GROUP, id_col, "class", "term").agg(F.count("*").cast("int").alias("tf")))

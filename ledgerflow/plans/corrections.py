@@ -74,15 +74,13 @@ def review_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _apply(spark: SparkSession, updates: DataFrame, rejected: DataFrame, target_root: str,
            report_root: str) -> dict:
+    """Keep the latest record of each line key, whether it was stored before or comes now."""
     table = SnapshotTable(spark, target_root)
     current = table.read()
-    merged = updates if current is None else upsert(current, updates, LINE_KEY)
-    version = table.current_version()
-    if current is None or merged.exceptAll(current).limit(1).count() > 0 \
-            or current.exceptAll(merged).limit(1).count() > 0:
-        version = table.commit(merged)
-    SnapshotTable(spark, report_root).commit(rejected)
-    return {"version": version}
+    merged = updates if current is None else latest_per_key(
+        current.unionByName(updates), LINE_KEY, ["received_at", "batch_id"])
+    SnapshotTable(spark, report_root).commit_changed(rejected)
+    return {"version": table.commit_changed(merged)}
 
 
 def run_correct_predictions(spark: SparkSession, base_dir: str, target_root: str, report_root: str) -> dict:
@@ -152,28 +150,30 @@ def run_mapping_upsert(spark: SparkSession, base_dir: str, target_root: str, rep
     rejected = mapping_checks(req).filter(~F.col("valid")).select("request_id", "batch_id", "missing")
     table = SnapshotTable(spark, target_root)
     current = table.read()
-    base = read_table(spark, base_dir, "account_map") if current is None else current.filter(
-        F.col("origin") == "existing").select("seq", *MAPPING_KEY, "expense_type", "imported")
-    merged = upsert_mapping(base, req)
-    version = table.current_version()
-    if current is None or merged.exceptAll(current).limit(1).count() > 0 \
-            or current.exceptAll(merged).limit(1).count() > 0:
-        version = table.commit(merged)
-    SnapshotTable(spark, report_root).commit(rejected)
-    return {"version": version}
+    merged = upsert_mapping(read_table(spark, base_dir, "account_map"), req)
+    if current is not None:
+        # Earlier saves stay unless a later request has their key; ids grow with time.
+        saved = merged.filter("origin = 'request'").unionByName(current.filter("origin = 'request'"))
+        saved = latest_per_key(saved, MAPPING_KEY, ["ref"])
+        merged = upsert(current.filter("origin = 'existing'"), saved, MAPPING_KEY, null_safe=False)
+    SnapshotTable(spark, report_root).commit_changed(rejected)
+    return {"version": table.commit_changed(merged)}
 
 
 def corrections_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per market and period: corrected keys and lines; unmatched corrections on a null row."""
     corr = correct_predictions(spark, base_dir).select(*LINE_KEY)
     lines = read_table(spark, base_dir, "journal_lines").select("line_id", "market", *LINE_KEY)
-    matched = lines.join(corr, LINE_KEY)
-    per = matched.groupBy("market", "mtd_period").agg(
-        F.countDistinct(*LINE_KEY).alias("n_keys"), F.countDistinct("line_id").alias("n_lines"))
-    unmatched = corr.join(lines.select(*LINE_KEY), LINE_KEY, "left_anti").agg(F.count("*").alias("n_keys"))
-    extra = unmatched.select(F.lit(None).cast("string").alias("market"), F.lit(None).cast("string").alias("mtd_period"),
-                             "n_keys", F.lit(0).cast("bigint").alias("n_lines"))
-    return per.unionByName(extra)
+    joined = corr.join(lines, LINE_KEY, "left").select(
+        "market", F.when(F.col("market").isNotNull(), F.col("mtd_period")).alias("mtd_period"),
+        F.struct(*LINE_KEY).alias("line_key"), "line_id")
+    counted = joined.groupBy("market", "mtd_period").agg(
+        F.countDistinct("line_key").alias("n_keys"), F.countDistinct("line_id").alias("n_lines"))
+    # The row of unmatched corrections is there even when all match.
+    none = spark.range(1).select(F.lit(None).cast("string").alias("market"), F.lit(None).cast("string").alias("mtd_period"),
+                                 F.lit(0).cast("long").alias("n_keys"), F.lit(0).cast("long").alias("n_lines"))
+    return counted.unionByName(none).groupBy("market", "mtd_period").agg(
+        F.sum("n_keys").alias("n_keys"), F.sum("n_lines").alias("n_lines"))
 
 
 def review_agreement(spark: SparkSession, base_dir: str) -> DataFrame:

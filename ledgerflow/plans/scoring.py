@@ -50,8 +50,8 @@ class StoredModels:
         self.types = results.select(*GROUP, "type", "n_rows", "class_found")
         registry = read("registry").select("seasonal_words").distinct().collect()
         self.words = seasonal_words(registry[0][0] if registry else "")
-        classes = NB.ALL_CLASSES
         priors = read("models/priors")
+        classes = NB.found_classes(priors)
         keys = priors.groupBy(*GROUP).agg(*[F.max(F.when(F.col("class") == c, F.col("log_prior"))).alias(f"prior_{i}")
                                             for i, c in enumerate(classes)])
         terms = read("models/terms").groupBy(*GROUP, "term").agg(
@@ -151,13 +151,14 @@ def key_coverage(spark: SparkSession, base_dir: str,
 def probability_text(probabilities) -> F.Column:
     """'class:p | class:p' with classes ascending and p rounded to 4 places."""
     return F.array_join(F.transform(probabilities, lambda p: F.concat(
-        p["class"], F.lit(":"), F.round(p["probability"], 4).cast("string"))), " | ")
+        p["class"], F.lit(":"), F.regexp_replace(p["probability"].cast("decimal(5,4)").cast("string"), r"(\.[0-9]+?)0+$", "$1"))),
+        " | ")
 
 
 SCORE_INPUT_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gltb_source", "segment",
                        "posting_date", "gl_account", "partner_entity", "posting_item", "journal_text",
                        "operating_location", "ledger", "cost_center", "profit_center", "amount_base",
-                       "amount_transaction", "transaction_currency", "entity_bu", "source_document_no"]
+                       "amount_transaction", "transaction_currency", "entity_bu", "source_document_no", "extracted_at"]
 
 SCORED_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gltb_source", "segment", "posting_date",
                   "gl_account", "partner_entity", "posting_item", "journal_text", "operating_location", "ledger",
@@ -179,6 +180,12 @@ def score_journal(spark: SparkSession, base_dir: str,
     confidence 1, class probabilities 'N/A' and the rule's reason as the
     influence text.  ``models`` may name a ``training.run_training`` folder.
     """
+    return scored_lines(spark, base_dir, process_types, seasonal, models).select(*SCORED_COLUMNS)
+
+
+def scored_lines(spark: SparkSession, base_dir: str, process_types: Sequence[str], seasonal: str | Iterable[str],
+                 models: str | None = None) -> DataFrame:
+    """``score_journal`` with further columns, such as when each line was extracted."""
     run = _models(spark, base_dir, process_types, seasonal, models)
     lines = read_table(spark, base_dir, "journal_lines")
     amap = read_table(spark, base_dir, "account_map")
@@ -209,7 +216,7 @@ def score_journal(spark: SparkSession, base_dir: str,
                        .otherwise(F.array_join(F.coalesce(F.col("influence"), F.array().cast("array<string>")), ", ")))
            .withColumn("processed_text", clean_text("journal_text", run.words))
            .withColumn("oper_unit_split", R.oper_unit_split("operating_location")))
-    return out.select(*SCORED_COLUMNS)
+    return out
 
 
 # Scored-output columns under the names downstream finance tools expect

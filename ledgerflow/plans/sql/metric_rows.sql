@@ -12,9 +12,9 @@
                    ELSE 'SKIPPED : empty text' END AS remarks
   FROM results
 ), unmatched AS (
-  SELECT market, 'unmatched_accounts' AS name, 0 AS step, CAST(count(DISTINCT gl_account) AS DOUBLE) AS value, 'UNMATCHED' AS remarks
+  SELECT market, 'unmatched_accounts' AS name, 0 AS step, CAST(count(DISTINCT gl_account) + max(CASE WHEN gl_account IS NULL THEN 1 ELSE 0 END) AS DOUBLE) AS value, 'UNMATCHED' AS remarks
   FROM labelled WHERE expense_type IS NULL OR trim(expense_type) = ''
-  GROUP BY market HAVING count(DISTINCT gl_account) > 0
+  GROUP BY market
 ), summary AS (
   SELECT market, count(*) AS groups, count(*) FILTER (WHERE type IN ('trained', 'single_class')) AS models,
          count(*) FILTER (WHERE type = 'trained') AS multi_class, count(*) FILTER (WHERE type = 'single_class') AS single_class,

@@ -91,9 +91,10 @@ def approx_key_vocab(spark: SparkSession, base_dir: str,
     """
     words = seasonal_words(seasonal)
     rows = keyed_rows(spark, base_dir, process_types)
-    exploded = rows.select(*GROUP, "row_id", F.explode_outer(tokens("journal_text", words)).alias("term"))
+    # Rows are unique and each has one first (or no) term, so no distinct count is needed.
+    exploded = rows.select(*GROUP, F.posexplode_outer(tokens("journal_text", words)).alias("pos", "term"))
     g = exploded.groupBy(*GROUP).agg(
-        F.countDistinct("row_id").alias("n_rows"),
+        F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1)).alias("n_rows"),
         F.approx_count_distinct("term", rsd).cast("double").alias("vocab_size"),
         F.count("term").alias("_n_terms"))
     return g.filter(F.col("_n_terms") > 0).drop("_n_terms")
@@ -120,12 +121,15 @@ class TrainingRun:
         self._trained_keys = trained
         self._split = None
         self._final = None
+        self._classes = None
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return cut_lineage(df) if self.materialise else df
 
     def _fit(self, rows: DataFrame) -> NB.NaiveBayesModel:
-        return NB.fit(rows, "row_id", self.words, keep=self._keep)
+        if self._classes is None:  # of the written rows: a short scan of one column
+            self._classes = NB.found_classes(self.rows)
+        return NB.fit(rows, "row_id", self.words, self._classes, keep=self._keep)
 
     def split(self) -> DataFrame:
         """Train/test assignment, materialised: it feeds the fit, the scoring and the truth."""
@@ -206,9 +210,8 @@ def metric_table(results: DataFrame, unmatched: DataFrame, summary: DataFrame) -
         "market", F.col("key").alias("name"), (kind_base + F.row_number().over(w) - 1).cast("int").alias("step"),
         F.when(F.col("type") == "trained", F.col("test_accuracy")).otherwise(F.lit(0.0)).alias("value"),
         remarks.alias("remarks"))
-    un = (unmatched.filter(F.col("gl_account").isNotNull())
-          .groupBy("market").agg(F.countDistinct("gl_account").cast("double").alias("value"))
-          .filter(F.col("value") > 0)
+    un = (unmatched.select("market", "gl_account").distinct()
+          .groupBy("market").agg(F.count("*").cast("double").alias("value"))
           .select("market", F.lit("unmatched_accounts").alias("name"), F.lit(0).alias("step"), "value",
                   F.lit("UNMATCHED").alias("remarks")))
     pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(c).cast("double").alias("value"))
@@ -284,7 +287,7 @@ def model_registry(spark: SparkSession, base_dir: str,
                    seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> DataFrame:
     """Registry row per market: run parameters and the keys with a saved model."""
     run = _run(spark, base_dir, process_types, seasonal)
-    return registry_table(run.results(), run.process_types, run.seasonal_text)
+    return registry_table(run.types, run.process_types, run.seasonal_text)
 
 
 def run_training(spark: SparkSession, base_dir: str, out_dir: str,

@@ -1,9 +1,8 @@
 """Landed CSV expense records: split, type-check, accept or quarantine.
 
 A record is one CSV line ``expense_id,amount,expense_type,gl_account,
-entity_bu,posted_on,note``.  Fields are split with one regular expression
-that honours double-quoted fields (a doubled quote inside means one quote),
-then checked in order: field count, expense_id (64-bit integer), amount
+entity_bu,posted_on,note``.  Fields may be in double quotes (a doubled quote inside means one quote).
+They are checked in order: field count, expense_id (64-bit integer), amount
 (plain decimal, at most two fraction digits), posted_on (a real calendar
 date, YYYY-MM-DD).  Empty fields are nulls.  Everything runs as native
 column expressions.
@@ -17,11 +16,9 @@ from pyspark.sql import functions as F
 HEADER = "expense_id,amount,expense_type,gl_account,entity_bu,posted_on,note"
 FIELDS = HEADER.split(",")
 
-# One field: quoted (doubled quotes inside) or anything up to the next comma;
-# it must start the record or follow a comma and end at a comma or the end.
-CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)(?=,|$)'
-AMOUNT_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_QUOTED_COMMA = "\x00"
+AMOUNT_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _unquote(f: Column) -> Column:
@@ -31,9 +28,15 @@ def _unquote(f: Column) -> Column:
 
 
 def split_record(record: str | Column = "record") -> Column:
-    """Array of the record's CSV fields, quotes removed."""
+    """Array of the record's CSV fields, quotes removed.
+
+    Every second part between quotes lies inside a quoted field (a doubled
+    quote ends one part and starts the next), so its commas don't separate.
+    """
     r = F.col(record) if isinstance(record, str) else record
-    return F.transform(F.regexp_extract_all(r, F.lit(CSV_FIELD), 1), _unquote)
+    parts = F.transform(F.split(r, '"'), lambda x, i: F.when(i % 2 == 1, F.replace(x, F.lit(","), F.lit(_QUOTED_COMMA))).otherwise(x))
+    fields = F.split(F.array_join(parts, '"'), ",")
+    return F.transform(fields, lambda f: _unquote(F.replace(f, F.lit(_QUOTED_COMMA), F.lit(","))))
 
 
 def _empty(c: Column) -> Column:
@@ -47,7 +50,7 @@ def parse_landing(landing: DataFrame) -> DataFrame:
     n_ok = F.size("_f") == len(FIELDS)
     raw = {name: F.when(n_ok, F.col("_f")[i]) for i, name in enumerate(FIELDS)}
     id_txt = F.trim(raw["expense_id"])
-    id_val = F.when(id_txt.rlike(r"^[+-]?[0-9]+$"), id_txt.try_cast("bigint"))
+    id_val = F.when(id_txt.rlike(r"^[+-]?[0-9]+\z"), id_txt.try_cast("bigint"))
     amt_txt = F.trim(raw["amount"])
     amt_val = F.when(amt_txt.rlike(AMOUNT_TEXT), amt_txt.try_cast("decimal(18,2)"))
     date_val = F.when(raw["posted_on"].rlike(DATE_TEXT), F.try_to_date(raw["posted_on"], "yyyy-MM-dd"))

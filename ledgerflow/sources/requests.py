@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.functions.scalars import DECIMAL_TEXT
 from ledgerflow.sources.schemas import LINE_KEY, REQUEST_KEY_FIELDS
 
 # JSON field -> output column, key fields first (same order as LINE_KEY).
@@ -30,13 +31,16 @@ def body_keys(body: str | Column = "body") -> Column:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``parsed``, one column per body field, ``confidence`` (double) and ``missing_keys``."""
     keys = body_keys("body")
-    obj = F.from_json("body", BODY_SCHEMA)
-    parsed = keys.isNotNull()
+    # As the only element of an array, a body with anything after its object doesn't parse.
+    several = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(BODY_SCHEMA),
+                          {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    obj = F.when(F.size(several) == 1, several[0])
+    parsed = keys.isNotNull() & obj.isNotNull()
     out = requests.withColumn("_keys", keys).withColumn("_obj", obj).withColumn("parsed", parsed)
     for field, col in BODY_FIELDS.items():
         value = F.col("_obj").getField(field)
         if col == "confidence":
-            value = value.try_cast("double")
+            value = F.when(F.trim(value).rlike(DECIMAL_TEXT), value.try_cast("double"))
         out = out.withColumn(col, F.when(F.col("parsed"), value))
     absent = F.filter(F.array(*[F.lit(k) for k in REQUEST_KEY_FIELDS]),
                       lambda k: ~F.array_contains(F.col("_keys"), k))

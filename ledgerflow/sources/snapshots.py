@@ -62,6 +62,15 @@ class SnapshotTable:
         df.write.mode("errorifexists").parquet(self.path(v))
         return v
 
+    def commit_changed(self, df: DataFrame) -> int:
+        """Commit ``df`` only if its rows differ from the current version's; the version that holds them."""
+        current = self.read()
+        if current is not None and set(df.columns) == set(current.columns):
+            df = df.select(current.columns)
+        if current is not None and df.exceptAll(current).isEmpty() and current.exceptAll(df).isEmpty():
+            return self.current_version()
+        return self.commit(df)
+
 
 class PartFolder:
     """Append-only folder of named parts, each written once (e.g. one per micro-batch).
