@@ -25,9 +25,8 @@ BANDS, ROWS = 40, 6
 _seeds = np.random.default_rng(20).integers(0, 2**32, (3, BANDS * ROWS), np.uint64)
 _FACTORS, _OFFSETS = (_seeds[0] | 1).astype(np.uint32)[:, None], _seeds[1].astype(np.uint32)[:, None]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-# Signatures may fall short of the similarity by five standard deviations.
-_SLACK = 5 * (0.25 / (BANDS * ROWS)) ** 0.5
 SMALL = 8  # classes in a bucket that are all compared with one another
+BLOCK = 1024  # classes of a larger bucket, about, that a task compares with as many others
 MOST_IDS = 2_000_000
 
 
@@ -102,9 +101,56 @@ def _compare(pairs: DataFrame, values: DataFrame, kind, test) -> DataFrame:
         lambda batches: _alike(batches, kind, test), "a long, b long")
 
 
+def _least_equal(percent: int) -> int:
+    """Equal minima that signatures of linked classes have, give or take five standard deviations."""
+    share, n = percent / 100, BANDS * ROWS
+    return int(share * n - 5 * (share * (1 - share) * n) ** 0.5)
+
+
+def _apart(large: DataFrame, found: DataFrame) -> DataFrame:
+    """``key, id, component`` of classes in large buckets, as linked so far."""
+    return large.join(found, F.col("id") == F.col("node"), "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component"))
+
+
+def _across(labelled: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` with similar signatures among all that share a bucket but no component.
+
+    Each bucket's classes outside its largest component meet all its classes,
+    block by block, and only similar pairs leave a task.
+    """
+    parts = labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("most"))
+    blocks, rest_blocks = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n"), F.col("n") - F.col("most")))
+    rows = (labelled.join(parts.where("n > most"), "key").join(signatures, F.col("id") == F.col("first_id"))
+            .withColumns({"blocks": blocks, "rest_blocks": rest_blocks}))
+    number = F.xxhash64("id", F.lit("block"))
+    values = [F.col(c) for c in ("key", "id", "component", "signature")]
+    every = rows.select(*values, F.lit(False).alias("rest"), F.pmod(number, "blocks").cast("int").alias("block"),
+                        F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("rest_block"))
+    rest = rows.where("component <> largest").select(
+        *values, F.lit(True).alias("rest"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.pmod(number, "rest_blocks").cast("int").alias("rest_block"))
+    least = _least_equal(percent)
+
+    def meet(group: pa.Table) -> pa.Table:
+        ids, components = (np.asarray(group.column(c)) for c in ("id", "component"))
+        prints = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        is_rest = np.asarray(group.column("rest"))
+        others, other_components, other_prints = ids[~is_rest], components[~is_rest], prints[~is_rest]
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in np.flatnonzero(is_rest):
+            near = others[((other_prints == prints[i]).sum(axis=1) >= least) & (other_components != components[i])]
+            a.append(np.minimum(near, ids[i]))
+            b.append(np.maximum(near, ids[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return every.union(rest).groupBy("key", "block", "rest_block").applyInArrow(meet, "a long, b long").distinct()
+
+
 def _links(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs with 100 * size of intersection >= percent * size of union."""
-    least = int((percent / 100 - _SLACK) * BANDS * ROWS)
+    least = _least_equal(percent)
 
     def close(a: np.ndarray, b: np.ndarray) -> bool:
         both = len(np.intersect1d(a, b, assume_unique=True))
@@ -130,9 +176,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingles and no links.  Rows that repeat a doc_id are judged by their own
     texts.  A row without doc_id has no links and is kept.
 
-    Buckets of up to ``SMALL`` classes are compared pair by pair.  In larger
-    ones, a class is compared with a changing choice of others; one that is
-    alike to very few members of a very large group can stay apart from it.
+    Buckets of up to ``SMALL`` classes are compared pair by pair.  Larger ones
+    are first compared with a changing choice of members, which joins most of
+    a large group, and then all pairs that are still apart are compared.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     prints = cut_lineage(texts.mapInArrow(
@@ -163,8 +209,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     # many buckets that similar classes share, for as long as that finds links.
     turn = 0
     while True:
-        labelled = large.join(found, F.col("id") == F.col("node"), "left").select(
-            "key", "id", F.coalesce("component", "id").alias("component"))
+        labelled = _apart(large, found)
         hubs = labelled.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.min_by(F.struct("id", "component"), F.xxhash64("key", "id", F.lit(turn))).alias("hub")).where("low < high")
@@ -175,6 +220,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             break
         found = connected_components(found.toDF("a", "b").union(more))
         turn += 1
+    last = cut_lineage(_links(_across(labelled, signatures, percent), signatures, sets, percent), "links")
+    if not last.isEmpty():
+        found = connected_components(found.toDF("a", "b").union(last))
 
     member = classes.select("digest", "first_id").join(found, F.col("first_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first_id").alias("component_id"))

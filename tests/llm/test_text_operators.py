@@ -110,6 +110,25 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert rows.where("kept").count() == 1
 
 
+def test_no_link_in_a_large_group_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)  # so that buckets take several blocks
+    rng = np.random.default_rng(4)
+    sets = []
+    for i in range(250):  # most pairs lie just below the limit, a few above
+        gone = set(rng.choice(60, rng.integers(2, 9), replace=False).tolist())
+        sets.append({f"new{i}x{w}" if w in gone else f"w{w}" for w in range(60)})
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    docs = spark.createDataFrame([(i, " ".join(sorted(s))) for i, s in enumerate(sets)], "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs, words=1).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(component))
+    assert 50 < len(set(component)) < 200
+
+
 def test_spread_lines_stay_in_their_first_document_only(spark, none):
     passage = " ".join(f"p{i}" for i in range(60))
     rows = [(1, "own line here\n" + passage, "a"), (2, passage + "\nanother line here", "a"), (3, passage, "b"),
