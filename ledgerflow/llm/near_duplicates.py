@@ -26,7 +26,7 @@ _seeds = np.random.default_rng(20).integers(0, 2**32, (3, BANDS * ROWS), np.uint
 _FACTORS, _OFFSETS = (_seeds[0] | 1).astype(np.uint32)[:, None], _seeds[1].astype(np.uint32)[:, None]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 SMALL = 8  # classes in a bucket that are all compared with one another
-BLOCK = 1024  # classes of a larger bucket, about, that a task compares with as many others
+BLOCK = 512  # classes of a larger bucket, about, that a task compares with as many others
 MOST_IDS = 2_000_000
 
 
@@ -113,19 +113,20 @@ def _apart(large: DataFrame, found: DataFrame) -> DataFrame:
         "key", "id", F.coalesce("component", "id").alias("component"))
 
 
-def _across(labelled: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` with similar signatures among all that share a bucket but no component.
+def _links_across(labelled: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` among all classes that share a bucket but no component.
 
     Each bucket's classes outside its largest component meet all its classes,
-    block by block, and only similar pairs leave a task.
+    block by block, and only links leave a task.
     """
     parts = labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("most"))
     blocks, rest_blocks = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n"), F.col("n") - F.col("most")))
-    rows = (labelled.join(parts.where("n > most"), "key").join(signatures, F.col("id") == F.col("first_id"))
+    values = signatures.join(sets, F.col("first_id") == F.col("doc_id"))
+    rows = (labelled.join(parts.where("n > most"), "key").join(values, F.col("id") == F.col("first_id"))
             .withColumns({"blocks": blocks, "rest_blocks": rest_blocks}))
     number = F.xxhash64("id", F.lit("block"))
-    values = [F.col(c) for c in ("key", "id", "component", "signature")]
+    values = [F.col(c) for c in ("key", "id", "component", "signature", "runs")]
     every = rows.select(*values, F.lit(False).alias("rest"), F.pmod(number, "blocks").cast("int").alias("block"),
                         F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)).alias("rest_block"))
     rest = rows.where("component <> largest").select(
@@ -136,14 +137,21 @@ def _across(labelled: DataFrame, signatures: DataFrame, percent: int) -> DataFra
     def meet(group: pa.Table) -> pa.Table:
         ids, components = (np.asarray(group.column(c)) for c in ("id", "component"))
         prints = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
-        is_rest = np.asarray(group.column("rest"))
-        others, other_components, other_prints = ids[~is_rest], components[~is_rest], prints[~is_rest]
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        sets = [np.frombuffer(r, np.uint64) for r in group.column("runs").to_pylist()]
+        sizes, is_rest = np.array([len(r) for r in sets]), np.asarray(group.column("rest"))
+        others, a, b = np.flatnonzero(~is_rest), [], []
+        other_prints = prints[others]
         for i in np.flatnonzero(is_rest):
-            near = others[((other_prints == prints[i]).sum(axis=1) >= least) & (other_components != components[i])]
-            a.append(np.minimum(near, ids[i]))
-            b.append(np.maximum(near, ids[i]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+            near = others[((other_prints == prints[i]).sum(axis=1) >= least) & (components[others] != components[i])]
+            near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
+            if len(near):
+                runs = np.concatenate([sets[k] for k in near])
+                held = sets[i][np.minimum(np.searchsorted(sets[i], runs), sizes[i] - 1)] == runs
+                both = np.add.reduceat(held, np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+                linked = ids[near[100 * both >= percent * (sizes[near] + sizes[i] - both)]]
+                a += np.minimum(linked, ids[i]).tolist()
+                b += np.maximum(linked, ids[i]).tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return every.union(rest).groupBy("key", "block", "rest_block").applyInArrow(meet, "a long, b long").distinct()
 
@@ -220,7 +228,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             break
         found = connected_components(found.toDF("a", "b").union(more))
         turn += 1
-    last = cut_lineage(_links(_across(labelled, signatures, percent), signatures, sets, percent), "links")
+    last = cut_lineage(_links_across(labelled, signatures, sets, percent), "links")
     if not last.isEmpty():
         found = connected_components(found.toDF("a", "b").union(last))
 
