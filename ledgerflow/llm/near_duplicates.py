@@ -107,10 +107,10 @@ def _least_equal(percent: int) -> int:
     return int(share * n - 5 * (share * (1 - share) * n) ** 0.5)
 
 
-def _apart(large: DataFrame, found: DataFrame) -> DataFrame:
+def _labelled(members: DataFrame, found: DataFrame) -> DataFrame:
     """``key, id, component`` of classes in large buckets, as linked so far."""
-    return large.join(found, F.col("id") == F.col("node"), "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component"))
+    return members.join(found, F.col("id") == F.col("node"), "left").select(
+        F.explode("keys").alias("key"), "id", F.coalesce("component", "id").alias("component"))
 
 
 def _links_across(labelled: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,20 +214,22 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # In large buckets all were compared with one class only, so those that still hold several
     # components may hide links.  Other classes take its place, a different one in each of the
-    # many buckets that similar classes share, for as long as that finds links.
-    turn = 0
+    # many buckets that similar classes share, for as long as that links more than a few.
+    members = cut_lineage(large.groupBy("id").agg(F.collect_list("key").alias("keys")), "members")
+    few, turn = members.count() // 100, 0
     while True:
-        labelled = _apart(large, found)
+        labelled = _labelled(members, found)
         hubs = labelled.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
             F.min_by(F.struct("id", "component"), F.xxhash64("key", "id", F.lit(turn))).alias("hub")).where("low < high")
         pairs = labelled.join(hubs.select("key", "hub"), "key").where("component <> hub.component").select(
             F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b"))
         more = cut_lineage(_links(pairs.distinct(), signatures, sets, percent), "links")
-        if more.isEmpty():
+        if more.count() <= few:
             break
         found = connected_components(found.toDF("a", "b").union(more))
         turn += 1
+    # The last few are among all links that are left.
     last = cut_lineage(_links_across(labelled, signatures, sets, percent), "links")
     if not last.isEmpty():
         found = connected_components(found.toDF("a", "b").union(last))
