@@ -24,7 +24,7 @@ WIDTH, HIDDEN = 12, 10
 BUCKETS = 2**14
 GROUP = 4  # bytes in a character group
 SAMPLE = {1: 1000, 0: 2400}  # labelled documents, about, that training uses at most
-MOST_BYTES = 6_000  # of each of them that training reads
+MOST_BYTES = 20_000  # in a text that training learns from; longer ones are scored like all others
 EPOCHS, BATCH, RATE = 5, 128, 0.015
 KNOWN_WORDS = 150_000
 
@@ -265,12 +265,13 @@ class Scorer:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], list[int]]:
-    """About ``SAMPLE`` labelled texts of each kind, picked by a hash of their ids."""
+    """About ``SAMPLE`` whole labelled texts of each kind, of up to ``MOST_BYTES``, picked by a hash of their ids."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     numbers = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.create_map(*(F.lit(x) for k, n in numbers.items() for x in (int(k), min(1.0, SAMPLE[k] / n)))) if numbers else F.lit(None)
     few = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * (share[F.col("toxic")] if numbers else F.lit(0)))
-    texts = docs.select("doc_id", F.substring(F.col("text").cast("binary"), 1, MOST_BYTES).alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(
+        F.coalesce(F.octet_length("text"), F.lit(0)) <= MOST_BYTES)
     # The sample is bounded, so its ids are.
     rows = texts.join(F.broadcast(few), "doc_id").orderBy("doc_id", "text").collect()
     return [bytes(r["text"] or b"") for r in rows], [r["toxic"] for r in rows]

@@ -198,6 +198,13 @@ def test_toxic_texts_are_found(spark, none):
     assert toxicity.score_toxicity(none, labels).count() == 0
 
 
+def test_training_reads_whole_texts(spark):
+    long, longer = "word " * 3_000 + "end", "x" * (toxicity.MOST_BYTES + 1)
+    docs = spark.createDataFrame([(1, long), (2, longer), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
+    assert toxicity.labelled_sample(docs, labels) == ([long.encode(), b""], [1, 0])
+
+
 def test_network_gradients_match_differences():
     network = toxicity.Network()
     network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
