@@ -8,6 +8,7 @@ that matter.  A text is as toxic as the worst of its overlapping windows.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -186,7 +187,9 @@ def train(texts: list[bytes], labels: list[int]) -> Network:
     epoch, from those that it finds most toxic itself.
     """
     network, rng = Network(), np.random.default_rng(5)
-    kept = [(words, label) for words, label in zip(map(words_of, texts), labels) if words]
+    same: dict[bytes, bytes] = {}  # so that a word takes memory once
+    kept = [([same.setdefault(w, w) for w in words_of(t)], label) for t, label in zip(texts, labels)]
+    kept = [(words, label) for words, label in kept if words]
     split, marks = [w for w, _ in kept], np.array([m for _, m in kept])
     windows = _telling_windows(split, marks)
     first, second = {k: np.zeros_like(v) for k, v in network.p.items()}, {k: np.zeros_like(v) for k, v in network.p.items()}
@@ -264,8 +267,11 @@ class Scorer:
         return scores
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], list[int]]:
-    """About ``SAMPLE`` whole labelled texts of each kind, of up to ``MOST_BYTES``, picked by a hash of their ids."""
+def labelled_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, text, toxic`` of about ``SAMPLE`` whole labelled texts of each kind, of up to ``MOST_BYTES``.
+
+    They are picked by a hash of their ids.
+    """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     numbers = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = F.create_map(*(F.lit(x) for k, n in numbers.items() for x in (int(k), min(1.0, SAMPLE[k] / n)))) if numbers else F.lit(None)
@@ -273,8 +279,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], li
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(
         F.coalesce(F.octet_length("text"), F.lit(0)) <= MOST_BYTES)
     # The sample is bounded, so its ids are.
-    rows = texts.join(F.broadcast(few), "doc_id").orderBy("doc_id", "text").collect()
-    return [bytes(r["text"] or b"") for r in rows], [r["toxic"] for r in rows]
+    return texts.join(F.broadcast(few), "doc_id")
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, marks = [], []
+    for batch in batches:
+        texts += batch.column("text").to_pylist()
+        marks += batch.column("toxic").to_pylist()
+    model = train(texts, marks) if len(set(marks)) == 2 else float(max(marks, default=0))
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+
+def fit(sample: DataFrame) -> Network | float:
+    """The network that one task fits to the sample, or the score of all texts if labels of one kind are missing."""
+    ordered = sample.repartition(1).sortWithinPartitions("doc_id", "text")
+    rows = ordered.select("text", "toxic").mapInArrow(_fit, "model binary").collect()
+    return pickle.loads(rows[0]["model"]) if rows else 0.0
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -287,11 +308,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are replaced; repeated rows stay.
     """
     docs = docs.drop("score", "predicted")
-    texts, marks = labelled_sample(docs, labels)
-    if len(set(marks)) < 2:
-        scored = docs.withColumn("score", F.lit(float(max(marks, default=0))))
+    model = fit(labelled_sample(docs, labels))
+    if isinstance(model, float):
+        scored = docs.withColumn("score", F.lit(model))
     else:
-        shared = docs.sparkSession.sparkContext.broadcast(Scorer(train(texts, marks)))
+        shared = docs.sparkSession.sparkContext.broadcast(Scorer(model))
         at = docs.columns.index("text")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -202,7 +202,8 @@ def test_training_reads_whole_texts(spark):
     long, longer = "word " * 3_000 + "end", "x" * (toxicity.MOST_BYTES + 1)
     docs = spark.createDataFrame([(1, long), (2, longer), (3, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int")
-    assert toxicity.labelled_sample(docs, labels) == ([long.encode(), b""], [1, 0])
+    rows = {r.doc_id: (r.text, r.toxic) for r in toxicity.labelled_sample(docs, labels).collect()}
+    assert rows == {1: (long.encode(), 1), 3: (None, 0)}
 
 
 def test_network_gradients_match_differences():
