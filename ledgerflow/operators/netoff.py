@@ -33,7 +33,9 @@ def group_values(names: Column) -> Column:
     def value(n: Column) -> Column:
         expr = F.lit(None).cast("string")
         for conf_name, col in CONFIG_COLUMN_NAMES.items():
-            expr = F.when(n == conf_name, F.col(col)).otherwise(expr)
+            # Amounts group by their value: 100 and 100.00 are the same, unreadable ones are missing.
+            own = F.col("amount").cast("string") if col == "amount_base" else F.col(col)
+            expr = F.when(n == conf_name, own).otherwise(expr)
         return expr
     listed = comma_list(names)
     return F.when(names.isNotNull() & (F.size(listed) > 0), F.transform(listed, value))
@@ -90,6 +92,39 @@ def netoff_group_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence
     return rows.withColumn("netoff_group", F.when(flag, "Yes").otherwise("No"))
 
 
+# Line ids in one range; a range of a pair set is the most that one task ranks.
+PAIR_RANGE = 2**20
+
+
+def _with_pair_set(rows: DataFrame) -> DataFrame:
+    """Add ``_set`` (group and absolute amount; null for lines that cannot pair), ``_neg``, ``_sh`` and ``_range``.
+
+    The 64-bit hash ``_sh`` leads the keys of joins and windows, so rows
+    mostly compare on one number and not on long texts.  It spreads lines
+    that cannot pair by their id.
+    """
+    can_pair = all_present(F.col("netoff_values")) & F.col("amount").isNotNull()
+    rows = rows.withColumn("_set", F.when(can_pair, F.struct(F.col("netoff_values").alias("g"), F.abs("amount").alias("a"))))
+    return rows.withColumns({
+        "_neg": F.col("amount") < 0,
+        "_sh": F.when(can_pair, F.xxhash64("market", "_set")).otherwise(F.xxhash64("line_id")),
+        "_range": F.coalesce(F.floor(F.col("line_id") / PAIR_RANGE), F.lit(-2**62))})
+
+
+def _pairs_by_range(rows: DataFrame) -> DataFrame:
+    """Per pair set with both signs and range of line ids: lines of each sign, and how many of them pair up."""
+    keys = ["_sh", "market", "_set"]
+    sizes = rows.where(F.col("_set").isNotNull()).groupBy(*keys, "_range").agg(
+        F.count(F.when(~F.col("_neg"), 1)).alias("_pos_n"), F.count(F.when(F.col("_neg"), 1)).alias("_neg_n"))
+    whole = Window.partitionBy(*keys)
+    before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_pairs", F.least(F.sum("_pos_n").over(whole), F.sum("_neg_n").over(whole)))
+    for n in ("_pos_n", "_neg_n"):
+        open_pairs = F.col("_pairs") - F.coalesce(F.sum(n).over(before), F.lit(0))
+        sizes = sizes.withColumn(f"{n}_take", F.greatest(F.lit(0), F.least(F.col(n), open_pairs)))
+    return sizes.where("_pairs > 0").drop("_pairs")
+
+
 def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
                  prepared: DataFrame | None = None) -> DataFrame:
     """Final ``netoff``: zero-sum groups, then offsetting pairs within the other lines.
@@ -97,27 +132,20 @@ def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
     Candidates for pairing are 'No' lines with a complete group and an
     amount.  Within (market, group, |amount|) the first n positives and the
     first n negatives by line_id pair up, n = min(#positives, #negatives);
-    zero counts as positive.  The partition of this window is far finer than
-    the group (it includes the absolute amount); every other line forms a
-    partition of its own (keyed by its line id), so one pass over the lines
-    serves both kinds without a second evaluation of the input.
+    zero counts as positive.  Such a set can hold a large share of all lines,
+    so counts per range of line ids tell how many lines of each range pair
+    up, and lines are ranked within their range only.
     """
-    rows = netoff_group_flags(lines, cfg, process_types, prepared)
-    cand = (F.col("netoff_group") == "No") & all_present(F.col("netoff_values")) & F.col("amount").isNotNull()
-    rows = rows.withColumn("_cand", cand)
-    pair_set = F.when(F.col("_cand"), F.struct(F.col("netoff_values").alias("g"), F.abs("amount").alias("a"))) \
-        .otherwise(F.struct(F.array(F.col("line_id").cast("string")).alias("g"),
-                            F.lit(None).cast("decimal(18,2)").alias("a")))
-    # A 64-bit hash of the set leads the partition keys: rows of different sets then compare on
-    # one number when sorted, and the exact set (with its long text values) only breaks hash ties.
-    rows = (rows.withColumn("_set", pair_set).withColumn("_neg", F.col("amount") < 0)
-            .withColumn("_sh", F.xxhash64("market", "_set")))
-    w_set = Window.partitionBy("_sh", "market", "_set")
-    w_side = Window.partitionBy("_sh", "market", "_set", "_neg").orderBy("line_id")
-    pairs = F.least(F.count(F.when(~F.col("_neg"), 1)).over(w_set), F.count(F.when(F.col("_neg"), 1)).over(w_set))
-    paired = F.col("_cand") & (F.row_number().over(w_side) <= pairs)
+    prepared = prepared if prepared is not None else with_settings(lines, cfg, process_types)
+    keys = ["_sh", "market", "_set", "_range"]
+    taken = _pairs_by_range(_with_pair_set(prepared.withColumn("netoff_values", group_values(F.col("NET_OFF_GROUPBY")))))
+    taken = taken.withColumnsRenamed({k: f"_t{k}" for k in keys})
+    rows = _with_pair_set(netoff_group_flags(lines, cfg, process_types, prepared))
+    rows = rows.join(taken, [F.col(k) == F.col(f"_t{k}") for k in keys], "left")
+    rank = F.row_number().over(Window.partitionBy(*keys, "_neg").orderBy("line_id"))
+    paired = F.coalesce(rank <= F.when(F.col("_neg"), F.col("_neg_n_take")).otherwise(F.col("_pos_n_take")), F.lit(False))
     netoff = F.when((F.col("netoff_group") == "Yes") | paired, "Yes").otherwise("No")
-    return rows.withColumn("netoff", netoff).drop("_cand", "_set", "_neg", "_sh")
+    return rows.withColumn("netoff", netoff).drop("_sh", "_set", "_neg", "_range", *taken.columns)
 
 
 def threshold_flags(rows: DataFrame) -> DataFrame:

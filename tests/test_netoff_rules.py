@@ -65,6 +65,22 @@ def test_netoff_pairs_order_by_line_id(spark):
     assert {i: out[i].netoff for i in out} == {9: "No", 3: "Yes", 7: "Yes", 1: "No", 2: "No"}
 
 
+def test_large_pair_set_equals_plain_ranking(spark, monkeypatch):
+    monkeypatch.setattr(N, "PAIR_RANGE", 8)  # so that the set takes many ranges
+    amounts = {i: "-5" if i % 3 == 0 and i > 40 or i in (2, 3) else "5.00" for i in range(200)}
+    pairs = min(sum(a == sign for a in amounts.values()) for sign in ("-5", "5.00"))
+    first = {i for sign in ("-5", "5.00") for i in [i for i, a in amounts.items() if a == sign][:pairs]}
+    out = flags(spark, [line(i, a) for i, a in amounts.items()] + [line(900, "7")], N.netoff_flags)
+    assert {i for i in out if out[i].netoff == "Yes"} == first and len(out) == 201
+
+
+def test_amounts_group_by_value(spark):
+    extra = [{"seq": 20, "market": "M2", "parameter": "THRESHOLD_GROUPBY", "value": "Amount(Base)"}]
+    rows = [line(1, "30000", market="M2"), line(2, "30000.00", market="M2"), line(3, "N/A", market="M2"), line(4, "9", market="M2")]
+    df = N.threshold_flags(N.with_settings(make_df(spark, JOURNAL_LINES, rows), cfg(spark, extra), P))
+    assert {r.line_id: r.threshold for r in df.collect()} == {1: "No", 2: "No", 3: "No", 4: "Yes"}
+
+
 def test_threshold_strictly_below(spark):
     rows = [line(1, "49999.99", text="a"), line(2, "50000", text="b"), line(3, "-60000", text="c"),
             line(4, "30000", text="d"), line(5, "-30000.01", text="d"), line(6, "1", text="e", loc=None),
