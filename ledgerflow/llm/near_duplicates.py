@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -59,6 +59,10 @@ def _bands(least: np.ndarray) -> np.ndarray:
     return (keys ^ (keys >> np.uint64(30))).astype(np.int64)
 
 
+def _digest(runs: bytes) -> bytes:
+    return hashlib.blake2b(runs, digest_size=16).digest()
+
+
 def _prints(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,15 +72,15 @@ def _prints(words: int):
                 counts.append(len(runs))
                 if len(runs):
                     least = minima(runs)
-                    digests.append(hashlib.blake2b(runs.tobytes(), digest_size=16).digest())
+                    digests.append(_digest(runs.tobytes()))
                     signatures.append(least.astype(np.uint8).tobytes())
                     bands.append(_bands(least))
                 else:
                     digests.append(None), signatures.append(None), bands.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+                [batch.column("doc_id"), batch.column("copy"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "signature", "bands"])
+                names=["doc_id", "copy", "n_shingles", "digest", "signature", "bands"])
     return run
 
 
@@ -84,7 +88,8 @@ def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(t.as_py(), words).tobytes() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], names=["doc_id", "runs"])
+            yield pa.RecordBatch.from_arrays([pa.array(map(_digest, sets), pa.binary()), pa.array(sets, pa.binary())],
+                                             names=["digest", "runs"])
     return run
 
 
@@ -122,8 +127,7 @@ def _links_across(labelled: DataFrame, signatures: DataFrame, sets: DataFrame, p
     parts = labelled.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key").agg(
         F.sum("n").alias("n"), F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("most"))
     blocks, rest_blocks = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n"), F.col("n") - F.col("most")))
-    values = signatures.join(sets, F.col("first_id") == F.col("doc_id"))
-    rows = (labelled.join(parts.where("n > most"), "key").join(values, F.col("id") == F.col("first_id"))
+    rows = (labelled.join(parts.where("n > most"), "key").join(signatures.join(sets, "id"), "id")
             .withColumns({"blocks": blocks, "rest_blocks": rest_blocks}))
     number = F.xxhash64("id", F.lit("block"))
     values = [F.col(c) for c in ("key", "id", "component", "signature", "runs")]
@@ -174,34 +178,50 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= MOST_IDS else ids, "doc_id", "left_semi")
 
 
+def _copy() -> Column:
+    """Tells apart texts under one doc_id."""
+    return F.xxhash64(F.col("text").cast("binary"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
     Documents are linked if their sets of distinct ``words``-word shingles
     share at least ``percent`` hundredths of their union.  ``component_id`` is
     the smallest doc_id that links lead to, itself included; ``kept`` marks
-    the document that has that id.  Null, empty and blank texts have no
-    shingles and no links.  Rows that repeat a doc_id are judged by their own
-    texts.  A row without doc_id has no links and is kept.
+    one row that has that id.  Null, empty and blank texts have no shingles
+    and no links.  Rows that repeat a doc_id are judged by their own texts, so
+    unlike texts under one id are kept, each in a component of its own.  A row
+    without doc_id has no links and is kept.
 
     Buckets of up to ``SMALL`` classes are compared pair by pair.  Larger ones
     are first compared with a changing choice of members, which joins most of
     a large group, and then all pairs that are still apart are compared.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return _judged(docs, words, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _judged(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with ``copy``, and ``linkable``: whether the row has a doc_id and shingles."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _copy().alias("copy"), F.col("text").cast("binary").alias("text"))
     prints = cut_lineage(texts.mapInArrow(
-        _prints(words), "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"), "prints")
+        _prints(words), "doc_id long, copy long, n_shingles long, digest binary, signature binary, bands array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "prints")
     full = prints.where("digest is not null and doc_id is not null")
+    # A doc_id may stand in several classes, so they have numbers of their own.
+    number = F.xxhash64("digest").alias("id")
     classes = full.groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.min_by(F.struct("signature", "bands"), "doc_id").alias("of"))
-    classes = cut_lineage(classes.select("digest", "first_id", "of.signature", "of.bands"), "classes")
+        F.min(F.struct("doc_id", "row")).alias("first"), F.min_by(F.struct("signature", "bands"), "doc_id").alias("of"))
+    classes = cut_lineage(classes.select("digest", number, "first", "of.signature", "of.bands"), "classes")
 
-    keys = classes.select(F.explode("bands").alias("key"), F.col("first_id").alias("id"))
+    keys = classes.select(F.explode("bands").alias("key"), "id")
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = cut_lineage(keys.join(shared, "key"), "buckets")
-    sets = cut_lineage(_only(texts.where("doc_id is not null"), buckets.select(F.col("id").alias("doc_id")))
-                       .mapInArrow(_sets(words), "doc_id long, runs binary"), "shingles")
-    signatures = classes.select("first_id", "signature")
+    first = classes.join(buckets.select("id").distinct(), "id").select("first.doc_id")
+    sets = (_only(texts.where("doc_id is not null"), first).select("text").mapInArrow(_sets(words), "digest binary, runs binary")
+            .groupBy(number).agg(F.first("runs").alias("runs")))
+    sets = cut_lineage(sets, "shingles")
+    signatures = classes.select("id", "signature")
 
     small = buckets.where(F.col("n") <= SMALL)
     near = small.alias("x").join(small.alias("y"), "key").where("x.id < y.id").select(
@@ -234,15 +254,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     if not last.isEmpty():
         found = connected_components(found.toDF("a", "b").union(last))
 
-    member = classes.select("digest", "first_id").join(found, F.col("first_id") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "first_id").alias("component_id"))
-    linked = full.select("doc_id", "n_shingles", "digest").join(member, "digest").drop("digest")
-    alone = prints.where("digest is null or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    member = classes.select("digest", "id", "first").join(found, F.col("id") == F.col("node"), "left").select(
+        "digest", "first", F.coalesce("component", "id").alias("component"))
+    least = member.groupBy("component").agg(F.min("first").alias("least"))
+    member = member.join(least, "component").select("digest", "least")
+    linked = full.select("doc_id", "copy", "n_shingles", "row", "digest").join(member, "digest").select(
+        "doc_id", "copy", "n_shingles", F.col("least.doc_id").alias("component_id"),
+        (F.col("row") == F.col("least.row")).alias("kept"), F.lit(True).alias("linkable"))
+    alone = prints.where("digest is null or doc_id is null").select(
+        "doc_id", "copy", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"), F.lit(False).alias("linkable"))
+    return linked.unionByName(alone)
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that are near-duplicates of a kept document."""
-    left_out = near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(left_out, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without those that are near-duplicates of a kept row."""
+    judged = _judged(docs, words, percent).where("linkable").groupBy("doc_id", "copy").agg(
+        F.max("kept").alias("kept"), F.count("*").alias("n"))
+    changed = cut_lineage(judged.where("n > 1 or not kept").select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "kept"),
+                          "left-out")
+    same = (F.col("doc_id").cast("long") == F.col("_id")) & (_copy() == F.col("_copy"))
+    others = docs.join(changed, same, "left_anti")
+    # Of equal rows, one stays.
+    repeated = docs.join(changed.where("kept").drop("kept"), same).dropDuplicates(["_id", "_copy"])
+    return others.unionByName(repeated.select(docs.columns))

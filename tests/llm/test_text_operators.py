@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -103,6 +103,17 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicates.keep_one_of_each(none).count() == 0
 
 
+def test_unlike_texts_under_one_id_are_kept_and_equal_rows_once(spark):
+    other, third = BASE.replace("word", "other"), BASE.replace("word", "third")
+    rows = [(1, BASE), (5, BASE), (5, other), (5, other), (6, other + " more"), (5, None), (5, None), (None, third), (None, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = Counter(map(tuple, near_duplicates.keep_one_of_each(docs).collect()))
+    assert left == {(1, BASE): 1, (5, other): 1, (5, None): 2, (None, third): 2}
+    found = near_duplicates.near_duplicates(docs).where("n_shingles > 0 and doc_id is not null").collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (1, 1, True), (5, 1, False), (5, 5, False), (5, 5, True), (6, 5, False)]
+
+
 def test_large_group_of_near_copies_is_one_component(spark):
     words = [f"w{i}" for i in range(80)]
     texts = [" ".join(words[:i % 77] + [f"new{i}"] + words[i % 77 + 1:]) for i in range(300)]
