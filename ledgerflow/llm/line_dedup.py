@@ -14,6 +14,7 @@ from ledgerflow.runtime import cut_lineage
 SKETCH_BITS = 10
 # Estimates within this share of the limit are replaced by exact counts: over five standard errors.
 NEAR = 0.25
+SENTENCE_END = r"(?<=[.!?]\s)|(?<=[。！？])"
 
 
 def _line_key(line: Column) -> Column:
@@ -25,17 +26,37 @@ def _n_words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
 
 
+def _sentences(line: Column, passage_words: int) -> Column:
+    """``text, unit`` of each sentence of a line; the texts put together are the line.
+
+    A sentence is judged by its unit: itself, or with the next two if it is
+    too short to be more than a chance repeat.
+    """
+    def units(sentences: Column) -> Column:
+        return F.transform(sentences, lambda x, i: F.struct(x.alias("text"), F.when(_n_words(x) >= passage_words, x).otherwise(
+            F.array_join(F.slice(sentences, i + 1, 3), "")).alias("unit")))
+    return F.flatten(F.transform(F.array(F.split(line, SENTENCE_END)), units))
+
+
+def _judged(docs: DataFrame, passage_words: int, *columns: Column | str) -> DataFrame:
+    """``columns`` and ``text`` for each line, and for each unit of a line that is long enough to hold a passage."""
+    lines = docs.select(*columns, F.explode(F.split("text", "\n")).alias("text"))
+    units = F.filter(_sentences(F.col("text"), passage_words)["unit"], lambda x: _n_words(x) >= passage_words)
+    return lines.withColumn("text", F.explode(F.when(
+        _n_words(F.col("text")) > passage_words, F.array_distinct(F.concat(F.array("text"), units))).otherwise(F.array("text"))))
+
+
 def spread_lines(docs: DataFrame, sites: int = 3, passage_words: int = 10, least_words: int = 3) -> DataFrame:
-    """``line, spread, first_doc`` for each line that has spread too far.
+    """``line, spread, first_doc`` for each line, or sentence of a longer line, that has spread too far.
 
     A line of ``least_words`` words or more has if it stands on at least
     ``sites`` sites (column ``source``).  One of ``passage_words`` or more is
     not repeated by chance: it has as soon as two documents hold it, on one
-    site or several.  ``line`` is the hash of the line in lower case without
+    site or several.  Sentences are judged as passages only, short ones
+    together with the next two.  ``line`` is the hash of the line in lower case without
     outer blanks.
     """
-    lines = docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                        F.explode(F.split("text", "\n")).alias("text"))
+    lines = _judged(docs, passage_words, "doc_id", F.col("source").cast("string").alias("source"))
     words = _n_words(F.col("text"))
     passage = words >= passage_words
     held = lines.where(words >= least_words).select(
@@ -56,21 +77,29 @@ def spread_lines(docs: DataFrame, sites: int = 3, passage_words: int = 10, least
     return sketched.where(~near).unionByName(exact).where("spread >= limit").select("line", "spread", "first_doc")
 
 
-def remove_spread_lines(docs: DataFrame, **limits: int) -> DataFrame:
-    """``docs`` without lines that have spread too far, except in the document where each stands first.
+def remove_spread_lines(docs: DataFrame, sites: int = 3, passage_words: int = 10, least_words: int = 3) -> DataFrame:
+    """``docs`` without lines and sentences that have spread too far, except in the document where each stands first.
 
     That is the one with the smallest doc_id.  Documents left without text
     go; those that had none before stay, as does everything else.  Columns
-    stay as they are; ``limits`` are those of ``spread_lines``.  Rows without
+    stay as they are; the limits are those of ``spread_lines``.  Rows without
     doc_id keep their lines.
     """
-    spread = cut_lineage(spread_lines(docs, **limits), "spread-lines")
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("text")).select(
-        "doc_id", _line_key(F.col("text")).alias("line"))
-    # At most the lines of one document meet in a row.
+    spread = cut_lineage(spread_lines(docs, sites, passage_words, least_words), "spread-lines")
+    lines = _judged(docs, passage_words, "doc_id").select("doc_id", _line_key(F.col("text")).alias("line"))
+    # At most the lines and sentences of one document meet in a row.
     remove = (lines.join(spread, "line").where("doc_id <> first_doc")
               .groupBy("doc_id").agg(F.collect_set("line").alias("_remove")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_remove", _line_key(x))), "\n")
+
+    def stays(text: Column) -> Column:
+        return ~F.array_contains("_remove", _line_key(text))
+
+    def rest(line: Column) -> Column:
+        left = F.array_join(F.filter(_sentences(line, passage_words), lambda x: stays(x["unit"]))["text"], "")
+        return F.when(_n_words(line) <= passage_words, line).when(F.trim(left) != "", left)
+
+    # Lines of which nothing is left are null, which array_join leaves out.
+    kept = F.array_join(F.transform(F.filter(F.split("text", "\n"), stays), rest), "\n")
     joined = docs.join(remove, "doc_id", "left").withColumn("_left", F.when(F.col("_remove").isNull(), F.col("text")).otherwise(kept))
     return (joined.where(F.col("_remove").isNull() | (F.trim("_left") != ""))
             .withColumn("text", F.col("_left")).select(docs.columns))

@@ -152,6 +152,20 @@ def test_spread_lines_stay_in_their_first_document_only(spark, none):
     assert line_dedup.remove_spread_lines(none).count() == 0
 
 
+def test_an_edited_word_saves_only_its_own_sentence(spark):
+    def sentence(name: str, n: int = 12) -> str:
+        return " ".join(f"{name}{i}" for i in range(n)) + "."
+
+    short = [sentence(x, 4) for x in "stuvw"]
+    line = " ".join([sentence("a"), sentence("b"), sentence("c"), *short])
+    rows = [(1, line, "x"), (2, "Own line.\n" + line.replace("b3", "edited"), "x"), (3, f"{sentence('d')} {sentence('a')}", "y"),
+            (4, f"{sentence('e')} {short[0]}  {sentence('f')}", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = {r.doc_id: r.text.strip() for r in line_dedup.remove_spread_lines(docs).collect()}
+    assert left == {1: line, 2: f"Own line.\n{sentence('b').replace('b3', 'edited')} {short[3]} {short[4]}",
+                    3: sentence("d"), 4: rows[3][1]}
+
+
 def test_benchmark_passages_are_found_and_removed(spark, docs, none):
     items = spark.createDataFrame([(1, "Word3 word4, WORD5"), (2, "one"), (3, None), (4, "?!"), (5, BASE)],
                                   "item_id long, text string")
