@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from ledgerflow.llm.token_ids import slices
 from ledgerflow.runtime import cut_lineage
@@ -29,7 +30,7 @@ OWN_CLASS = 2**15  # most frequent words with a class of their own
 LISTED = 2**17  # most frequent words that every task knows; the counts of others are joined
 ENDINGS = 2048  # classes of the other words
 SEGMENT = 256  # tokens that training looks at together
-START_ROWS = 1500  # documents, about, from which training starts
+START_SEGMENTS = 3000  # distinct segments, about, from which training starts
 START_ROUNDS, PASSES = 20, 2
 END = b" "  # never a word
 SMOOTH = 0.1
@@ -182,13 +183,41 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
                       totals[0] or 0, totals[1], logs)
 
 
+def _picked(shared, rate: float):
+    """Classes of the segments whose words have a hash in the lowest ``rate`` of all; texts without words have none."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, classes = [], []
+            for text in batch.column("text"):
+                words = tokens(text.as_py())
+                for i in range(0, len(words), SEGMENT) if len(words) > 1 else ():
+                    segment = words[i:i + SEGMENT]
+                    key = xxh3_64_intdigest(b" ".join(segment))
+                    if key < rate * 2**64:
+                        keys.append(key - 2**63)
+                        classes.append(shared.value.classes(segment)[1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(classes, pa.list_(pa.int64()))],
+                                             names=["key", "classes"])
+    return run
+
+
+def start_segments(docs: DataFrame, vocabulary: Vocabulary) -> list[np.ndarray]:
+    """About ``START_SEGMENTS`` of all distinct segments, from any part of a text; all if there are fewer."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    rate = START_SEGMENTS / max(vocabulary.n_tokens / SEGMENT + docs.count() / 2, 1)
+    while True:
+        found = (docs.mapInArrow(_picked(shared, rate), "key long, classes array<long>")
+                 .groupBy("key").agg(F.first("classes").alias("classes")).collect())
+        if rate >= 1 or 2 * len(found) >= START_SEGMENTS:
+            return [np.array(r["classes"]) for r in sorted(found, key=lambda r: r["key"])]
+        # Many segments are copies, or many texts have no words.
+        rate *= min(16, START_SEGMENTS / (len(found) + 1))
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Baum-Welch over all ``docs``; a bounded sample of about ``START_ROWS`` only gives the start."""
+    """Baum-Welch over all ``docs``; ``start_segments`` only give the start."""
     spark = docs.sparkSession
-    n = docs.count()
-    few = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(1_000_000 * START_ROWS / max(n, 1))
-    first = docs.where(few).select(F.substring("text", 1, 4000).alias("text")).limit(2 * START_ROWS).collect()
-    segments = _segments(vocabulary, [bytes(r["text"] or b"") for r in first]) or [np.zeros(1, np.int64)]
+    segments = start_segments(docs, vocabulary) or [np.zeros(1, np.int64)]
     rng = np.random.default_rng(7)
     size = OWN_CLASS + ENDINGS
     # Each text first belongs to one state at random, which soon becomes a language or a topic.

@@ -192,6 +192,18 @@ def test_language_model_adds_up_and_beats_counts(spark, none):
     assert markov.score_texts(none, F.lit(True)).count() == 0
 
 
+def test_language_model_starts_from_all_parts_of_distinct_texts(spark, monkeypatch):
+    seen, expected = [], markov.Model.expected
+    monkeypatch.setattr(markov.Model, "expected", lambda self, segments: seen.append(segments) or expected(self, segments))
+    monkeypatch.setattr(markov, "START_ROUNDS", 1)
+    monkeypatch.setattr(markov, "PASSES", 0)
+    words = [b" ", b"same", b"text", *(b"w%d" % i for i in range(2000))]
+    texts = [None] * 300 + [b"", b" "] + [b"same text"] * 50 + [b" ".join(words[3:])]
+    vocabulary = markov.Vocabulary({w: i for i, w in enumerate(words)}, np.ones(len(words)), 2453, len(words), np.zeros(1))
+    markov.train(spark.createDataFrame([(t,) for t in texts], "text binary"), vocabulary)
+    assert sorted(np.concatenate(seen[0]).tolist()) == [0, *range(len(words))]
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(2)
     model = markov.Model(rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1] * 4, 2).T)
