@@ -22,8 +22,8 @@ def _line_key(line: Column) -> Column:
 
 
 def _n_words(line: Column) -> Column:
-    line = F.trim(line)
-    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    """Words between white space; six characters count as one at least, for scripts without spaces."""
+    return F.greatest(F.regexp_count(line, F.lit(r"\S+")), F.floor(F.length(F.trim(line)) / 6))
 
 
 def _sentences(line: Column, passage_words: int) -> Column:

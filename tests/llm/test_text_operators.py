@@ -152,6 +152,14 @@ def test_spread_lines_stay_in_their_first_document_only(spark, none):
     assert line_dedup.remove_spread_lines(none).count() == 0
 
 
+def test_lines_without_spaces_are_judged_by_length(spark):
+    lines = ["tabs\tare\tblanks", "Datenschutz Impressum", "版权所有保留一切权利未经许可不得转载使用"]
+    docs = spark.createDataFrame([(i, "\n".join([f"own {i}", *lines]), f"s{i}") for i in range(3)],
+                                 "doc_id long, text string, source string")
+    left = {r.doc_id: r.text for r in line_dedup.remove_spread_lines(docs).collect()}
+    assert left == {0: "\n".join(["own 0", *lines]), 1: "own 1", 2: "own 2"}
+
+
 def test_an_edited_word_saves_only_its_own_sentence(spark):
     def sentence(name: str, n: int = 12) -> str:
         return " ".join(f"{name}{i}" for i in range(n)) + "."
