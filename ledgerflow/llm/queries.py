@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontaminate, line_dedup, markov, near_duplicates, packing, token_files, top_k, toxicity
+from ledgerflow.llm import (
+    decontaminate, exact_duplicates, line_dedup, markov, near_duplicates, packing, source_divergence, token_files, top_k, toxicity,
+)
 from ledgerflow.runtime import new_work_dir
 
 
@@ -65,3 +67,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out(5))
     scored = toxicity.score_toxicity(table(spark, folder, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from one another and which words are typical of them."""
+    return source_divergence.compare_sources(table(spark, folder, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group with the same text, blanks aside."""
+    return exact_duplicates.same_texts(table(spark, folder, "documents"))
