@@ -36,18 +36,20 @@ def seasonal_words(text: str | Iterable[str] | None) -> list[str]:
     return out
 
 
-def words(c: str | Column, seasonal: Iterable[str] = ()) -> Column:
-    """Array of the words of the cleaned text (seasonal words removed)."""
+def words(c: str | Column, seasonal: Iterable[str] | Column = ()) -> Column:
+    """Array of the words of the cleaned text (seasonal words removed).
+
+    ``seasonal`` may be an array column, so that each row has its own.
+    """
     spaced = F.regexp_replace(F.lower(F.coalesce(col_(c), F.lit(""))), NON_WORD, " ")
     parts = F.split(spaced, " ")
-    drop = [w for w in seasonal]
-    if drop:
-        stop = F.array(*[F.lit(w) for w in drop])
+    stop = seasonal if isinstance(seasonal, Column) else F.array(*[F.lit(w) for w in seasonal])
+    if isinstance(seasonal, Column) or list(seasonal):
         return F.filter(parts, lambda x: (x != "") & ~F.array_contains(stop, x))
     return F.filter(parts, lambda x: x != "")
 
 
-def clean_text(c: str | Column, seasonal: Iterable[str] = ()) -> Column:
+def clean_text(c: str | Column, seasonal: Iterable[str] | Column = ()) -> Column:
     """Cleaned text: the words joined by single spaces."""
     return F.array_join(words(c, seasonal), " ")
 

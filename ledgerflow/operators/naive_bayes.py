@@ -41,9 +41,12 @@ ALL_CLASSES = _class_universe()
 
 
 def found_classes(rows: DataFrame) -> list[str]:
-    """The distinct values of ``class``: the usual tax categories first, others by name."""
+    """The distinct values of ``class``: the usual tax categories first, others by name.
+
+    Without any rows these are the usual ones, so that model tables keep their columns.
+    """
     found = {r["class"] for r in rows.select("class").distinct().collect()} - {None}
-    return [c for c in ALL_CLASSES if c in found] + sorted(found - set(ALL_CLASSES))
+    return [c for c in ALL_CLASSES if c in found] + sorted(found - set(ALL_CLASSES)) or ALL_CLASSES
 
 
 @dataclass

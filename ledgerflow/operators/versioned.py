@@ -9,7 +9,7 @@ its last applying change with commit_version <= v, found with a grouped
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SET_OPS = ["insert", "update", "upsert"]
@@ -102,8 +102,32 @@ def restore_changes(log: DataFrame, version: int) -> DataFrame:
                                           for c in ROW_COLUMNS])
 
 
-def as_changes(rows: DataFrame, op: str, version: int, first_change_id: int, batch_id: int) -> DataFrame:
-    """Rows (expense_id + values) as change-log entries of one new version.
+def merge_newer(log: DataFrame, source: DataFrame, at: str = "landed_at") -> DataFrame:
+    """The current table after merging ``source`` (one row per expense_id), which never replaces newer data.
+
+    A source row applies if its id has no change yet or if ``at`` is later
+    than its last change, a deletion included.  ``change`` says what became of each row:
+    'insert', 'update', or 'none' where nothing applies or all values are
+    the same.  Changed rows have the next version.  Further source columns are added, null on other rows.
+    """
+    last = normalised(log).groupBy("expense_id").agg(
+        F.max_by(F.struct("op", *ROW_COLUMNS, "commit_version", "committed_at"), F.struct("commit_version", "change_id")).alias("old"))
+    more = [c for c in source.columns if c not in ("expense_id", *ROW_COLUMNS)]
+    rows = last.join(source.select("expense_id", F.struct(*ROW_COLUMNS, *more).alias("new")), "expense_id", "full")
+    live = F.coalesce(F.col("old.op") != "delete", F.lit(False))
+    applies = F.col("new").isNotNull() & (F.col("old").isNull() | F.coalesce(F.col(f"new.{at}") > F.col("old.committed_at"), F.lit(False)))
+    same = F.struct(*(F.col(f"old.{c}") for c in ROW_COLUMNS)).eqNullSafe(F.struct(*(F.col(f"new.{c}") for c in ROW_COLUMNS)))
+    rows = rows.withColumn("change", F.when(applies & ~live, "insert").when(applies & ~same, "update").otherwise("none"))
+    changed = F.col("change") != "none"
+    return rows.where(live | changed).select(
+        "expense_id", *(F.when(changed, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ROW_COLUMNS),
+        F.when(changed, F.lit(latest_version(log) + 1).cast("bigint")).otherwise(F.col("old.commit_version")).alias("version"), "change",
+        *(F.when(changed, F.col(f"new.{c}")).alias(c) for c in more))
+
+
+def as_changes(rows: DataFrame, op: str | Column, version: int, first_change_id: int, batch_id: int | Column,
+               committed_at: Column | None = None) -> DataFrame:
+    """Rows (expense_id + values) as change-log entries of one new version, committed now unless told otherwise.
 
     Change ids are unique and larger than ``first_change_id`` (not
     contiguous): each partition numbers its own rows, so no single task
@@ -112,6 +136,6 @@ def as_changes(rows: DataFrame, op: str, version: int, first_change_id: int, bat
     ids = F.lit(first_change_id + 1) + F.monotonically_increasing_id()
     return rows.select(
         ids.cast("bigint").alias("change_id"), F.lit(version).cast("bigint").alias("commit_version"),
-        F.current_timestamp().alias("committed_at"), F.lit(op).alias("op"), "expense_id",
+        (F.current_timestamp() if committed_at is None else committed_at).alias("committed_at"), F.lit(op).alias("op"), "expense_id",
         *[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in ROW_COLUMNS],
         F.lit(batch_id).cast("bigint").alias("batch_id"))

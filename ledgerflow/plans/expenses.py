@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.scalars import strip_ws
 from ledgerflow.operators import versioned as V
 from ledgerflow.operators.merge import latest_per_key
+from ledgerflow.runtime import cut_lineage
 from ledgerflow.sources import landing as LD
+from ledgerflow.sources.snapshots import PartFolder
 from ledgerflow.sources.tables import read_table
 
 MONEY_SUM = "decimal(28,2)"
@@ -121,3 +123,41 @@ def run_log_change(spark: SparkSession, log: DataFrame, changes: DataFrame, op:
     entries = V.as_changes(changes, op, int(stats["v"] or 0) + 1, int(stats["c"] or 0), batch_id)
     entries.write.mode("errorifexists").parquet(out_dir)
     return out_dir
+
+
+def merged_expenses(landing: DataFrame, log: DataFrame) -> DataFrame:
+    """The versioned table after merging the accepted landed rows, with the load batch and landing time of changed ones."""
+    source = silver(LD.bronze(landing)).select("expense_id", *V.ROW_COLUMNS, "load_batch", "landed_at")
+    return V.merge_newer(log, source)
+
+
+def merge_landed_expenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The versioned expense table with all landed files merged as its next version."""
+    merged = merged_expenses(read_table(spark, base_dir, "expense_landing"), read_table(spark, base_dir, "expense_log"))
+    return merged.drop("load_batch", "landed_at")
+
+
+def stored_log(spark: SparkSession, base_dir: str, log_root: str) -> DataFrame:
+    """The delivered change log with the versions that ``run_landed_merge`` has added under ``log_root``."""
+    log, added = read_table(spark, base_dir, "expense_log"), PartFolder(spark, log_root).read()
+    return log if added is None else log.unionByName(added)
+
+
+def run_landed_merge(spark: SparkSession, base_dir: str, log_root: str, quarantine_dir: str) -> int:
+    """Merge the landed files and append what changed as one new version; returns the current version.
+
+    Records that break the schema go to ``quarantine_dir``, a new folder, with
+    the reason.  Earlier versions stay readable through ``stored_log``.
+    Merging the same files again adds no version.  Changes carry the time their
+    data landed, so a file that lands while the merge runs still counts as newer.
+    """
+    landing, log = read_table(spark, base_dir, "expense_landing"), stored_log(spark, base_dir, log_root)
+    LD.quarantine(landing).write.mode("errorifexists").parquet(quarantine_dir)
+    changed = cut_lineage(merged_expenses(landing, log).where("change <> 'none'"), "merged-expenses")
+    version = V.latest_version(log)
+    if changed.isEmpty():
+        return version
+    last_id = log.agg(F.max("change_id")).first()[0] or 0
+    PartFolder(spark, log_root).write(f"v{version + 1:08d}", V.as_changes(
+        changed, F.col("change"), version + 1, last_id, F.col("load_batch"), F.col("landed_at")))
+    return version + 1

@@ -39,24 +39,28 @@ class StoredModels:
 
     Offers what scoring needs from a training run: per-key ``types``, the
     naive Bayes model (``final_model()``) and the seasonal ``words``, all
-    taken from the training output folder and its registry.
+    taken from the training output folder and its registry.  ``words``
+    replaces the registry's, for texts that are clean already.
     """
 
-    def __init__(self, spark: SparkSession, training_dir: str):
-        def read(name: str) -> DataFrame:
-            return spark.read.parquet(f"{training_dir}/{name}")
+    def __init__(self, spark: SparkSession, training_dir: str, words: list[str] | None = None):
+        def read(name: str, schema: str | None = None) -> DataFrame:
+            reader = spark.read.schema(schema) if schema else spark.read  # a run may have trained no model
+            return reader.parquet(f"{training_dir}/{name}")
 
         results = read("results")
         self.types = results.select(*GROUP, "type", "n_rows", "class_found")
-        registry = read("registry").select("seasonal_words").distinct().collect()
-        self.words = seasonal_words(registry[0][0] if registry else "")
-        priors = read("models/priors")
+        if words is None:
+            registry = read("registry").select("seasonal_words").distinct().collect()
+            words = seasonal_words(registry[0][0] if registry else "")
+        self.words = words
+        priors = read("models/priors", "market string, key string, class string, log_prior double")
         classes = NB.found_classes(priors)
         keys = priors.groupBy(*GROUP).agg(*[F.max(F.when(F.col("class") == c, F.col("log_prior"))).alias(f"prior_{i}")
                                             for i, c in enumerate(classes)])
-        terms = read("models/terms").groupBy(*GROUP, "term").agg(
+        terms = read("models/terms", "market string, key string, class string, term string, log_prob double").groupBy(*GROUP, "term").agg(
             *[F.max(F.when(F.col("class") == c, F.col("log_prob"))).alias(f"lp_{i}") for i, c in enumerate(classes)])
-        vocab = read("models/vocabulary").select(*GROUP, "term", "idf")
+        vocab = read("models/vocabulary", "market string, key string, term string, idf double").select(*GROUP, "term", "idf")
         self._model = NB.NaiveBayesModel(terms=terms.join(vocab, [*GROUP, "term"]), keys=keys, classes=classes)
 
     def final_model(self) -> NB.NaiveBayesModel:

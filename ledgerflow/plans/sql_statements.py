@@ -12,9 +12,9 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Fragments in the order they are expanded (a fragment may use the ones before it).
-FRAGMENTS = {"holdout_eval": "_holdout_eval.sql", "group_settings": "_group_settings.sql", "split": "_split.sql",
-             "nb_scores": "_nb_scores.sql",
-             "key_types": "_key_types.sql",
+FRAGMENTS = {"best_class": "_best_class.sql", "holdout_eval": "_holdout_eval.sql", "group_settings": "_group_settings.sql", "split": "_split.sql",
+             "nb_scores": "_nb_scores.sql", "nb_apply": "_nb_apply.sql",
+             "key_types": "_key_types.sql", "types": "_types.sql",
              "tokens": "_tokens.sql",
              "labelled_keyed": "_labelled_keyed.sql",
              "amount": "_amount.sql", "versioned": "_versioned.sql", "requests": "_requests.sql",

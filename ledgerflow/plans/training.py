@@ -290,6 +290,16 @@ def model_registry(spark: SparkSession, base_dir: str,
     return registry_table(run.types, run.process_types, run.seasonal_text)
 
 
+def write_model_tables(model: NB.NaiveBayesModel, out_dir: str) -> None:
+    """Write ``models/priors``, ``models/terms`` and ``models/vocabulary`` under ``out_dir``, partitioned by market."""
+    stats = NB.term_stats(model)
+    for name, table in {
+            "priors": stats.select("market", "key", "class", "log_prior").distinct(),
+            "terms": stats.select("market", "key", "class", "term", "weight_sum", "log_prob"),
+            "vocabulary": model.terms.select("market", "key", "term", "df", "idf")}.items():
+        table.write.mode("errorifexists").partitionBy("market").parquet(f"{out_dir}/models/{name}")
+
+
 def run_training(spark: SparkSession, base_dir: str, out_dir: str,
                  process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
                  seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS) -> dict[str, str]:
@@ -308,13 +318,7 @@ def run_training(spark: SparkSession, base_dir: str, out_dir: str,
              ["results", "models/priors", "models/terms", "models/vocabulary", "registry", "metrics",
               "unmatched_accounts"]}
     results.write.mode("errorifexists").parquet(paths["results"])
-    stats = NB.term_stats(model)
-    (stats.select("market", "key", "class", "log_prior").distinct()
-     .write.mode("errorifexists").partitionBy("market").parquet(paths["models/priors"]))
-    (stats.select("market", "key", "class", "term", "weight_sum", "log_prob")
-     .write.mode("errorifexists").partitionBy("market").parquet(paths["models/terms"]))
-    (model.terms.select("market", "key", "term", "df", "idf")
-     .write.mode("errorifexists").partitionBy("market").parquet(paths["models/vocabulary"]))
+    write_model_tables(model, out_dir)
     registry_table(results, run.process_types, run.seasonal_text).write.mode("errorifexists").parquet(paths["registry"])
     unmatched = unmatched_rows(spark, base_dir, process_types)
     unmatched.groupBy("market", "gl_account").agg(F.count("*").alias("n_rows")) \
