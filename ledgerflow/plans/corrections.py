@@ -83,6 +83,12 @@ def _apply(spark: SparkSession, updates: DataFrame, rejected: DataFrame, target_
     return {"version": table.commit_changed(merged)}
 
 
+def rejected_keys(requests: DataFrame, kind: str) -> DataFrame:
+    """``batch_id, record_index, key_name`` of every missing key in rejected batches of ``kind``."""
+    return key_problems(requests.filter(F.col("kind") == kind)).filter(
+        F.col("batch_rejected") & F.col("reason").isin("absent", "unparsable")).select("batch_id", "record_index", "key_name")
+
+
 def run_correct_predictions(spark: SparkSession, base_dir: str, target_root: str, report_root: str) -> dict:
     """Upsert accepted overwrites into the scored-output corrections table; report rejects.
 
@@ -90,19 +96,13 @@ def run_correct_predictions(spark: SparkSession, base_dir: str, target_root: str
     run changes nothing.
     """
     req = read_table(spark, base_dir, "correction_requests")
-    rejected = key_problems(req.filter(F.col("kind") == "prediction")).filter(
-        F.col("batch_rejected") & F.col("reason").isin("absent", "unparsable")).select(
-        "batch_id", "record_index", "key_name")
-    return _apply(spark, accepted_latest(req, "prediction", CORRECTION_COLUMNS), rejected, target_root, report_root)
+    return _apply(spark, accepted_latest(req, "prediction", CORRECTION_COLUMNS), rejected_keys(req, "prediction"), target_root, report_root)
 
 
 def run_review_upsert(spark: SparkSession, base_dir: str, target_root: str, report_root: str) -> dict:
     """Upsert accepted reviews into the review table (never the scored output); report rejects."""
     req = read_table(spark, base_dir, "correction_requests")
-    rejected = key_problems(req.filter(F.col("kind") == "review")).filter(
-        F.col("batch_rejected") & F.col("reason").isin("absent", "unparsable")).select(
-        "batch_id", "record_index", "key_name")
-    return _apply(spark, accepted_latest(req, "review", REVIEW_COLUMNS), rejected, target_root, report_root)
+    return _apply(spark, accepted_latest(req, "review", REVIEW_COLUMNS), rejected_keys(req, "review"), target_root, report_root)
 
 
 MAPPING_FIELDS = ["account", "process_type", "market", "expense_type"]
@@ -125,7 +125,7 @@ MAPPING_KEY = ["account", "process_type", "market"]
 
 
 def upsert_mapping(amap: DataFrame, requests: DataFrame) -> DataFrame:
-    """Mapping after applying valid save requests (latest per key wins)."""
+    """Mapping after applying valid save requests (latest per key wins), with the time each was received."""
     valid = mapping_checks(requests).filter("valid")
     for c in MAPPING_FIELDS:
         valid = valid.withColumn(c, strip_ws(c))
@@ -133,15 +133,15 @@ def upsert_mapping(amap: DataFrame, requests: DataFrame) -> DataFrame:
                             MAPPING_KEY, ["received_at", "request_id"])
     existing = amap.join(latest.select(*MAPPING_KEY), MAPPING_KEY, "left_anti")
     old = existing.select(F.lit("existing").alias("origin"), F.lit(None).cast("bigint").alias("ref"),
-                          "seq", *MAPPING_KEY, "expense_type", "imported")
+                          "seq", *MAPPING_KEY, "expense_type", "imported", F.lit(None).cast("timestamp").alias("received_at"))
     new = latest.select(F.lit("request").alias("origin"), F.col("request_id").alias("ref"),
-                        F.lit(None).cast("bigint").alias("seq"), *MAPPING_KEY, "expense_type", "imported")
+                        F.lit(None).cast("bigint").alias("seq"), *MAPPING_KEY, "expense_type", "imported", "received_at")
     return old.unionByName(new)
 
 
 def mapping_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The account mapping after upserting valid save requests."""
-    return upsert_mapping(read_table(spark, base_dir, "account_map"), read_table(spark, base_dir, "mapping_requests"))
+    return upsert_mapping(read_table(spark, base_dir, "account_map"), read_table(spark, base_dir, "mapping_requests")).drop("received_at")
 
 
 def run_mapping_upsert(spark: SparkSession, base_dir: str, target_root: str, report_root: str) -> dict:
@@ -152,9 +152,9 @@ def run_mapping_upsert(spark: SparkSession, base_dir: str, target_root: str, rep
     current = table.read()
     merged = upsert_mapping(read_table(spark, base_dir, "account_map"), req)
     if current is not None:
-        # Earlier saves stay unless a later request has their key; ids grow with time.
+        # Earlier saves stay unless a later request has their key.
         saved = merged.filter("origin = 'request'").unionByName(current.filter("origin = 'request'"))
-        saved = latest_per_key(saved, MAPPING_KEY, ["ref"])
+        saved = latest_per_key(saved, MAPPING_KEY, ["received_at", "ref"])
         merged = upsert(current.filter("origin = 'existing'"), saved, MAPPING_KEY, null_safe=False)
     SnapshotTable(spark, report_root).commit_changed(rejected)
     return {"version": table.commit_changed(merged)}

@@ -14,11 +14,20 @@ from pyspark.sql import functions as F
 from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
 from ledgerflow.functions.text import DEFAULT_SEASONAL_WORDS
 from ledgerflow.operators.merge import latest_per_key
-from ledgerflow.plans.corrections import correct_predictions
+from ledgerflow.plans.corrections import correct_predictions, rejected_keys
 from ledgerflow.plans.scoring import SCORED_COLUMNS, scored_lines
+from ledgerflow.sources.keyed_tables import KeyedTable
 from ledgerflow.sources.schemas import LINE_KEY
 from ledgerflow.sources.snapshots import SnapshotTable
-
+from ledgerflow.sources.tables import read_table
+
+STORED_SCHEMA = ", ".join(f"{c} {t}" for t, columns in {
+    "string": """market mtd_period document_number gltb_source segment posting_date gl_account partner_entity posting_item
+                 journal_text operating_location ledger cost_center profit_center amount_transaction transaction_currency
+                 entity_bu source_document_no expense_type processed_text key prediction influence class_probabilities
+                 netoff threshold oper_unit_split""",
+    "long": "line_id correction_batch", "decimal(18,2)": "amount", "double": "confidence",
+    "timestamp": "extracted_at corrected_at"}.items() for c in columns.split())
 STORED_COLUMNS = [*("influence" if c == "influence_parameter" else c for c in SCORED_COLUMNS if c != "rule"), "extracted_at"]
 
 
@@ -57,18 +66,38 @@ def scored_output_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_corrections(latest_scored(spark, base_dir), correct_predictions(spark, base_dir)).drop("corrected_at")
 
 
+def stored_output(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, LINE_KEY, "mtd_period")
+
+
+def merge_scored(stored: DataFrame | None, scored: DataFrame) -> DataFrame:
+    """The latest extraction of each line, stored before or scored now; corrections made before stay."""
+    if stored is None:
+        return scored
+    latest = latest_per_key(stored.unionByName(scored), LINE_KEY, ["extracted_at", "line_id"])
+    made = stored.filter("correction_batch is not null").select(
+        *LINE_KEY, "prediction", "confidence", F.col("correction_batch").alias("batch_id"), F.col("corrected_at").alias("received_at"))
+    return apply_corrections(latest, made)
+
+
 def run_scored_output(spark: SparkSession, base_dir: str, target_root: str, models: str | None = None) -> int:
-    """Score the journal into the stored table; corrections made there before stay.  Returns the version."""
-    table = SnapshotTable(spark, target_root)
-    scored, current = latest_scored(spark, base_dir, models=models), table.read()
-    if current is not None:
-        made = current.filter("correction_batch is not null").select(
-            *LINE_KEY, "prediction", "confidence", F.col("correction_batch").alias("batch_id"), F.col("corrected_at").alias("received_at"))
-        scored = apply_corrections(scored, made)
-    return table.commit_changed(scored)
-
-
-def run_scored_corrections(spark: SparkSession, base_dir: str, target_root: str) -> int:
-    """Apply the accepted prediction overwrites of a data folder to the stored table."""
-    table = SnapshotTable(spark, target_root)
-    return table.commit_changed(apply_corrections(table.read(), correct_predictions(spark, base_dir)))
+    """Score the journal of a data folder and merge it into the stored table; returns how many of its parts changed.
+
+    Lines of earlier deliveries stay.  Net-off and threshold are those of the
+    delivery that a line came with.
+    """
+    return stored_output(spark, target_root).merge(latest_scored(spark, base_dir, models=models), merge_scored)
+
+
+def run_scored_corrections(spark: SparkSession, base_dir: str, target_root: str, report_root: str) -> int:
+    """Apply the accepted prediction overwrites of a data folder to the stored table; returns how many parts changed.
+
+    Missing keys of rejected batches are reported in ``report_root``.  Before
+    any line is scored, the table holds the corrections alone.
+    """
+    requests = read_table(spark, base_dir, "correction_requests")
+    SnapshotTable(spark, report_root).commit_changed(rejected_keys(requests, "prediction"))
+
+    def combine(stored: DataFrame | None, corrections: DataFrame) -> DataFrame:
+        return apply_corrections(spark.createDataFrame([], STORED_SCHEMA) if stored is None else stored, corrections)
+    return stored_output(spark, target_root).merge(correct_predictions(spark, base_dir), combine)

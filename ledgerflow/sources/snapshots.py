@@ -112,58 +112,3 @@ class PartFolder:
         done = self.completed()
         paths = [p for n, p in sorted(done.items()) if names is None or n in names]
         return self.spark.read.parquet(*paths) if paths else None
-
-
-class PartitionedSnapshotTable:
-    """Versioned table whose versions hold only the partitions they changed.
-
-    Version ``v=<n>`` is written with ``partitionBy`` on a copy of the
-    partition column, so a commit rewrites only the partitions present in
-    its data (for example the periods a micro-batch touched).  The table is,
-    per partition, the copy in the latest committed version containing it.
-    Nothing is overwritten or deleted; old versions stay readable.
-    """
-
-    PART = "_part"
-
-    def __init__(self, spark: SparkSession, root: str, partition_col: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.partition_col = partition_col
-        self._snap = SnapshotTable(spark, root)
-
-    def _dir_name(self, value) -> str:
-        jvm = self.spark.sparkContext._jvm
-        utils = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-        text = "__HIVE_DEFAULT_PARTITION__" if value is None else utils.escapePathName(str(value))
-        return f"{self.PART}={text}"
-
-    def latest_paths(self) -> dict[str, str]:
-        """Partition folder name -> path in the latest committed version holding it."""
-        jvm = self.spark.sparkContext._jvm
-        out: dict[str, str] = {}
-        for v in self._snap.versions():
-            path = jvm.org.apache.hadoop.fs.Path(self._snap.path(v))
-            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            for status in fs.listStatus(path):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{self.PART}="):
-                    out[name] = status.getPath().toString()
-        return out
-
-    def read(self, values: list | None = None) -> DataFrame | None:
-        """Rows of all partitions, or of the partitions holding ``values``."""
-        paths = self.latest_paths()
-        if values is not None:
-            wanted = {self._dir_name(v) for v in values}
-            paths = {k: p for k, p in paths.items() if k in wanted}
-        return self.spark.read.parquet(*sorted(paths.values())) if paths else None
-
-    def commit(self, df: DataFrame) -> int:
-        """Write the partitions present in ``df`` as the next version."""
-        from pyspark.sql import functions as F
-        folders = self._snap._folders()
-        v = (folders[-1][0] if folders else 0) + 1
-        (df.withColumn(self.PART, F.col(self.partition_col)).write.mode("errorifexists")
-         .partitionBy(self.PART).parquet(self._snap.path(v)))
-        return v

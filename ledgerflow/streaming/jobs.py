@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.scalars import parse_amount
 from ledgerflow.operators.merge import latest_per_key, null_safe_condition
 from ledgerflow.plans.corrections import CORRECTION_COLUMNS, ORDER
+from ledgerflow.sources.keyed_tables import KeyedTable
 from ledgerflow.sources.requests import parse_requests
 from ledgerflow.sources.schemas import LINE_KEY
-from ledgerflow.sources.snapshots import PartFolder, PartitionedSnapshotTable, SnapshotTable
+from ledgerflow.sources.snapshots import PartFolder, SnapshotTable
 from ledgerflow.sources.tables import stream_source
 
 CURRENT_LINE_COLUMNS = ["line_id", "market", "mtd_period", "document_number", "gl_account",
@@ -46,28 +47,20 @@ def merge_current_lines(current: DataFrame | None, batch: DataFrame) -> DataFram
     return latest_per_key(rows, LINE_KEY, ["extracted_at", "line_id"])
 
 
-def current_lines_table(spark: SparkSession, table_root: str) -> PartitionedSnapshotTable:
-    """The current-lines table, versioned per period (the business key includes the period)."""
-    return PartitionedSnapshotTable(spark, table_root, "mtd_period")
+def current_lines_table(spark: SparkSession, table_root: str) -> KeyedTable:
+    return KeyedTable(spark, table_root, LINE_KEY, "mtd_period")
 
 
 def run_lines_dedup(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     """Maintain the current-lines table under ``table_root`` from the journal-line stream.
 
-    A micro-batch rewrites only the periods it touches: their current rows
-    are merged with the batch and written as a new version of those periods.
-    The list of touched periods is the only thing collected (a handful of
-    month codes per micro-batch).
+    A micro-batch rewrites only the parts of the table whose rows it changes.
     """
     table = current_lines_table(spark, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        periods = [r[0] for r in batch.select("mtd_period").distinct().collect()]
-        if not periods:
-            return
-        merged = merge_current_lines(table.read(periods), batch)
-        table.commit(merged)
+        table.merge(batch, merge_current_lines)
 
     stream = stream_source(spark, source, "journal_lines", max_files_per_trigger)
     return _run(stream.select(*CURRENT_LINE_COLUMNS), handle, checkpoint, available_now)
@@ -194,8 +187,14 @@ def score_batch(batch: DataFrame, amap: DataFrame, cfg: DataFrame, models, proce
         R.oper_unit_split("operating_location").alias("oper_unit_split"), rule.alias("rule"))
 
 
-def scored_lines_table(spark: SparkSession, table_root: str) -> PartitionedSnapshotTable:
-    return PartitionedSnapshotTable(spark, table_root, "mtd_period")
+def merge_scored_lines(current: DataFrame | None, scored: DataFrame) -> DataFrame:
+    """Latest extraction per business key over the scored table and a batch."""
+    rows = scored if current is None else current.unionByName(scored)
+    return latest_per_key(rows, LINE_KEY, ["extracted_at", "line_id"])
+
+
+def scored_lines_table(spark: SparkSession, table_root: str) -> KeyedTable:
+    return KeyedTable(spark, table_root, LINE_KEY, "mtd_period")
 
 
 def run_score_stream(spark: SparkSession, source: str, base_dir: str, models_dir: str, table_root: str,
@@ -205,7 +204,7 @@ def run_score_stream(spark: SparkSession, source: str, base_dir: str, models_dir
 
     Models come from a ``training.run_training`` folder; the account mapping
     and configuration are read from ``base_dir``.  Each micro-batch rewrites
-    only the periods it touches; for a business key the latest extraction
+    only the parts of the table that it changes; for a business key the latest extraction
     wins, so replays and late re-deliveries converge to the same table.
     """
     from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
@@ -219,13 +218,7 @@ def run_score_stream(spark: SparkSession, source: str, base_dir: str, models_dir
     table = scored_lines_table(spark, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        periods = [r[0] for r in batch.select("mtd_period").distinct().collect()]
-        if not periods:
-            return
-        scored = score_batch(batch.dropDuplicates(["line_id"]), amap, cfg, models, process_types)
-        current = table.read(periods)
-        rows = scored if current is None else current.select(*SCORED_STREAM_COLUMNS).unionByName(scored)
-        table.commit(latest_per_key(rows, LINE_KEY, ["extracted_at", "line_id"]))
+        table.merge(score_batch(batch.dropDuplicates(["line_id"]), amap, cfg, models, process_types), merge_scored_lines)
 
     stream = stream_source(spark, source, "journal_lines", max_files_per_trigger)
     return _run(stream, handle, checkpoint, available_now)

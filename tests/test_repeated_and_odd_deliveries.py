@@ -13,7 +13,7 @@ from ledgerflow.operators import naive_bayes as NB
 from ledgerflow.plans import corrections, journal, scored_output, scoring
 from ledgerflow.sources.landing import split_record
 from ledgerflow.sources.requests import parse_requests
-from ledgerflow.sources.schemas import ACCOUNT_MAP, CORRECTION_REQUESTS, MAPPING_REQUESTS, TABLES
+from ledgerflow.sources.schemas import ACCOUNT_MAP, CORRECTION_REQUESTS, LINE_KEY, MAPPING_REQUESTS, TABLES
 from ledgerflow.sources.snapshots import SnapshotTable
 
 KEY = {"MTDPeriod": "2025001", "DocumentNumber": "1", "GLAccount": "A", "PostingItem": "001", "Ledger": "0L",
@@ -39,8 +39,8 @@ def correction(number: int, minute: int, prediction: str) -> dict:
 
 
 def test_later_mapping_saves_keep_earlier_ones(spark, tmp_path):
-    def save(number, account):
-        return {"request_id": number, "batch_id": number, "received_at": at(number), "account": account, "process_type": "AP",
+    def save(number, account, minute=None):
+        return {"request_id": number, "batch_id": number, "received_at": at(minute or number), "account": account, "process_type": "AP",
                 "market": "M", "expense_type": f"type {number}"}
     old = [{"seq": 1, "account": "C", "process_type": "AP", "market": "M", "expense_type": "old"}]
     first, second = deliver(spark, tmp_path / "1", [save(1, "A")], old), deliver(spark, tmp_path / "2", [save(2, "B")], old)
@@ -50,6 +50,11 @@ def test_later_mapping_saves_keep_earlier_ones(spark, tmp_path):
     rows = {r.account: r.expense_type for r in SnapshotTable(spark, target).read().collect()}
     assert rows == {"A": "type 1", "B": "type 2", "C": "old"}
     assert SnapshotTable(spark, report).versions() == [1]
+    # Received later, although its id is smaller than that of the stored save.
+    later = deliver(spark, tmp_path / "3", [save(0, "B", 30)], old)
+    for folder in (later, second):
+        corrections.run_mapping_upsert(spark, folder, target, report)
+    assert {r.account: r.expense_type for r in SnapshotTable(spark, target).read().collect()}["B"] == "type 0"
 
 
 def test_older_correction_never_replaces_a_newer_one(spark, tmp_path):
@@ -58,16 +63,15 @@ def test_older_correction_never_replaces_a_newer_one(spark, tmp_path):
         corrections.run_correct_predictions(spark, folder, str(tmp_path / "t"), str(tmp_path / "r"))
     assert [r.prediction for r in SnapshotTable(spark, str(tmp_path / "t")).read().collect()] == ["new"]
 
-    schema = ("line_id long, mtd_period string, document_number string, gl_account string, posting_item string, ledger string, "
-              "entity_bu string, source_document_no string, prediction string, confidence double, correction_batch long, corrected_at timestamp")
-    line = ("2025001", "1", "A", "001", "0L", "1000", None)
-    scored = spark.createDataFrame([(7, *line, "model", 0.5, None, None), (8, "2025002", *line[1:], "model", 0.5, None, None)], schema)
-    table = SnapshotTable(spark, str(tmp_path / "scored"))
-    table.commit(scored)
-    versions = [scored_output.run_scored_corrections(spark, folder, table.root) for folder in (new, old, new)]
-    assert versions == [2, 2, 2]
+    table = scored_output.stored_output(spark, str(tmp_path / "scored"))
+    line = dict(zip(LINE_KEY, ("2025001", "1", "A", "001", "0L", "1000", None)))
+    scored = [line | {"line_id": 7, "prediction": "model", "confidence": 0.5}, line | {"line_id": 8, "mtd_period": "2025002", "prediction": "model"}]
+    table.merge(make_df(spark, spark.createDataFrame([], scored_output.STORED_SCHEMA).schema, scored), scored_output.merge_scored)
+    report = str(tmp_path / "report")
+    changed = [scored_output.run_scored_corrections(spark, folder, table.root, report) for folder in (new, old, new)]
+    assert changed == [1, 0, 0]
     assert sorted((r.line_id, r.prediction, r.confidence, r.correction_batch) for r in table.read().collect()) == [
-        (7, "new", 1.0, 2), (8, "model", 0.5, None)]
+        (7, "new", 1.0, 2), (8, "model", None, None)]
 
 
 def test_only_a_whole_json_object_is_a_body(spark):

@@ -33,16 +33,3 @@ def test_part_folder_writes_each_part_once(spark):
     parts.write("mb2", spark.range(3))
     assert parts.read().count() == 5
     assert parts.read(["mb2"]).count() == 3
-
-
-def test_partitioned_table_rewrites_only_touched_partitions(spark):
-    from ledgerflow.sources.snapshots import PartitionedSnapshotTable
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
-    table = PartitionedSnapshotTable(spark, root, "period")
-    table.commit(spark.createDataFrame([(1, "2025001"), (2, "2025002"), (3, "2025/3")], "id long, period string"))
-    table.commit(spark.createDataFrame([(4, "2025002")], "id long, period string"))
-    paths = table.latest_paths()
-    assert "v=00000001" in paths["_part=2025001"] and "v=00000002" in paths["_part=2025002"]
-    assert sorted(r.id for r in table.read().collect()) == [1, 3, 4]
-    assert [r.id for r in table.read(["2025/3"]).collect()] == [3]
-    assert table.read(["1999001"]) is None
