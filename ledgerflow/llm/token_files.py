@@ -41,14 +41,15 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterat
                 batch.column("doc_id").slice(first, len(texts)),
                 pa.array(np.full(len(texts), shard, np.int32)),
                 pa.array(start + cuts[:-1]),
+                pa.array(lengths),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4"))),
-            ], names=["doc_id", "shard", "shard_start", "ids"])
+            ], names=["doc_id", "shard", "shard_start", "n_tokens", "ids"])
             start += int(cuts[-1])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 2,
                       shards: int | None = None) -> None:
-    """Encode every whole text and write ``doc_id, shard, shard_start, ids`` in ascending doc_id order.
+    """Encode every whole text and write ``doc_id, shard, shard_start, n_tokens, ids`` in ascending doc_id order.
 
     ``shard`` numbers the files in that order; ``shard_start`` counts the ids
     before a document within its file.  Each document's ids end with
@@ -60,16 +61,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     # The texts are dealt out, not their ids: finding the ranges then reads only doc_id.
     ordered = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
                .repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text"))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shard int, shard_start long, ids array<int>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shard int, shard_start long, n_tokens long, ids array<int>"
     (ordered.mapInArrow(partial(_encode, path=tokenizer_path(tokenizer), end_id=end_id), schema)
      .write.options(**ORC_OPTIONS).orc(folder))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """The written rows with ``start``, the number of ids of all documents before each one."""
-    rows = spark.read.schema("doc_id long, shard int, shard_start long, ids array<int>").orc(folder)
-    # One row for each file that was written.
-    ends = rows.groupBy("shard").agg(F.max(F.col("shard_start") + F.size("ids")).alias("n"))
+    rows = spark.read.schema("doc_id long, shard int, shard_start long, n_tokens long, ids array<int>").orc(folder)
+    # One row for each file that was written; the ids themselves are not read for it.
+    ends = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = ends.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     return (rows.join(F.broadcast(starts), "shard")

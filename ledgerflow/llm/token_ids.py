@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
+from ledgerflow.llm.worker_memory import keep_one
+
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _CLOSING = re.compile(rb"(?<=[A-Za-z])([.,])(?=\s|$)")
 
@@ -86,11 +87,10 @@ class WordEncoder:
         return [b"".join(map(look, words)) for words in split]
 
 
-@lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder per worker process and file, so that its words outlive a task."""
+    """One encoder per worker process, so that its words outlive a task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(path)
+    return keep_one(("words", path), lambda: WordEncoder(path))
 
 
 def slices(column, most_bytes: int = 8_000_000):

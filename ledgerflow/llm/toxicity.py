@@ -11,7 +11,7 @@ from __future__ import annotations
 import pickle
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.token_ids import slices
+from ledgerflow.llm.worker_memory import keep_one
 
 WINDOW, STEP = 32, 24
 WIDTH, HIDDEN = 12, 10
@@ -34,7 +35,6 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").lower().split()
 
 
-@lru_cache(maxsize=200_000)
 def character_groups(word: bytes) -> list[int]:
     marked = b"^" + word.strip(b".,;:!?\"'()") + b"$"
     return [zlib.crc32(marked[i:i + GROUP]) % BUCKETS for i in range(max(1, len(marked) - GROUP + 1))]
@@ -153,13 +153,14 @@ class Network:
 def _telling_windows(texts: list[list[bytes]], labels: np.ndarray) -> list[tuple[int, int]]:
     """(text, first word) of the two windows of each text whose words lean most towards toxic labels, the first before the second."""
     seen = np.zeros((2, BUCKETS))
+    groups = {w: np.array(character_groups(w), np.uint16) for w in {w for words in texts for w in words}}
     for label, words in zip(labels, texts):
-        seen[int(label), list({g for w in set(words) for g in character_groups(w)})] += 1
+        seen[int(label), list({g for w in set(words) for g in groups[w]})] += 1
     share = labels.mean()
     lean = np.log((seen[1] + 5 * share) / (seen.sum(axis=0) + 5) / share).tolist()
     of_word = {}
-    for word in {w for words in texts for w in words}:
-        own = [lean[g] for g in character_groups(word)]
+    for word, own in groups.items():
+        own = [lean[g] for g in own]
         of_word[word] = sum(own) / len(own) + max(own)
     found = []
     for i, words in enumerate(texts):
@@ -312,12 +313,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if isinstance(model, float):
         scored = docs.withColumn("score", F.lit(model))
     else:
-        shared = docs.sparkSession.sparkContext.broadcast(Scorer(model))
+        shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid4().hex
         at = docs.columns.index("text")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer = keep_one(name, lambda: Scorer(shared.value))
             for batch in batches:
-                scores = [shared.value.score(part) for _, part in slices(batch.column(at).cast(pa.binary()), 500_000)]
+                scores = [scorer.score(part) for _, part in slices(batch.column(at).cast(pa.binary()), 500_000)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate([np.zeros(0), *scores]))],
                                                  names=[*batch.schema.names, "score"])
 
