@@ -109,6 +109,14 @@ def market_settings(cfg: DataFrame, process_types: Sequence[str]) -> DataFrame:
     Bounded by the number of markets of the configuration table, which makes
     it safe to broadcast to line-level joins.
     """
-    resolved = resolve(cfg, process_types)
+    return _by_market(resolve(cfg, process_types))
+
+
+def overlaid_settings(cfg: DataFrame, process_types: Sequence[str], overrides: Mapping[str, str]) -> DataFrame:
+    """``market_settings`` with every market's values replaced by ``overrides``."""
+    return _by_market(overlay(cfg, process_types, overrides))
+
+
+def _by_market(resolved: DataFrame) -> DataFrame:
     aggs = [F.max(F.when(F.col("parameter") == p, F.col("value"))).alias(p) for p in REQUIRED_PARAMETERS]
     return resolved.groupBy(F.col("market").alias("_cfg_market")).agg(*aggs)

@@ -25,6 +25,10 @@ from ledgerflow.operators.config import CONFIG_COLUMN_NAMES, DEFAULT_THRESHOLD_A
 from ledgerflow.sources.tables import lines_once
 
 
+# Configured name of the amounts in transaction currency, which a market may sum instead of base amounts.
+TRANSACTION_AMOUNT = "Amount(Transaction)"
+
+
 def group_values(names: Column) -> Column:
     """Array of the line's values for configured column names.
 
@@ -32,9 +36,9 @@ def group_values(names: Column) -> Column:
     """
     def value(n: Column) -> Column:
         expr = F.lit(None).cast("string")
-        for conf_name, col in CONFIG_COLUMN_NAMES.items():
+        for conf_name, col in {**CONFIG_COLUMN_NAMES, TRANSACTION_AMOUNT: "amount_transaction", "TransactionCurrency": "transaction_currency"}.items():
             # Amounts group by their value: 100 and 100.00 are the same, unreadable ones are missing.
-            own = F.col("amount").cast("string") if col == "amount_base" else F.col(col)
+            own = parse_amount(col).cast("string") if col.startswith("amount") else F.col(col)
             expr = F.when(n == conf_name, own).otherwise(expr)
         return expr
     listed = comma_list(names)
@@ -48,33 +52,40 @@ def all_present(values: Column) -> Column:
 
 # Line columns the group rules and overwrite rules read.
 RULE_COLUMNS = ["line_id", "market", "mtd_period", "gl_account", "operating_location", "profit_center",
-                "journal_text", "amount_base", "gltb_source", "segment"]
+                "journal_text", "amount_base", "amount_transaction", "transaction_currency", "gltb_source", "segment"]
 
 
 def with_settings(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
                   columns: Sequence[str] | None = RULE_COLUMNS) -> DataFrame:
-    """Lines once per line_id (``columns`` only) with a parsed ``amount`` and their market's settings.
+    """Lines once per line_id (``columns`` only) with a parsed ``amount``, their market's settings and the amounts these sum.
 
     The settings table has one row per configured market (bounded by the
     configuration table), so it is broadcast.
     """
     settings = market_settings(cfg, process_types)
     base = lines_once(lines, columns).withColumn("amount", parse_amount("amount_base"))
-    return (base.join(F.broadcast(settings), base["market"] == settings["_cfg_market"], "left")
-            .drop("_cfg_market"))
+    return with_configured_amounts(base.join(F.broadcast(settings), base["market"] == settings["_cfg_market"], "left")
+                                   .drop("_cfg_market"))
+
+
+def with_configured_amounts(rows: DataFrame) -> DataFrame:
+    """Add ``netoff_of`` and ``threshold_of``, the amounts that AMOUNT_COL and THRESHOLD_SUMBY name; base amounts by default."""
+    def named(setting: str) -> Column:
+        return F.when(strip_ws(setting) == TRANSACTION_AMOUNT, parse_amount("amount_transaction")).otherwise(F.col("amount"))
+    return rows.withColumns({"netoff_of": named("AMOUNT_COL"), "threshold_of": named("THRESHOLD_SUMBY")})
 
 
-def _group_totals(rows: DataFrame, group_col: str) -> DataFrame:
+def _group_totals(rows: DataFrame, group_col: str, amount: str) -> DataFrame:
     """Sum of non-null amounts (0 when all null) per (market, complete group)."""
     totals = (rows.filter(all_present(F.col(group_col)))
               .groupBy(F.col("market").alias("_t_market"), F.col(group_col).alias("_t_group"))
-              .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias(f"{group_col}_sum")))
+              .agg(F.coalesce(F.sum(amount), F.lit(0)).alias(f"{group_col}_sum")))
     return totals
 
 
-def with_group_sum(rows: DataFrame, group_col: str) -> DataFrame:
-    """Add ``<group_col>_sum``: the group's total for complete groups, else null."""
-    totals = _group_totals(rows, group_col)
+def with_group_sum(rows: DataFrame, group_col: str, amount: str) -> DataFrame:
+    """Add ``<group_col>_sum``: the group's total of ``amount`` for complete groups, else null."""
+    totals = _group_totals(rows, group_col, amount)
     j = rows.join(totals, (rows["market"] == totals["_t_market"]) & (rows[group_col] == totals["_t_group"]), "left")
     return j.drop("_t_market", "_t_group")
 
@@ -87,7 +98,7 @@ def netoff_group_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence
     """
     rows = prepared if prepared is not None else with_settings(lines, cfg, process_types)
     rows = rows.withColumn("netoff_values", group_values(F.col("NET_OFF_GROUPBY")))
-    rows = with_group_sum(rows, "netoff_values")
+    rows = with_group_sum(rows, "netoff_values", "netoff_of")
     flag = all_present(F.col("netoff_values")) & (F.col("netoff_values_sum") == 0)
     return rows.withColumn("netoff_group", F.when(flag, "Yes").otherwise("No"))
 
@@ -103,10 +114,10 @@ def _with_pair_set(rows: DataFrame) -> DataFrame:
     mostly compare on one number and not on long texts.  It spreads lines
     that cannot pair by their id.
     """
-    can_pair = all_present(F.col("netoff_values")) & F.col("amount").isNotNull()
-    rows = rows.withColumn("_set", F.when(can_pair, F.struct(F.col("netoff_values").alias("g"), F.abs("amount").alias("a"))))
+    can_pair = all_present(F.col("netoff_values")) & F.col("netoff_of").isNotNull()
+    rows = rows.withColumn("_set", F.when(can_pair, F.struct(F.col("netoff_values").alias("g"), F.abs("netoff_of").alias("a"))))
     return rows.withColumns({
-        "_neg": F.col("amount") < 0,
+        "_neg": F.col("netoff_of") < 0,
         "_sh": F.when(can_pair, F.xxhash64("market", "_set")).otherwise(F.xxhash64("line_id")),
         "_range": F.coalesce(F.floor(F.col("line_id") / PAIR_RANGE), F.lit(-2**62))})
 
@@ -155,7 +166,7 @@ def threshold_flags(rows: DataFrame) -> DataFrame:
     limit uses the default; an unreadable limit never gives 'Yes'.
     """
     rows = rows.withColumn("threshold_values", group_values(F.col("THRESHOLD_GROUPBY")))
-    rows = with_group_sum(rows, "threshold_values")
+    rows = with_group_sum(rows, "threshold_values", "threshold_of")
     limit_text = strip_ws(F.col("THRESHOLD_AMOUNT"))
     limit = F.when(F.col("THRESHOLD_AMOUNT").isNull(), F.lit(DEFAULT_THRESHOLD_AMOUNT).cast("decimal(38,6)")) \
         .otherwise(limit_text.try_cast("decimal(38,6)"))

@@ -93,14 +93,14 @@ def score_lines(lines: DataFrame, run: TrainingRun | StoredModels, with_influenc
         F.when(trained, F.col("influence")).otherwise(F.array().cast("array<string>")).alias("influence"))
 
 
-def _models(spark: SparkSession, base_dir: str, process_types: Sequence[str], seasonal: str | Iterable[str],
-            models: str | None) -> TrainingRun | StoredModels:
+def stored_or_new_models(spark: SparkSession, base_dir: str, process_types: Sequence[str], seasonal: str | Iterable[str],
+                         models: str | None) -> TrainingRun | StoredModels:
     return StoredModels(spark, models) if models else TrainingRun(spark, base_dir, process_types, seasonal)
 
 
 def _scored(spark: SparkSession, base_dir: str, process_types: Sequence[str],
             seasonal: str | Iterable[str], with_influence: bool = False, models: str | None = None) -> DataFrame:
-    run = _models(spark, base_dir, process_types, seasonal, models)
+    run = stored_or_new_models(spark, base_dir, process_types, seasonal, models)
     lines = keyed_lines(read_table(spark, base_dir, "journal_lines").select(
         "line_id", "market", "gl_account", "journal_text"), read_table(spark, base_dir, "account_map"),
         process_types)
@@ -187,32 +187,33 @@ def score_journal(spark: SparkSession, base_dir: str,
     return scored_lines(spark, base_dir, process_types, seasonal, models).select(*SCORED_COLUMNS)
 
 
+def prepared_lines(spark: SparkSession, base_dir: str, process_types: Sequence[str]) -> DataFrame:
+    """Mapped lines with their market's settings, expense type and key, written once for the model and the finance rules."""
+    amap = read_table(spark, base_dir, "account_map")
+    kept = mapped_only(read_table(spark, base_dir, "journal_lines"), amap, process_types)
+    prepared = N.with_settings(kept, read_table(spark, base_dir, "run_config"), process_types, SCORE_INPUT_COLUMNS)
+    return cut_lineage(with_first_wins(prepared, amap, process_types).withColumn("key", F.col("expense_type")), "scoring-input")
+
+
+def apply_finance_rules(prepared: DataFrame, scores: DataFrame) -> DataFrame:
+    """Prepared lines with net-off, threshold and ``rule``, the overwrite rule that replaces the model's prediction."""
+    scored = N.threshold_flags(N.netoff_flags(None, None, (), prepared=prepared)).join(scores, "line_id")
+    first = R.rule_number()
+    rule4 = R.rule4_ready(F.col("threshold")) & (F.col("prediction") == "Non-deductible")
+    imposed = F.coalesce(R.rule_prediction(F.col("rule")), F.when(F.col("rule") == 4, F.col("OW_OUTPUT_FM_TEXT_CHATFIELD_COL_CND_TH_AMT")))
+    return (scored.withColumn("rule", F.when(first.isNotNull(), first).when(rule4, F.lit(4)))
+            .withColumn("prediction", F.when(F.col("rule").isNotNull(), imposed).otherwise(F.col("prediction"))))
+
+
 def scored_lines(spark: SparkSession, base_dir: str, process_types: Sequence[str], seasonal: str | Iterable[str],
                  models: str | None = None) -> DataFrame:
     """``score_journal`` with further columns, such as when each line was extracted."""
-    run = _models(spark, base_dir, process_types, seasonal, models)
-    lines = read_table(spark, base_dir, "journal_lines")
-    amap = read_table(spark, base_dir, "account_map")
-    cfg = read_table(spark, base_dir, "run_config")
-    kept = mapped_only(lines, amap, process_types)
-    prepared = N.with_settings(kept, cfg, process_types, SCORE_INPUT_COLUMNS)
-    prepared = with_first_wins(prepared, amap, process_types).withColumn("key", F.col("expense_type"))
-    # Net-off, threshold and the model all read the prepared lines: write them once.
-    prepared = cut_lineage(prepared, "scoring-input")
-    flagged = N.threshold_flags(N.netoff_flags(None, cfg, process_types, prepared=prepared))
-    scores = score_lines(prepared, run).drop(*GROUP)
-    scored = flagged.join(scores, "line_id")
-    model_rule = R.rule_number()
-    rule4 = R.rule4_ready(F.col("threshold")) & (F.col("prediction") == "Non-deductible")
-    rule = F.when(model_rule.isNotNull(), model_rule).when(rule4, F.lit(4))
-    out = scored.withColumn("rule", rule)
+    run = stored_or_new_models(spark, base_dir, process_types, seasonal, models)
+    prepared = prepared_lines(spark, base_dir, process_types)
+    out = apply_finance_rules(prepared, score_lines(prepared, run).drop(*GROUP))
     hit = F.col("rule").isNotNull()
     reasons = F.create_map(*[x for k, v in RULE_REASONS.items() for x in (F.lit(k), F.lit(v))])
     out = (out
-           .withColumn("prediction", F.when(hit, F.coalesce(R.rule_prediction(F.col("rule")),
-                                                            F.when(F.col("rule") == 4,
-                                                                   F.col("OW_OUTPUT_FM_TEXT_CHATFIELD_COL_CND_TH_AMT"))))
-                       .otherwise(F.col("prediction")))
            .withColumn("confidence", F.when(hit, F.lit(1.0)).otherwise(F.col("confidence")))
            .withColumn("class_probabilities", F.when(hit, F.lit("N/A"))
                        .otherwise(F.coalesce(probability_text(F.col("probabilities")), F.lit(""))))
