@@ -52,12 +52,15 @@ def missing_keys_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return key_problems(read_table(spark, base_dir, "correction_requests"))
 
 
+def accepted(requests: DataFrame, kind: str) -> DataFrame:
+    """Parsed records of ``kind`` from batches without any invalid record."""
+    p = parse_requests(requests.filter(F.col("kind") == kind))
+    return accepted_records(p.withColumn("_invalid", ~F.col("parsed") | (F.col("missing_keys") > 0)), "_invalid")
+
+
 def accepted_latest(requests: DataFrame, kind: str, columns: list[str]) -> DataFrame:
     """Accepted records of ``kind``, latest per line key (received_at, batch_id, record_index)."""
-    p = parse_requests(requests.filter(F.col("kind") == kind))
-    p = p.withColumn("_invalid", ~F.col("parsed") | (F.col("missing_keys") > 0))
-    ok = accepted_records(p, "_invalid")
-    latest = latest_per_key(ok.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY], "record_index"),
+    latest = latest_per_key(accepted(requests, kind).select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY], "record_index"),
                             LINE_KEY, ORDER)
     return latest.select(*columns)
 

@@ -106,15 +106,18 @@ class TrainingRun:
     def __init__(self, spark: SparkSession, base_dir: str,
                  process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
                  seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS,
-                 materialise: bool = True, market_params: DataFrame | None = None):
+                 materialise: bool = True, market_params: DataFrame | None = None, rows: DataFrame | None = None):
+        """``rows`` may give the keyed training rows, from a written table, instead of those of ``base_dir``."""
         self.spark = spark
         self.base_dir = base_dir
         self.process_types = list(process_types)
         self.seasonal_text = seasonal if isinstance(seasonal, str) else ",".join(seasonal)
         self.words = seasonal_words(seasonal)
         self.materialise = materialise
-        rows = keyed_rows(spark, base_dir, process_types, market_params)
-        self.rows = cut_lineage(rows) if materialise else rows
+        if rows is None:
+            rows = keyed_rows(spark, base_dir, process_types, market_params)
+            rows = cut_lineage(rows) if materialise else rows
+        self.rows = rows
         self.types = LB.key_types(self.rows, self.words)
         trained = self.types.filter(F.col("type") == "trained").select(*GROUP, "n_rows", "stratified")
         self.trained_rows = self.rows.join(trained.select(*GROUP), GROUP, "left_semi")
