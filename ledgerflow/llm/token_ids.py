@@ -17,7 +17,9 @@ import numpy as np
 from ledgerflow.llm.worker_memory import keep_one
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_CLOSING = re.compile(rb"(?<=[A-Za-z])([.,])(?=\s|$)")
+# Beginning with the mark itself makes these many times faster than beginning with the letter.
+_FULL_STOP = re.compile(rb"\.(?<=[A-Za-z]\.)(?=\s|$)")
+_COMMA = re.compile(rb",(?<=[A-Za-z],)(?=\s|$)")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -66,7 +68,7 @@ class WordEncoder:
         """Parts that the tokenizer keeps apart: words, and a full stop or comma that closes one."""
         if b"<|" not in text:  # special tokens depend on case, all else does not
             text = text.lower()
-        return _CLOSING.sub(rb" \1", text).split()
+        return _COMMA.sub(b" ,", _FULL_STOP.sub(b" .", text)).split()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each UTF-8 text; null is an empty text."""
