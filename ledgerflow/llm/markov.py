@@ -18,7 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -27,7 +27,7 @@ from ledgerflow.runtime import cut_lineage
 
 STATES = 8
 OWN_CLASS = 2**15  # most frequent words with a class of their own
-LISTED = 2**17  # most frequent words that every task knows; the counts of others are joined
+LISTED = 2**17  # most words that every task knows, the most frequent ones; the counts of others are joined
 ENDINGS = 2048  # classes of the other words
 SEGMENT = 256  # tokens that training looks at together
 START_SEGMENTS = 3000  # distinct segments, about, from which training starts
@@ -158,10 +158,29 @@ def _expect(shared) -> Iterator[pa.RecordBatch]:
     return run
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[Row]:
+    """Up to ``most`` rows of ``word, n``, those with the highest counts, in this order.
+
+    Counts of words per level of frequency tell which levels fit, so the
+    driver receives these words alone.  Words of one level are taken in
+    parts by their hash, so a level that is too large isn't left out whole.
+    """
+    level = F.struct(F.floor(F.log2("n") * 8).alias("of_count"), F.pmod(F.xxhash64("word"), F.lit(64)).alias("part"))
+    room, last = most, None
+    for found, n in counts.groupBy(level.alias("level")).agg(F.count("*")).orderBy(F.desc("level")).collect():
+        if n > room:
+            break
+        room, last = room - n, found
+    if last is None:
+        return []
+    kept = counts.where(level >= F.struct(F.lit(last["of_count"]).alias("of_count"), F.lit(last["part"]).alias("part")))
+    return sorted(kept.collect(), key=lambda r: (-r["n"], r["word"]))
+
+
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Totals, class totals and the ``LISTED`` most frequent words of ``word, n``."""
+    """Totals, class totals and the most frequent words of ``word, n``."""
     totals = counts.agg(F.sum("n"), F.count("*")).first()
-    listed = counts.orderBy(F.desc("n"), "word").limit(LISTED).collect()
+    listed = frequent_words(counts, LISTED)
     words = [bytes(r["word"]) for r in listed]
     own = set(words[:OWN_CLASS])
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import chat, decontaminate, line_dedup, markov, near_duplicates, packing, token_files, toxicity
 
@@ -192,7 +195,6 @@ def test_language_model_adds_up_and_beats_counts(spark, none):
     rng = np.random.default_rng(1)
     texts = [" ".join(f"{'ab'[i % 2]}{n}" for n in rng.integers(0, 50, 40)) for i in range(200)] + [None, "Unseen words"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    import pyspark.sql.functions as F
     rows = {r.doc_id: r for r in markov.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
     held_out = [rows[i] for i in range(0, 200, 5)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 5 * len(held_out)
@@ -290,3 +292,39 @@ def test_chat_reads_back_what_it_formats(spark):
     digest = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}[1]
     learned = "".join(t for t in said if t)
     assert (digest.n_turns, digest.loss_chars, digest.loss_sha256) == (5, len(learned), hashlib.sha256(learned.encode()).hexdigest())
+
+
+def test_search_for_one_document_skips_stripes(spark, tmp_path):
+    """Row indexes and Bloom filters leave about a thousand of the made-up documents to read."""
+    docs = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    token_files.write_token_files(docs, str(tmp_path / "files"), shards=1)
+    for doc_id, most in ((20_000, 1000), (20_001, 0)):
+        found = spark.read.orc(str(tmp_path / "files")).where(f"doc_id = {doc_id}")
+        assert len(found.collect()) == (doc_id + 1) % 2
+        plan = found._jdf.queryExecution().executedPlan()
+        assert plan.collectLeaves().apply(0).metrics().get("numOutputRows").get().value() <= most
+
+
+def test_frequent_words_are_the_most_frequent(spark):
+    """Counts made up for the test: few high ones, many equal ones."""
+    rows = [(b"w%d" % i, n) for i, n in enumerate([1000, 900, 500, 500, 40, 9, *[3] * 300, *[1] * 1000])]
+    counts = spark.createDataFrame(rows, "word binary, n long")
+    for most in (6, 100, 306, 700, 5000):
+        found = [(bytes(r["word"]), r["n"]) for r in markov.frequent_words(counts, most)]
+        assert [n for _, n in found] == [n for _, n in rows[:len(found)]] and set(found) <= set(rows)
+        assert 0.8 * min(most, len(rows)) <= len(found) <= most
+    assert markov.frequent_words(counts.limit(0), 10) == []
+
+
+def test_base_scores_match_plain_counts(spark):
+    """Texts made up for the test, with a null, blanks and a repeated text."""
+    texts = {1: "A b b", 2: None, 3: " \t", 4: "a b b", 5: "c   d", 6: "b x unknown"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in markov.score_texts(docs, F.col("doc_id") != 6).collect()}
+    words = {i: [*re.findall("[^\\x20\\x09-\\x0D]+", (t or "").lower()), None] for i, t in texts.items()}
+    counts = Counter(w for i in words if i != 6 for w in words[i])
+    total = sum(counts.values())
+    for i, own in words.items():
+        score = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(w in counts for w in own), total)
+        assert found[i].base_score == pytest.approx(score, abs=1e-9)
