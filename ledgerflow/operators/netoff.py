@@ -3,8 +3,8 @@
 Each market configures which line columns form a group (for example
 account, operating location, profit centre and text).  The configuration is
 joined to the lines as one small settings row per market, and each line gets
-its group as an array of the configured column values, so every market is
-handled by one static plan.
+a short id of its group, made from the configured column values, so every
+market is handled by one static plan.
 
 Group totals are a grouped aggregate (partial sums before the shuffle) joined
 back to the lines, never a window over the group: one group can hold a large
@@ -45,9 +45,16 @@ def group_values(names: Column) -> Column:
     return F.when(names.isNotNull() & (F.size(listed) > 0), F.transform(listed, value))
 
 
-def all_present(values: Column) -> Column:
-    """True when the group array exists and has no null element."""
-    return values.isNotNull() & F.forall(values, lambda x: x.isNotNull())
+def group_id(names: Column) -> Column:
+    """The line's group by the configured column names in 16 bytes; null unless it has a value for each name.
+
+    Groups contain free text.  Half a SHA-256 digest of all values and their
+    lengths stands for them, so that joins and aggregates move short rows.
+    """
+    values = group_values(names)
+    text = F.array_join(F.transform(values, lambda x: F.concat(F.length(x).cast("string"), F.lit(":"), x)), "")
+    complete = values.isNotNull() & F.forall(values, lambda x: x.isNotNull())
+    return F.when(complete, F.substring(F.unhex(F.sha2(text, 256)), 1, 16))
 
 
 # Line columns the group rules and overwrite rules read.
@@ -75,9 +82,21 @@ def with_configured_amounts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"netoff_of": named("AMOUNT_COL"), "threshold_of": named("THRESHOLD_SUMBY")})
 
 
+def with_groups(rows: DataFrame) -> DataFrame:
+    """Add ``netoff_values`` and ``threshold_values``, the line's groups, unless ``rows`` have them."""
+    ids = {"netoff_values": "NET_OFF_GROUPBY", "threshold_values": "THRESHOLD_GROUPBY"}
+    return rows.withColumns({c: group_id(F.col(setting)) for c, setting in ids.items() if c not in rows.columns})
+
+
+def rule_groups(prepared: DataFrame) -> DataFrame:
+    """What net-off and threshold need of rows from :func:`with_settings`: a few numbers and the groups of each line."""
+    return with_groups(prepared).select("line_id", "market", "netoff_of", "threshold_of", "THRESHOLD_AMOUNT",
+                                        "netoff_values", "threshold_values")
+
+
 def _group_totals(rows: DataFrame, group_col: str, amount: str) -> DataFrame:
     """Sum of non-null amounts (0 when all null) per (market, complete group)."""
-    totals = (rows.filter(all_present(F.col(group_col)))
+    totals = (rows.filter(F.col(group_col).isNotNull())
               .groupBy(F.col("market").alias("_t_market"), F.col(group_col).alias("_t_group"))
               .agg(F.coalesce(F.sum(amount), F.lit(0)).alias(f"{group_col}_sum")))
     return totals
@@ -97,9 +116,8 @@ def netoff_group_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence
     ``prepared`` may pass rows already produced by :func:`with_settings`.
     """
     rows = prepared if prepared is not None else with_settings(lines, cfg, process_types)
-    rows = rows.withColumn("netoff_values", group_values(F.col("NET_OFF_GROUPBY")))
-    rows = with_group_sum(rows, "netoff_values", "netoff_of")
-    flag = all_present(F.col("netoff_values")) & (F.col("netoff_values_sum") == 0)
+    rows = with_group_sum(with_groups(rows), "netoff_values", "netoff_of")
+    flag = F.col("netoff_values").isNotNull() & (F.col("netoff_values_sum") == 0)
     return rows.withColumn("netoff_group", F.when(flag, "Yes").otherwise("No"))
 
 
@@ -111,10 +129,9 @@ def _with_pair_set(rows: DataFrame) -> DataFrame:
     """Add ``_set`` (group and absolute amount; null for lines that cannot pair), ``_neg``, ``_sh`` and ``_range``.
 
     The 64-bit hash ``_sh`` leads the keys of joins and windows, so rows
-    mostly compare on one number and not on long texts.  It spreads lines
-    that cannot pair by their id.
+    mostly compare on one number.  It spreads lines that cannot pair by their id.
     """
-    can_pair = all_present(F.col("netoff_values")) & F.col("netoff_of").isNotNull()
+    can_pair = F.col("netoff_values").isNotNull() & F.col("netoff_of").isNotNull()
     rows = rows.withColumn("_set", F.when(can_pair, F.struct(F.col("netoff_values").alias("g"), F.abs("netoff_of").alias("a"))))
     return rows.withColumns({
         "_neg": F.col("netoff_of") < 0,
@@ -149,7 +166,8 @@ def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
     """
     prepared = prepared if prepared is not None else with_settings(lines, cfg, process_types)
     keys = ["_sh", "market", "_set", "_range"]
-    taken = _pairs_by_range(_with_pair_set(prepared.withColumn("netoff_values", group_values(F.col("NET_OFF_GROUPBY")))))
+    prepared = with_groups(prepared)
+    taken = _pairs_by_range(_with_pair_set(prepared))
     taken = taken.withColumnsRenamed({k: f"_t{k}" for k in keys})
     rows = _with_pair_set(netoff_group_flags(lines, cfg, process_types, prepared))
     rows = rows.join(taken, [F.col(k) == F.col(f"_t{k}") for k in keys], "left")
@@ -165,12 +183,11 @@ def threshold_flags(rows: DataFrame) -> DataFrame:
     ``rows`` come from :func:`with_settings`.  A market without a configured
     limit uses the default; an unreadable limit never gives 'Yes'.
     """
-    rows = rows.withColumn("threshold_values", group_values(F.col("THRESHOLD_GROUPBY")))
-    rows = with_group_sum(rows, "threshold_values", "threshold_of")
+    rows = with_group_sum(with_groups(rows), "threshold_values", "threshold_of")
     limit_text = strip_ws(F.col("THRESHOLD_AMOUNT"))
     limit = F.when(F.col("THRESHOLD_AMOUNT").isNull(), F.lit(DEFAULT_THRESHOLD_AMOUNT).cast("decimal(38,6)")) \
         .otherwise(limit_text.try_cast("decimal(38,6)"))
-    below = all_present(F.col("threshold_values")) & (F.abs(F.col("threshold_values_sum")) < limit)
+    below = F.col("threshold_values").isNotNull() & (F.abs(F.col("threshold_values_sum")) < limit)
     return rows.withColumn("threshold", F.when(below, "Yes").otherwise("No"))
 
 

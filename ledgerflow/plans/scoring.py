@@ -20,7 +20,7 @@ from ledgerflow.operators import netoff as N
 from ledgerflow.operators import rules as R
 from ledgerflow.operators.mapping import mapped_only, with_first_wins
 from ledgerflow.plans.training import TrainingRun
-from ledgerflow.runtime import cut_lineage
+from ledgerflow.runtime import cut_lineage, cut_lineage_by
 from ledgerflow.sources.tables import lines_once, read_table
 
 GROUP = ["market", "key"]
@@ -79,10 +79,9 @@ def score_lines(lines: DataFrame, run: TrainingRun | StoredModels, with_influenc
     probabilities, influence): trained keys by naive Bayes, single-class
     keys their class with confidence 1, other lines null with confidence 0.
     """
+    # One row per key, joined last, so that words are moved without it.
     types = run.types.select(*GROUP, "type", "class_found")
-    typed = lines.select(*GROUP, "line_id", "journal_text").join(types, GROUP, "left")
-    s = NB.score(typed, run.final_model(), "line_id", run.words, with_influence=with_influence,
-                 carry=["type", "class_found"])
+    s = NB.score(lines, run.final_model(), "line_id", run.words, with_influence=with_influence).join(types, GROUP, "left")
     trained = F.col("type") == "trained"
     single = F.col("type") == "single_class"
     return s.select(
@@ -188,16 +187,28 @@ def score_journal(spark: SparkSession, base_dir: str,
 
 
 def prepared_lines(spark: SparkSession, base_dir: str, process_types: Sequence[str]) -> DataFrame:
-    """Mapped lines with their market's settings, expense type and key, written once for the model and the finance rules."""
-    amap = read_table(spark, base_dir, "account_map")
-    kept = mapped_only(read_table(spark, base_dir, "journal_lines"), amap, process_types)
-    prepared = N.with_settings(kept, read_table(spark, base_dir, "run_config"), process_types, SCORE_INPUT_COLUMNS)
-    return cut_lineage(with_first_wins(prepared, amap, process_types).withColumn("key", F.col("expense_type")), "scoring-input")
+    """Mapped lines with their market's settings, expense type and key, written once for the model and the finance rules.
+
+    Whole lines are shuffled once, by their id.  All else that is found out
+    about a line comes from a few of its columns and is joined by that id.
+    """
+    return prepare(*(read_table(spark, base_dir, t) for t in ("journal_lines", "account_map", "run_config")), process_types)
+
+
+def prepare(lines: DataFrame, amap: DataFrame, cfg: DataFrame, process_types: Sequence[str]) -> DataFrame:
+    """``prepared_lines`` of any journal lines, such as those that just arrived."""
+    accounts = lines_once(mapped_only(lines.select("line_id", "market", "gl_account"), amap, process_types))
+    types = with_first_wins(accounts, amap, process_types).select("line_id", "expense_type")
+    by_id = lines.select(SCORE_INPUT_COLUMNS).repartition("line_id")
+    prepared = N.with_settings(by_id, cfg, process_types, SCORE_INPUT_COLUMNS)
+    return cut_lineage_by(prepared.join(types, "line_id").withColumn("key", F.col("expense_type")), "line_id", "scoring-input")
 
 
 def apply_finance_rules(prepared: DataFrame, scores: DataFrame) -> DataFrame:
     """Prepared lines with net-off, threshold and ``rule``, the overwrite rule that replaces the model's prediction."""
-    scored = N.threshold_flags(N.netoff_flags(None, None, (), prepared=prepared)).join(scores, "line_id")
+    groups = cut_lineage(N.rule_groups(prepared), "rule-groups")
+    flags = N.threshold_flags(N.netoff_flags(None, None, (), prepared=groups)).select("line_id", "netoff", "threshold")
+    scored = prepared.join(flags, "line_id").join(scores, "line_id")
     first = R.rule_number()
     rule4 = R.rule4_ready(F.col("threshold")) & (F.col("prediction") == "Non-deductible")
     imposed = F.coalesce(R.rule_prediction(F.col("rule")), F.when(F.col("rule") == 4, F.col("OW_OUTPUT_FM_TEXT_CHATFIELD_COL_CND_TH_AMT")))
