@@ -37,7 +37,8 @@ def config_change_impact(spark: SparkSession, base_dir: str, overrides: Mapping[
     scores = cut_lineage(score_lines(prepared, run, with_influence=False).select("line_id", "prediction"), "model-predictions")
 
     def judged(rows: DataFrame, name: str) -> DataFrame:
-        return apply_finance_rules(rows, scores).select("line_id", "market", F.struct(*JUDGED).alias(name))
+        # Written one after the other: a plan of both sides takes much memory to compile.
+        return cut_lineage(apply_finance_rules(rows, scores).select("line_id", "market", F.struct(*JUDGED).alias(name)), f"{name}-flags")
 
     plain = prepared.drop(*market_settings(cfg, process_types).columns)
     # One row per market.

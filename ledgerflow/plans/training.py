@@ -118,7 +118,7 @@ class TrainingRun:
             rows = keyed_rows(spark, base_dir, process_types, market_params)
             rows = cut_lineage(rows) if materialise else rows
         self.rows = rows
-        self.types = LB.key_types(self.rows, self.words)
+        self.types = self._keep(LB.key_types(self.rows, self.words))
         trained = self.types.filter(F.col("type") == "trained").select(*GROUP, "n_rows", "stratified")
         self.trained_rows = self.rows.join(trained.select(*GROUP), GROUP, "left_semi")
         self._trained_keys = trained
