@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.worker_memory import keep_one
+
 WINDOW = 13
 # Digits, letters (A-Z in lower case) and all characters beyond ASCII make up words.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -107,14 +110,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 
 class PlainWindows:
-    """The items as sent to the tasks; each worker builds its set of windows once."""
+    """The items as sent to the tasks; each worker builds its set of windows once, in place of what it kept before."""
 
     def __init__(self, items: list[tuple[str, bytes]], window: int):
-        self.items, self.window, self.built = items, window, None
+        self.items, self.window, self.name = items, window, uuid4().hex
 
     def search(self, words: list[bytes]):
-        self.built = self.built or WindowSet(self.items, self.window)
-        return self.built.search(words)
+        return keep_one(self.name, lambda: WindowSet(self.items, self.window)).search(words)
 
 
 def _searcher(windows, text_column: int):

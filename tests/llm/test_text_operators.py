@@ -328,3 +328,12 @@ def test_base_scores_match_plain_counts(spark):
         score = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(own), sum(w in counts for w in own), total)
         assert found[i].base_score == pytest.approx(score, abs=1e-9)
+
+
+def test_benchmark_windows_take_the_place_of_what_a_worker_kept():
+    from ledgerflow.llm import worker_memory
+    from ledgerflow.llm.decontaminate import PlainWindows
+    worker_memory.keep_one("model of an earlier stage", list)
+    hit, items = PlainWindows([("i", b"a b c")], 2).search([b"x", b"b", b"c"])
+    assert hit.tolist() == [False, True, True] and items == {"i"}
+    assert "model of an earlier stage" not in worker_memory._kept and len(worker_memory._kept) == 1
