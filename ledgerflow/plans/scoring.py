@@ -192,11 +192,7 @@ def prepared_lines(spark: SparkSession, base_dir: str, process_types: Sequence[s
     Whole lines are shuffled once, by their id.  All else that is found out
     about a line comes from a few of its columns and is joined by that id.
     """
-    return prepare(*(read_table(spark, base_dir, t) for t in ("journal_lines", "account_map", "run_config")), process_types)
-
-
-def prepare(lines: DataFrame, amap: DataFrame, cfg: DataFrame, process_types: Sequence[str]) -> DataFrame:
-    """``prepared_lines`` of any journal lines, such as those that just arrived."""
+    lines, amap, cfg = (read_table(spark, base_dir, t) for t in ("journal_lines", "account_map", "run_config"))
     accounts = lines_once(mapped_only(lines.select("line_id", "market", "gl_account"), amap, process_types))
     types = with_first_wins(accounts, amap, process_types).select("line_id", "expense_type")
     by_id = lines.select(SCORE_INPUT_COLUMNS).repartition("line_id")
