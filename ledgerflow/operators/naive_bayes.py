@@ -79,15 +79,15 @@ def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
     ``classes`` defaults to those that the rows hold; they have passed the
     filter on each market's allowed categories, so they are few.
 
-    ``keep`` may materialise the per-term table (for example by writing it);
-    the per-key table and the log-probabilities are then derived from it, so
-    the tf-idf work runs once.
+    ``keep`` may materialise the word counts and the per-term table (for
+    example by writing them); what is derived from them then doesn't count
+    words again.
     """
     seasonal = list(seasonal)
     classes = found_classes(rows) if classes is None else list(classes)
     base = rows.select(*GROUP, id_col, "class", "journal_text")
-    counts = (base.select(*GROUP, id_col, "class", F.explode(tokens("journal_text", seasonal)).alias("term"))
-              .groupBy(*GROUP, id_col, "class", "term").agg(F.count("*").cast("int").alias("tf")))
+    counts = keep(base.select(*GROUP, id_col, "class", F.explode(tokens("journal_text", seasonal)).alias("term"))
+                  .groupBy(*GROUP, id_col, "class", "term").agg(F.count("*").cast("int").alias("tf")))
 
     per_class = base.groupBy(*GROUP).agg(
         F.count("*").alias("n"),
@@ -139,7 +139,7 @@ def term_stats(model: NaiveBayesModel) -> DataFrame:
 
 
 def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterable[str],
-          max_influence: int = 10, with_influence: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+          max_influence: int = 10, with_influence: bool = True, carry: Sequence[str] = (), own_ids: bool = False) -> DataFrame:
     """Class probabilities of each row (market, key, id, journal_text) under its key's model.
 
     Returns (market, key, id, *carry, probabilities array<struct<class,
@@ -148,7 +148,9 @@ def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterab
     has no model get null probabilities, prediction and confidence and are
     not tokenised.  ``carry`` names short columns passed through.
     Influence words need a set aggregate per row, so callers that do not
-    show them pass ``with_influence=False``.
+    show them pass ``with_influence=False``.  ``own_ids`` says that no two
+    rows share an id.  Sums then return to their rows by id alone, so rows
+    that are partitioned by it stay where they are.
     """
     seasonal = list(seasonal)
     carry = list(carry)
@@ -164,10 +166,15 @@ def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterab
     raw = F.coalesce(F.col("tf") * F.col("idf"), F.lit(0.0))
     known = (F.array_sort(F.collect_set(F.when(F.col("idf").isNotNull(), F.col("term")))) if with_influence
              else F.array().cast("array<string>"))
-    agg = j.groupBy(*GROUP, id_col, *carry).agg(
+    if own_ids:  # Rows without known words find no sums, which the formula takes as zeros.
+        j = j.where(F.col("idf").isNotNull())
+    agg = j.groupBy(*([id_col] if own_ids else [*GROUP, id_col, *carry])).agg(
         F.sum(raw * raw).alias("_sq"),
         *[F.sum(raw * F.coalesce(F.col(_i("lp", i)), F.lit(0.0))).alias(_i("_a", i)) for i in range(n_cls)],
         known.alias("_known"))
+    if own_ids:
+        agg = rows.select(*GROUP, id_col, *carry).join(agg, id_col, "left").fillna(0.0, ["_sq", *(_i("_a", i) for i in range(n_cls))])
+        agg = agg.withColumn("_known", F.coalesce("_known", F.array().cast("array<string>")))
     priors = model.keys.select(*GROUP, *[_i("prior", i) for i in range(n_cls)])
     s = agg.join(priors, GROUP, "left")
     inv_norm = F.when(F.col("_sq") > 0, 1 / F.sqrt(F.col("_sq"))).otherwise(F.lit(0.0))

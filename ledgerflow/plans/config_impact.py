@@ -34,7 +34,7 @@ def config_change_impact(spark: SparkSession, base_dir: str, overrides: Mapping[
     cfg = read_table(spark, base_dir, "run_config")
     run = stored_or_new_models(spark, base_dir, process_types, seasonal, models)
     prepared = prepared_lines(spark, base_dir, process_types)
-    scores = cut_lineage(score_lines(prepared, run, with_influence=False).select("line_id", "prediction"), "model-predictions")
+    scores = cut_lineage(score_lines(prepared, run, with_influence=False, own_ids=True).select("line_id", "prediction"), "model-predictions")
 
     def judged(rows: DataFrame, name: str) -> DataFrame:
         # Written one after the other: a plan of both sides takes much memory to compile.

@@ -72,8 +72,8 @@ def keyed_lines(lines: DataFrame, amap: DataFrame, process_types: Sequence[str])
     return with_first_wins(lines_once(lines), amap, process_types).withColumn("key", F.col("expense_type"))
 
 
-def score_lines(lines: DataFrame, run: TrainingRun | StoredModels, with_influence: bool = True) -> DataFrame:
-    """Score keyed lines (market, key, line_id, journal_text) in one pass.
+def score_lines(lines: DataFrame, run: TrainingRun | StoredModels, with_influence: bool = True, own_ids: bool = False) -> DataFrame:
+    """Score keyed lines (market, key, line_id, journal_text) in one pass; ``own_ids`` says that each line_id comes once.
 
     Returns (market, key, line_id, type, prediction, confidence,
     probabilities, influence): trained keys by naive Bayes, single-class
@@ -81,7 +81,7 @@ def score_lines(lines: DataFrame, run: TrainingRun | StoredModels, with_influenc
     """
     # One row per key, joined last, so that words are moved without it.
     types = run.types.select(*GROUP, "type", "class_found")
-    s = NB.score(lines, run.final_model(), "line_id", run.words, with_influence=with_influence).join(types, GROUP, "left")
+    s = NB.score(lines, run.final_model(), "line_id", run.words, with_influence=with_influence, own_ids=own_ids).join(types, GROUP, "left")
     trained = F.col("type") == "trained"
     single = F.col("type") == "single_class"
     return s.select(
@@ -193,11 +193,14 @@ def prepared_lines(spark: SparkSession, base_dir: str, process_types: Sequence[s
     about a line comes from a few of its columns and is joined by that id.
     """
     lines, amap, cfg = (read_table(spark, base_dir, t) for t in ("journal_lines", "account_map", "run_config"))
-    accounts = lines_once(mapped_only(lines.select("line_id", "market", "gl_account"), amap, process_types))
-    types = with_first_wins(accounts, amap, process_types).select("line_id", "expense_type")
-    by_id = lines.select(SCORE_INPUT_COLUMNS).repartition("line_id")
+    # With a given number, Spark doesn't merge partitions; large ones of whole lines would not fit in a task's memory.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    accounts = mapped_only(lines.select("line_id", "market", "gl_account"), amap, process_types)
+    types = with_first_wins(accounts, amap, process_types).select("line_id", "expense_type").repartition(partitions, "line_id").distinct()
+    by_id = lines.select(SCORE_INPUT_COLUMNS).repartition(partitions, "line_id")
     prepared = N.with_settings(by_id, cfg, process_types, SCORE_INPUT_COLUMNS)
-    return cut_lineage_by(prepared.join(types, "line_id").withColumn("key", F.col("expense_type")), "line_id", "scoring-input")
+    # The types of a partition's lines are few and short, so they are hashed and whole lines aren't sorted.
+    return cut_lineage_by(prepared.join(types.hint("shuffle_hash"), "line_id").withColumn("key", F.col("expense_type")), "line_id", "scoring-input")
 
 
 def apply_finance_rules(prepared: DataFrame, scores: DataFrame) -> DataFrame:
@@ -213,11 +216,14 @@ def apply_finance_rules(prepared: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def scored_lines(spark: SparkSession, base_dir: str, process_types: Sequence[str], seasonal: str | Iterable[str],
-                 models: str | None = None) -> DataFrame:
-    """``score_journal`` with further columns, such as when each line was extracted."""
+                 models: str | None = None, prepared: DataFrame | None = None) -> DataFrame:
+    """``score_journal`` with further columns, such as when each line was extracted.
+
+    ``prepared`` may pass the result of :func:`prepared_lines`.
+    """
     run = stored_or_new_models(spark, base_dir, process_types, seasonal, models)
-    prepared = prepared_lines(spark, base_dir, process_types)
-    out = apply_finance_rules(prepared, score_lines(prepared, run).drop(*GROUP))
+    prepared = prepared_lines(spark, base_dir, process_types) if prepared is None else prepared
+    out = apply_finance_rules(prepared, score_lines(prepared, run, own_ids=True).drop(*GROUP))
     hit = F.col("rule").isNotNull()
     reasons = F.create_map(*[x for k, v in RULE_REASONS.items() for x in (F.lit(k), F.lit(v))])
     out = (out

@@ -31,3 +31,11 @@ def test_key_types_are_computed_once(spark, sf0001):
     """Several steps of scoring join the type of each key; they read it from a table."""
     types = TrainingRun(spark, sf0001).types
     assert "Aggregate" not in types._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scores_are_the_same_when_ids_are_known_to_be_unique(spark, sf0001):
+    run = TrainingRun(spark, sf0001)
+    lines = scoring.prepared_lines(spark, sf0001, DEFAULT_PROCESS_TYPES)
+    grouped, own = (sorted(scoring.score_lines(lines, run, own_ids=own_ids).select(
+        "line_id", "market", "key", "prediction", F.round("confidence", 9), "influence").collect()) for own_ids in (False, True))
+    assert own == grouped and any(r.influence for r in own) and any(r.prediction is None for r in own)
