@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def short_key(keys: Sequence[str]) -> Column:
+    """Half a SHA-256 digest of string columns, equal when all values are; null equals null.
+
+    It stands for long keys, so that joins and aggregates move 16 bytes.
+    """
+    parts = [F.coalesce(F.concat(F.length(k).cast("string"), F.lit(":"), k), F.lit("-")) for k in keys]
+    return F.substring(F.unhex(F.sha2(F.concat(*parts), 256)), 1, 16)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key (nulls grouped together): the row with the largest ``order`` tuple.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
 from ledgerflow.functions.text import DEFAULT_SEASONAL_WORDS
-from ledgerflow.operators.merge import latest_per_key
+from ledgerflow.operators.merge import latest_per_key, short_key
 from ledgerflow.plans.corrections import correct_predictions, rejected_keys
-from ledgerflow.plans.scoring import SCORED_COLUMNS, scored_lines
+from ledgerflow.plans.scoring import SCORED_COLUMNS, prepared_lines, scored_lines
+from ledgerflow.runtime import cut_lineage
 from ledgerflow.sources.keyed_tables import KeyedTable
 from ledgerflow.sources.schemas import LINE_KEY
 from ledgerflow.sources.snapshots import SnapshotTable
@@ -29,15 +30,44 @@ STORED_SCHEMA = ", ".join(f"{c} {t}" for t, columns in {
     "long": "line_id correction_batch", "decimal(18,2)": "amount", "double": "confidence",
     "timestamp": "extracted_at corrected_at"}.items() for c in columns.split())
 STORED_COLUMNS = [*("influence" if c == "influence_parameter" else c for c in SCORED_COLUMNS if c != "rule"), "extracted_at"]
+CORRECTED = ["correction_batch", "corrected_at"]
+
+
+def latest_extractions(prepared: DataFrame) -> DataFrame:
+    """``line_key, line_id`` of the latest extraction of each line key, the key as a short digest."""
+    return (prepared.groupBy(short_key(LINE_KEY).alias("line_key"))
+            .agg(F.max(F.struct("extracted_at", "line_id")).alias("latest")).select("line_key", "latest.line_id"))
+
+
+def _stored(scored: DataFrame) -> DataFrame:
+    return scored.drop("influence").withColumnRenamed("influence_parameter", "influence").withColumns({
+        "correction_batch": F.lit(None).cast("long"), "corrected_at": F.lit(None).cast("timestamp")})
 
 
 def latest_scored(spark: SparkSession, base_dir: str, process_types: Sequence[str] = DEFAULT_PROCESS_TYPES,
                   seasonal: str | Iterable[str] = DEFAULT_SEASONAL_WORDS, models: str | None = None) -> DataFrame:
     """Scored lines, the latest extraction of each line key, none corrected yet."""
-    scored = scored_lines(spark, base_dir, process_types, seasonal, models).drop("influence").withColumnRenamed(
-        "influence_parameter", "influence").select(*STORED_COLUMNS)
-    return latest_per_key(scored, LINE_KEY, ["extracted_at", "line_id"]).withColumns({
-        "correction_batch": F.lit(None).cast("long"), "corrected_at": F.lit(None).cast("timestamp")})
+    prepared = prepared_lines(spark, base_dir, process_types)
+    scored = scored_lines(spark, base_dir, process_types, seasonal, models, prepared)
+    latest = latest_extractions(prepared).select("line_id")
+    return _stored(scored.join(latest, "line_id", "left_semi")).select(*STORED_COLUMNS, *CORRECTED)
+
+
+def _coming(corrections: DataFrame) -> DataFrame:
+    """Corrections under names that stored rows don't have."""
+    return corrections.select(*(F.col(k).alias(f"_{k}") for k in LINE_KEY), F.col("prediction").alias("_prediction"),
+                              F.col("confidence").alias("_confidence"), "batch_id", "received_at")
+
+
+def _corrected(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stored rows beside the correction of their key; the newer decision counts."""
+    newer = F.col("batch_id").isNotNull() & (
+        F.col("corrected_at").isNull() | (F.struct("received_at", "batch_id") >= F.struct("corrected_at", "correction_batch")))
+    new = {"prediction": "_prediction", "confidence": "_confidence", "correction_batch": "batch_id", "corrected_at": "received_at"}
+    return rows.select(*(
+        F.when(newer, F.col(new[c])).otherwise(F.col(c)).alias(c) if c in new
+        else F.coalesce(c, f"_{c}").alias(c) if c in LINE_KEY else F.col(c)
+        for c in columns))
 
 
 def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -46,24 +76,27 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     Corrections of unknown lines add rows.  A stored correction that is newer
     than the one that comes stays, so the order of deliveries doesn't matter.
     """
-    come = corrections.select(*(F.col(k).alias(f"_{k}") for k in LINE_KEY), F.col("prediction").alias("_prediction"),
-                              F.col("confidence").alias("_confidence"), "batch_id", "received_at")
-    same_key = None
+    same_key = F.lit(True)
     for k in LINE_KEY:
-        same = F.col(k).eqNullSafe(F.col(f"_{k}"))
-        same_key = same if same_key is None else same_key & same
-    newer = F.col("batch_id").isNotNull() & (
-        F.col("corrected_at").isNull() | (F.struct("received_at", "batch_id") >= F.struct("corrected_at", "correction_batch")))
-    new = {"prediction": "_prediction", "confidence": "_confidence", "correction_batch": "batch_id", "corrected_at": "received_at"}
-    return stored.join(come, same_key, "full_outer").select(*(
-        F.when(newer, F.col(new[c])).otherwise(F.col(c)).alias(c) if c in new
-        else F.coalesce(c, f"_{c}").alias(c) if c in LINE_KEY else F.col(c)
-        for c in stored.columns))
+        same_key &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return _corrected(stored.join(_coming(corrections), same_key, "full_outer"), stored.columns)
 
 
 def scored_output_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The scored output table with all accepted prediction overwrites applied."""
-    return apply_corrections(latest_scored(spark, base_dir), correct_predictions(spark, base_dir)).drop("corrected_at")
+    """The scored output table with all accepted prediction overwrites applied.
+
+    Corrections find their lines by short digests of the keys, and whole
+    lines are joined by line_id, as they lie, so they aren't moved again.
+    """
+    prepared = prepared_lines(spark, base_dir, DEFAULT_PROCESS_TYPES)
+    come = _coming(correct_predictions(spark, base_dir))
+    places = cut_lineage(latest_extractions(prepared).join(
+        come.withColumn("line_key", short_key([f"_{k}" for k in LINE_KEY])), "line_key", "full_outer").drop("line_key"), "line-corrections")
+    scored = _stored(scored_lines(spark, base_dir, DEFAULT_PROCESS_TYPES, DEFAULT_SEASONAL_WORDS, prepared=prepared))
+    known = scored.join(places.where("line_id is not null"), "line_id")
+    unknown = places.where("line_id is null").drop("line_id")
+    columns = [*STORED_COLUMNS, "correction_batch"]
+    return _corrected(known.unionByName(unknown, allowMissingColumns=True), columns)
 
 
 def stored_output(spark: SparkSession, root: str) -> KeyedTable:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
 from ledgerflow.operators import netoff as N
+from ledgerflow.operators.merge import short_key
 from ledgerflow.plans import scoring
+from ledgerflow.plans.scored_output import scored_output_upsert
 from ledgerflow.plans.training import TrainingRun
 
 
@@ -33,6 +35,18 @@ def test_key_types_are_computed_once(spark, sf0001):
     assert "Aggregate" not in types._jdf.queryExecution().executedPlan().toString()
 
 
+def test_corrections_reach_scored_lines_without_moving_whole_lines(spark, sf0001):
+    """Long line keys are only dealt out before their corrections are written, never with all columns of a line."""
+    plan = scored_output_upsert(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(mtd_period" not in plan and "hashpartitioning(coalesce(mtd_period" not in plan
+
+
+def test_short_keys_tell_nulls_and_neighbours_apart(spark):
+    rows = [("a", "bc"), ("ab", "c"), ("ab", "c"), (None, "x"), (None, "x"), ("", "x"), ("x", None), (None, None)]
+    keys = [bytes(r[0]) for r in spark.createDataFrame(rows, "a string, b string").select(short_key(["a", "b"])).collect()]
+    assert keys[1] == keys[2] and keys[3] == keys[4] and len(set(keys)) == 6
+
+
 def test_scores_are_the_same_when_ids_are_known_to_be_unique(spark, sf0001):
     run = TrainingRun(spark, sf0001)
     lines = scoring.prepared_lines(spark, sf0001, DEFAULT_PROCESS_TYPES)
