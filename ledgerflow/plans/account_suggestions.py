@@ -12,6 +12,7 @@ from ledgerflow.functions.scalars import is_blank, strip_ws
 from ledgerflow.functions.text import DEFAULT_SEASONAL_WORDS, seasonal_words, tokens
 from ledgerflow.operators.many_classes import fit, predict
 from ledgerflow.operators.mapping import with_first_wins
+from ledgerflow.operators.merge import short_key
 from ledgerflow.runtime import cut_lineage
 from ledgerflow.sources.tables import lines_once, read_table, training_once
 
@@ -35,8 +36,10 @@ def suggest_account_mapping(spark: SparkSession, base_dir: str, process_types: S
     lines = lines_once(read_table(spark, base_dir, "journal_lines"), ["line_id", "market", "gl_account", "journal_text"])
     open_lines = with_first_wins(lines.where("gl_account is not null"), amap, process_types).where(is_blank("expense_type"))
     # Many lines share a text, so lines are counted by their words and each text is judged once.
-    texts = cut_lineage(open_lines.groupBy("market", "gl_account", F.array_join(words, " ").alias("id")).agg(F.count("*").alias("n")), "open-texts")
-    judged = predict(texts.select("market", "id").distinct().withColumn("tokens", F.split("id", " ")), model)
+    # A digest stands for the text beside each of its words.
+    counted = open_lines.groupBy("market", "gl_account", F.array_join(words, " ").alias("text")).agg(F.count("*").alias("n"))
+    texts = cut_lineage(counted.withColumn("id", short_key(["text"])), "open-texts")
+    judged = predict(texts.select("market", "id", "text").distinct().select("market", "id", F.split("text", " ").alias("tokens")), model)
     votes = (texts.join(judged, ["market", "id"], "left").groupBy("market", "gl_account", "prediction").agg(F.sum("n").alias("n")))
     best = F.min(F.when(F.col("prediction").isNotNull(), F.struct((-F.col("n")).alias("n"), "prediction")))
     return votes.groupBy("market", "gl_account").agg(F.sum("n").alias("n_lines"), best.alias("best")).select(

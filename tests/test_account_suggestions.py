@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from helpers import make_df
 from ledgerflow.operators.many_classes import fit, predict
+from ledgerflow.plans import account_suggestions
 from ledgerflow.plans.account_suggestions import suggest_account_mapping
 from ledgerflow.sources.schemas import TABLES
 
@@ -36,3 +37,12 @@ def test_lines_vote_and_ties_go_to_the_smallest_name(spark, tmp_path):
         ).write.parquet(f"{tmp_path}/journal_lines.parquet")
     assert sorted(map(tuple, suggest_account_mapping(spark, str(tmp_path)).collect())) == [
         ("M", "B", 1, "Fuel", 1), ("M", "X", 4, "Travel", 2), ("M", "Y", 2, "Fuel", 1), ("M", "Z", 2, None, 0)]
+
+
+def test_a_short_key_stands_for_each_text(spark, sf0001, monkeypatch):
+    """Words to judge are moved beside the id of their text, so it must not be the text itself."""
+    judged = []
+    monkeypatch.setattr(account_suggestions, "predict", lambda texts, model: judged.append(texts) or predict(texts, model))
+    suggest_account_mapping(spark, sf0001)
+    ids = [bytes(r.id) for r in judged[0].where("market = 'NA1'").select("id").collect()]
+    assert ids and len(set(ids)) == len(ids) and {len(i) for i in ids} == {16}
