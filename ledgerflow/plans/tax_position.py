@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
 from ledgerflow.functions.text import DEFAULT_SEASONAL_WORDS
+from ledgerflow.operators.merge import short_key
 from ledgerflow.plans.corrections import ORDER, accepted
 from ledgerflow.plans.scored_output import scored_output_upsert
 from ledgerflow.plans.scoring import scored_lines
@@ -50,20 +51,16 @@ def position_changes(scored: DataFrame, corrections: DataFrame, filed_at: dt.dat
     """
     def latest(rows: DataFrame, values: Sequence[str], time: str, order: Sequence[str], now: str, then: str) -> DataFrame:
         row, place = F.struct(*values), F.struct(*order)
-        return rows.groupBy(*LINE_KEY).agg(
+        return rows.groupBy(short_key(LINE_KEY).alias("line_key")).agg(
             F.max_by(row, place).alias(now), F.max_by(row, F.when(F.col(time) < F.lit(filed_at), place)).alias(then))
-    lines = latest(scored, ["market", "amount", "prediction"], "extracted_at", ["extracted_at", "line_id"], "current", "filed")
+    lines = latest(scored, ["market", "mtd_period", "amount", "prediction"], "extracted_at", ["extracted_at", "line_id"], "current", "filed")
     decided = latest(corrections, ["prediction"], "received_at", ORDER, "decided", "decided_then")
-    decided = decided.withColumnsRenamed({k: f"_{k}" for k in LINE_KEY})
-    same_key = F.lit(True)
-    for k in LINE_KEY:
-        same_key &= F.col(k).eqNullSafe(F.col(f"_{k}"))
-    rows = lines.join(decided, same_key, "left")
+    rows = lines.join(decided, "line_key", "left")
 
     # A correction to null also replaces the model's prediction.
     def category(version: str, correction: str) -> list[Column]:
         prediction = F.when(F.col(correction).isNotNull(), F.col(f"{correction}.prediction")).otherwise(F.col(f"{version}.prediction"))
-        return [F.col(f"{version}.market").alias("market"), F.col("mtd_period"), prediction.alias("prediction")]
+        return [F.col(f"{version}.market").alias("market"), F.col("current.mtd_period"), prediction.alias("prediction")]
     zero = F.lit(0).cast("decimal(20,2)")
     was_filed = F.col("filed").isNotNull()
     now, then = (F.coalesce(F.col(f"{v}.amount"), F.lit(0)).cast("decimal(20,2)") for v in ("current", "filed"))

@@ -96,3 +96,12 @@ def test_changes_match_a_plain_computation(spark, folder):
     found = amounts(position_changes(scored, corrections, FILED_AT).collect())
     assert found == {g: tuple(expected[n][g] for n in NAMES) for g in groups}
     assert sum(v[2] for v in found.values()) == 0 and all(sum(v[:4]) == v[4] for v in found.values())
+
+
+def test_lines_are_grouped_by_short_keys(spark):
+    """The seven columns of a line key are long; a digest of them is dealt out instead."""
+    keys = ", ".join(f"{k} string" for k in LINE_KEY)
+    scored = spark.createDataFrame([], f"{keys}, line_id long, market string, amount decimal(18,2), prediction string, extracted_at timestamp")
+    corrections = spark.createDataFrame([], f"{keys}, prediction string, received_at timestamp, batch_id long, record_index int")
+    plan = position_changes(scored, corrections, FILED_AT)._jdf.queryExecution().sparkPlan().toString()
+    assert "line_key" in plan and "keys=[mtd_period" not in plan
