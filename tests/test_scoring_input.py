@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
@@ -9,6 +10,7 @@ from ledgerflow.operators import netoff as N
 from ledgerflow.operators.merge import short_key
 from ledgerflow.plans import scoring
 from ledgerflow.plans.scored_output import scored_output_upsert
+from ledgerflow.plans.tax_position import tax_class_totals
 from ledgerflow.plans.training import TrainingRun
 
 
@@ -35,9 +37,10 @@ def test_key_types_are_computed_once(spark, sf0001):
     assert "Aggregate" not in types._jdf.queryExecution().executedPlan().toString()
 
 
-def test_corrections_reach_scored_lines_without_moving_whole_lines(spark, sf0001):
+@pytest.mark.parametrize("query", [scored_output_upsert, tax_class_totals])
+def test_corrections_reach_scored_lines_without_moving_whole_lines(spark, sf0001, query):
     """Long line keys are only dealt out before their corrections are written, never with all columns of a line."""
-    plan = scored_output_upsert(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(mtd_period" not in plan and "hashpartitioning(coalesce(mtd_period" not in plan
 
 
