@@ -44,6 +44,6 @@ def config_change_impact(spark: SparkSession, base_dir: str, overrides: Mapping[
     # One row per market.
     proposed = with_configured_amounts(plain.join(
         F.broadcast(overlaid_settings(cfg, process_types, overrides)), F.col("market") == F.col("_cfg_market"), "left").drop("_cfg_market"))
-    both = judged(prepared, "old").join(judged(proposed, "new").drop("market"), "line_id")
+    both = judged(prepared, "old").join(judged(proposed, "new").drop("market").hint("shuffle_hash"), "line_id")
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         "line_id", "market", *(F.col(f"{when}.{c}").alias(f"{when}_{c}") for c in JUDGED for when in ("old", "new")))

@@ -207,7 +207,8 @@ def apply_finance_rules(prepared: DataFrame, scores: DataFrame) -> DataFrame:
     """Prepared lines with net-off, threshold and ``rule``, the overwrite rule that replaces the model's prediction."""
     groups = cut_lineage(N.rule_groups(prepared), "rule-groups")
     flags = N.threshold_flags(N.netoff_flags(None, None, (), prepared=groups)).select("line_id", "netoff", "threshold")
-    scored = prepared.join(flags, "line_id").join(scores, "line_id")
+    # What is joined is short, so it is hashed: whole lines aren't sorted, and nothing per line is sent through the driver.
+    scored = prepared.join(flags.hint("shuffle_hash"), "line_id").join(scores.hint("shuffle_hash"), "line_id")
     first = R.rule_number()
     rule4 = R.rule4_ready(F.col("threshold")) & (F.col("prediction") == "Non-deductible")
     imposed = F.coalesce(R.rule_prediction(F.col("rule")), F.when(F.col("rule") == 4, F.col("OW_OUTPUT_FM_TEXT_CHATFIELD_COL_CND_TH_AMT")))

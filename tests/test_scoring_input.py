@@ -9,9 +9,11 @@ from ledgerflow.defaults import DEFAULT_PROCESS_TYPES
 from ledgerflow.operators import netoff as N
 from ledgerflow.operators.merge import short_key
 from ledgerflow.plans import scoring
+from ledgerflow.plans.config_impact import config_change_impact
 from ledgerflow.plans.scored_output import scored_output_upsert
 from ledgerflow.plans.tax_position import tax_class_totals
 from ledgerflow.plans.training import TrainingRun
+from ledgerflow.runtime import cut_lineage
 
 
 def test_prepared_lines_are_joined_by_id_without_another_shuffle(spark, sf0001):
@@ -44,6 +46,15 @@ def test_corrections_reach_scored_lines_without_moving_whole_lines(spark, sf0001
     assert "hashpartitioning(mtd_period" not in plan and "hashpartitioning(coalesce(mtd_period" not in plan
 
 
+def test_lines_are_neither_sorted_nor_broadcast_to_meet_what_is_known_of_them(spark, sf0001):
+    prepared = scoring.prepared_lines(spark, sf0001, DEFAULT_PROCESS_TYPES)
+    scores = cut_lineage(prepared.select("line_id", F.lit("Deductible").alias("prediction")))
+    for result in (scoring.apply_finance_rules(prepared, scores), config_change_impact(spark, sf0001)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        joins = [step for step in plan.splitlines() if "Join [line_id" in step]
+        assert joins and all("ShuffledHashJoin" in step for step in joins)
+
+
 def test_short_keys_tell_nulls_and_neighbours_apart(spark):
     rows = [("a", "bc"), ("ab", "c"), ("ab", "c"), (None, "x"), (None, "x"), ("", "x"), ("x", None), (None, None)]
     keys = [bytes(r[0]) for r in spark.createDataFrame(rows, "a string, b string").select(short_key(["a", "b"])).collect()]
