@@ -67,6 +67,15 @@ def _i(name: str, i: int) -> str:
     return f"{name}_{i}"
 
 
+def by_term(terms: DataFrame) -> DataFrame:
+    """``terms``, one row for each term, to be joined within tasks.
+
+    Texts hold numbers, so vocabularies grow with the data.  Their files are
+    small for what they hold, and by that size Spark would send them whole through the driver.
+    """
+    return terms.hint("shuffle_hash")
+
+
 def _identity(df: DataFrame) -> DataFrame:
     return df
 
@@ -98,7 +107,7 @@ def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
              .withColumn("idf", F.log((1 + F.col("n")) / (1 + F.col("df"))) + 1).drop("n"))
 
     raw = F.col("tf") * F.col("idf")
-    weighted = (counts.join(vocab.select(*GROUP, "term", "idf"), [*GROUP, "term"])
+    weighted = (counts.join(by_term(vocab.select(*GROUP, "term", "idf")), [*GROUP, "term"])
                 .withColumn("raw", raw)
                 .withColumn("weight", F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw"))
                                                            .over(Window.partitionBy(*GROUP, id_col)))))
@@ -106,7 +115,7 @@ def fit(rows: DataFrame, id_col: str, seasonal: Iterable[str],
         F.first("idf").alias("idf"),
         *[F.coalesce(F.sum(F.when(F.col("class") == c, F.col("weight"))), F.lit(0.0)).alias(_i("ws", i))
           for i, c in enumerate(classes)])
-    term_sums = keep(term_sums.join(df, [*GROUP, "term"]))
+    term_sums = keep(term_sums.join(by_term(df), [*GROUP, "term"]))
 
     totals = term_sums.groupBy(*GROUP).agg(
         F.count("*").alias("vocab_size"), *[F.sum(_i("ws", i)).alias(_i("total", i)) for i in range(len(classes))])
@@ -162,7 +171,7 @@ def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterab
     counts = (flagged.select(*GROUP, id_col, *carry, F.explode_outer(words).alias("term"))
               .groupBy(*GROUP, id_col, *carry, "term").agg(F.count("*").alias("tf")))
     model_terms = model.terms.select(*GROUP, "term", "idf", *[_i("lp", i) for i in range(n_cls)])
-    j = counts.join(model_terms, [*GROUP, "term"], "left")
+    j = counts.join(by_term(model_terms), [*GROUP, "term"], "left")
     raw = F.coalesce(F.col("tf") * F.col("idf"), F.lit(0.0))
     known = (F.array_sort(F.collect_set(F.when(F.col("idf").isNotNull(), F.col("term")))) if with_influence
              else F.array().cast("array<string>"))

@@ -79,8 +79,10 @@ def retrain_with_feedback(spark: SparkSession, base_dir: str, process_types: Seq
 
     again = keyed_lines(lines.select("line_id", "market", "gl_account", "journal_text"), amap, process_types).join(touched, GROUP, "left_semi")
     again = cut_lineage(again.select("line_id", *GROUP, "journal_text"), "lines-to-score")
+    # The old predictions are written first: both scorings at once would compete for tasks and memory.
     before, after = (score_lines(again, run, with_influence=False).select(
         "line_id", *GROUP, F.col("prediction").alias(f"{when}_prediction"), F.col("confidence").alias(f"{when}_confidence"))
         for when, run in (("old", old), ("new", new)))
-    return before.join(after.drop(*GROUP), "line_id").where(~F.col("old_prediction").eqNullSafe(F.col("new_prediction"))).select(
+    before = cut_lineage(before, "old-predictions")
+    return before.join(after.drop(*GROUP).hint("shuffle_hash"), "line_id").where(~F.col("old_prediction").eqNullSafe(F.col("new_prediction"))).select(
         "line_id", *GROUP, "old_prediction", "new_prediction", "old_confidence", "new_confidence")

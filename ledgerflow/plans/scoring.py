@@ -61,7 +61,7 @@ class StoredModels:
         terms = read("models/terms", "market string, key string, class string, term string, log_prob double").groupBy(*GROUP, "term").agg(
             *[F.max(F.when(F.col("class") == c, F.col("log_prob"))).alias(f"lp_{i}") for i, c in enumerate(classes)])
         vocab = read("models/vocabulary", "market string, key string, term string, idf double").select(*GROUP, "term", "idf")
-        self._model = NB.NaiveBayesModel(terms=terms.join(vocab, [*GROUP, "term"]), keys=keys, classes=classes)
+        self._model = NB.NaiveBayesModel(terms=terms.join(NB.by_term(vocab), [*GROUP, "term"]), keys=keys, classes=classes)
 
     def final_model(self) -> NB.NaiveBayesModel:
         return self._model

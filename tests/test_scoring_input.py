@@ -12,7 +12,7 @@ from ledgerflow.plans import scoring
 from ledgerflow.plans.config_impact import config_change_impact
 from ledgerflow.plans.scored_output import scored_output_upsert
 from ledgerflow.plans.tax_position import tax_class_totals
-from ledgerflow.plans.training import TrainingRun
+from ledgerflow.plans.training import TrainingRun, run_training
 from ledgerflow.runtime import cut_lineage
 
 
@@ -55,6 +55,16 @@ def test_lines_are_neither_sorted_nor_broadcast_to_meet_what_is_known_of_them(sp
         assert joins and all("ShuffledHashJoin" in step for step in joins)
 
 
+def test_vocabularies_are_joined_within_tasks(spark, sf0001, tmp_path):
+    """They grow with the data, so they are never sent whole to all tasks, however small their files are."""
+    run_training(spark, sf0001, str(tmp_path / "models"))
+    for run in (TrainingRun(spark, sf0001, materialise=False), scoring.StoredModels(spark, str(tmp_path / "models"))):
+        lines = scoring.prepared_lines(spark, sf0001, DEFAULT_PROCESS_TYPES)
+        plan = scoring.score_lines(lines, run)._jdf.queryExecution().executedPlan().toString()
+        joins = [step for step in plan.splitlines() if "Join [market" in step and ", term#" in step]
+        assert joins and all("ShuffledHashJoin" in step for step in joins)
+
+
 def test_short_keys_tell_nulls_and_neighbours_apart(spark):
     rows = [("a", "bc"), ("ab", "c"), ("ab", "c"), (None, "x"), (None, "x"), ("", "x"), ("x", None), (None, None)]
     keys = [bytes(r[0]) for r in spark.createDataFrame(rows, "a string, b string").select(short_key(["a", "b"])).collect()]
