@@ -182,7 +182,7 @@ def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterab
         *[F.sum(raw * F.coalesce(F.col(_i("lp", i)), F.lit(0.0))).alias(_i("_a", i)) for i in range(n_cls)],
         known.alias("_known"))
     if own_ids:
-        agg = rows.select(*GROUP, id_col, *carry).join(agg, id_col, "left").fillna(0.0, ["_sq", *(_i("_a", i) for i in range(n_cls))])
+        agg = rows.select(*GROUP, id_col, *carry).join(agg.hint("shuffle_hash"), id_col, "left").fillna(0.0, ["_sq", *(_i("_a", i) for i in range(n_cls))])
         agg = agg.withColumn("_known", F.coalesce("_known", F.array().cast("array<string>")))
     priors = model.keys.select(*GROUP, *[_i("prior", i) for i in range(n_cls)])
     s = agg.join(priors, GROUP, "left")

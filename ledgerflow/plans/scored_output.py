@@ -50,7 +50,7 @@ def latest_scored(spark: SparkSession, base_dir: str, process_types: Sequence[st
     prepared = prepared_lines(spark, base_dir, process_types)
     scored = scored_lines(spark, base_dir, process_types, seasonal, models, prepared)
     latest = latest_extractions(prepared).select("line_id")
-    return _stored(scored.join(latest, "line_id", "left_semi")).select(*STORED_COLUMNS, *CORRECTED)
+    return _stored(scored.join(latest.hint("shuffle_hash"), "line_id", "left_semi")).select(*STORED_COLUMNS, *CORRECTED)
 
 
 def _coming(corrections: DataFrame) -> DataFrame:
@@ -86,14 +86,14 @@ def scored_output_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scored output table with all accepted prediction overwrites applied.
 
     Corrections find their lines by short digests of the keys, and whole
-    lines are joined by line_id, as they lie, so they aren't moved again.
+    lines are joined by line_id, as they lie, so they are neither moved nor sorted again.
     """
     prepared = prepared_lines(spark, base_dir, DEFAULT_PROCESS_TYPES)
     come = _coming(correct_predictions(spark, base_dir))
     places = cut_lineage(latest_extractions(prepared).join(
         come.withColumn("line_key", short_key([f"_{k}" for k in LINE_KEY])), "line_key", "full_outer").drop("line_key"), "line-corrections")
     scored = _stored(scored_lines(spark, base_dir, DEFAULT_PROCESS_TYPES, DEFAULT_SEASONAL_WORDS, prepared=prepared))
-    known = scored.join(places.where("line_id is not null"), "line_id")
+    known = scored.join(places.where("line_id is not null").hint("shuffle_hash"), "line_id")
     unknown = places.where("line_id is null").drop("line_id")
     columns = [*STORED_COLUMNS, "correction_batch"]
     return _corrected(known.unionByName(unknown, allowMissingColumns=True), columns)

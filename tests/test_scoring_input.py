@@ -49,7 +49,7 @@ def test_corrections_reach_scored_lines_without_moving_whole_lines(spark, sf0001
 def test_lines_are_neither_sorted_nor_broadcast_to_meet_what_is_known_of_them(spark, sf0001):
     prepared = scoring.prepared_lines(spark, sf0001, DEFAULT_PROCESS_TYPES)
     scores = cut_lineage(prepared.select("line_id", F.lit("Deductible").alias("prediction")))
-    for result in (scoring.apply_finance_rules(prepared, scores), config_change_impact(spark, sf0001)):
+    for result in (scoring.apply_finance_rules(prepared, scores), config_change_impact(spark, sf0001), scored_output_upsert(spark, sf0001)):
         plan = result._jdf.queryExecution().executedPlan().toString()
         joins = [step for step in plan.splitlines() if "Join [line_id" in step]
         assert joins and all("ShuffledHashJoin" in step for step in joins)
