@@ -83,9 +83,9 @@ def with_configured_amounts(rows: DataFrame) -> DataFrame:
 
 
 def with_groups(rows: DataFrame) -> DataFrame:
-    """Add ``netoff_values`` and ``threshold_values``, the line's groups, unless ``rows`` have them."""
+    """Add ``netoff_values`` and ``threshold_values``, the line's groups by its settings, unless ``rows`` have them."""
     ids = {"netoff_values": "NET_OFF_GROUPBY", "threshold_values": "THRESHOLD_GROUPBY"}
-    return rows.withColumns({c: group_id(F.col(setting)) for c, setting in ids.items() if c not in rows.columns})
+    return rows.withColumns({c: group_id(F.col(setting)) for c, setting in ids.items() if c not in rows.columns and setting in rows.columns})
 
 
 def rule_groups(prepared: DataFrame) -> DataFrame:
@@ -126,23 +126,23 @@ PAIR_RANGE = 2**20
 
 
 def _with_pair_set(rows: DataFrame) -> DataFrame:
-    """Add ``_set`` (group and absolute amount; null for lines that cannot pair), ``_neg``, ``_sh`` and ``_range``.
+    """Add ``_set``, ``_neg`` and ``_range``.
 
-    The 64-bit hash ``_sh`` leads the keys of joins and windows, so rows
-    mostly compare on one number.  It spreads lines that cannot pair by their id.
+    The set is a digest of market, group and absolute amount, so that joins
+    and windows move and compare 16 bytes.  A line that cannot pair has a set of its own.
     """
-    can_pair = F.col("netoff_values").isNotNull() & F.col("netoff_of").isNotNull()
-    rows = rows.withColumn("_set", F.when(can_pair, F.struct(F.col("netoff_values").alias("g"), F.abs("netoff_of").alias("a"))))
+    can_pair = F.col("market").isNotNull() & F.col("netoff_values").isNotNull() & F.col("netoff_of").isNotNull()
+    pair = F.concat(F.hex("netoff_values"), F.abs("netoff_of").cast("string"), F.lit(":"), F.col("market"))
+    of = F.when(can_pair, pair).otherwise(F.concat(F.lit("line "), F.col("line_id").cast("string")))
     return rows.withColumns({
-        "_neg": F.col("netoff_of") < 0,
-        "_sh": F.when(can_pair, F.xxhash64("market", "_set")).otherwise(F.xxhash64("line_id")),
+        "_set": F.substring(F.unhex(F.sha2(of, 256)), 1, 16), "_neg": F.coalesce(F.col("netoff_of") < 0, F.lit(False)),
         "_range": F.coalesce(F.floor(F.col("line_id") / PAIR_RANGE), F.lit(-2**62))})
 
 
 def _pairs_by_range(rows: DataFrame) -> DataFrame:
     """Per pair set with both signs and range of line ids: lines of each sign, and how many of them pair up."""
-    keys = ["_sh", "market", "_set"]
-    sizes = rows.where(F.col("_set").isNotNull()).groupBy(*keys, "_range").agg(
+    keys = ["_set"]
+    sizes = rows.where(F.col("netoff_values").isNotNull() & F.col("netoff_of").isNotNull()).groupBy(*keys, "_range").agg(
         F.count(F.when(~F.col("_neg"), 1)).alias("_pos_n"), F.count(F.when(F.col("_neg"), 1)).alias("_neg_n"))
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -165,7 +165,7 @@ def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
     up, and lines are ranked within their range only.
     """
     prepared = prepared if prepared is not None else with_settings(lines, cfg, process_types)
-    keys = ["_sh", "market", "_set", "_range"]
+    keys = ["_set", "_range"]
     prepared = with_groups(prepared)
     taken = _pairs_by_range(_with_pair_set(prepared))
     taken = taken.withColumnsRenamed({k: f"_t{k}" for k in keys})
@@ -174,7 +174,7 @@ def netoff_flags(lines: DataFrame, cfg: DataFrame, process_types: Sequence[str],
     rank = F.row_number().over(Window.partitionBy(*keys, "_neg").orderBy("line_id"))
     paired = F.coalesce(rank <= F.when(F.col("_neg"), F.col("_neg_n_take")).otherwise(F.col("_pos_n_take")), F.lit(False))
     netoff = F.when((F.col("netoff_group") == "Yes") | paired, "Yes").otherwise("No")
-    return rows.withColumn("netoff", netoff).drop("_sh", "_set", "_neg", "_range", *taken.columns)
+    return rows.withColumn("netoff", netoff).drop("_set", "_neg", "_range", *taken.columns)
 
 
 def threshold_flags(rows: DataFrame) -> DataFrame:

@@ -60,8 +60,10 @@ class StoredModels:
                                             for i, c in enumerate(classes)])
         terms = read("models/terms", "market string, key string, class string, term string, log_prob double").groupBy(*GROUP, "term").agg(
             *[F.max(F.when(F.col("class") == c, F.col("log_prob"))).alias(f"lp_{i}") for i, c in enumerate(classes)])
-        vocab = read("models/vocabulary", "market string, key string, term string, idf double").select(*GROUP, "term", "idf")
-        self._model = NB.NaiveBayesModel(terms=terms.join(NB.by_term(vocab), [*GROUP, "term"]), keys=keys, classes=classes)
+        vocab = read("models/vocabulary", "market string, key string, term string, df long, idf double").select(*GROUP, "term", "df", "idf")
+        # Scoring reads the terms several times.
+        terms = cut_lineage(terms.join(NB.by_term(vocab), [*GROUP, "term"]), "stored-terms")
+        self._model = NB.NaiveBayesModel(terms=terms, keys=keys, classes=classes)
 
     def final_model(self) -> NB.NaiveBayesModel:
         return self._model
@@ -186,17 +188,31 @@ def score_journal(spark: SparkSession, base_dir: str,
     return scored_lines(spark, base_dir, process_types, seasonal, models).select(*SCORED_COLUMNS)
 
 
+def expense_types_by_id(lines: DataFrame, amap: DataFrame, process_types: Sequence[str] | DataFrame, partitions: int) -> DataFrame:
+    """``line_id, expense_type``, once each and partitioned by line_id.
+
+    One account can have a large share of all lines, so only short rows are moved to meet the mapping.
+    """
+    types = with_first_wins(lines.select("line_id", "market", "gl_account"), amap, process_types)
+    return types.select("line_id", "expense_type").repartition(partitions, "line_id").distinct()
+
+
 def prepared_lines(spark: SparkSession, base_dir: str, process_types: Sequence[str]) -> DataFrame:
+    """The journal lines of a data folder, prepared by :func:`prepare`."""
+    lines, amap, cfg = (read_table(spark, base_dir, t) for t in ("journal_lines", "account_map", "run_config"))
+    return prepare(lines, amap, cfg, process_types)
+
+
+def prepare(lines: DataFrame, amap: DataFrame, cfg: DataFrame, process_types: Sequence[str]) -> DataFrame:
     """Mapped lines with their market's settings, expense type and key, written once for the model and the finance rules.
 
     Whole lines are shuffled once, by their id.  All else that is found out
     about a line comes from a few of its columns and is joined by that id.
     """
-    lines, amap, cfg = (read_table(spark, base_dir, t) for t in ("journal_lines", "account_map", "run_config"))
     # With a given number, Spark doesn't merge partitions; large ones of whole lines would not fit in a task's memory.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     accounts = mapped_only(lines.select("line_id", "market", "gl_account"), amap, process_types)
-    types = with_first_wins(accounts, amap, process_types).select("line_id", "expense_type").repartition(partitions, "line_id").distinct()
+    types = expense_types_by_id(accounts, amap, process_types, partitions)
     by_id = lines.select(SCORE_INPUT_COLUMNS).repartition(partitions, "line_id")
     prepared = N.with_settings(by_id, cfg, process_types, SCORE_INPUT_COLUMNS)
     # The types of a partition's lines are few and short, so they are hashed and whole lines aren't sorted.
@@ -206,9 +222,13 @@ def prepared_lines(spark: SparkSession, base_dir: str, process_types: Sequence[s
 def apply_finance_rules(prepared: DataFrame, scores: DataFrame) -> DataFrame:
     """Prepared lines with net-off, threshold and ``rule``, the overwrite rule that replaces the model's prediction."""
     groups = cut_lineage(N.rule_groups(prepared), "rule-groups")
-    flags = N.threshold_flags(N.netoff_flags(None, None, (), prepared=groups)).select("line_id", "netoff", "threshold")
+    # Either flag is found by groups of its own, to which only what it needs is moved.
+    netoff = N.netoff_flags(None, None, (), prepared=groups.select("line_id", "market", "netoff_of", "netoff_values")).select("line_id", "netoff")
+    threshold = N.threshold_flags(groups.drop("netoff_of", "netoff_values")).select("line_id", "threshold")
     # What is joined is short, so it is hashed: whole lines aren't sorted, and nothing per line is sent through the driver.
-    scored = prepared.join(flags.hint("shuffle_hash"), "line_id").join(scores.hint("shuffle_hash"), "line_id")
+    scored = prepared
+    for found in (netoff, threshold, scores):
+        scored = scored.join(found.hint("shuffle_hash"), "line_id")
     first = R.rule_number()
     rule4 = R.rule4_ready(F.col("threshold")) & (F.col("prediction") == "Non-deductible")
     imposed = F.coalesce(R.rule_prediction(F.col("rule")), F.when(F.col("rule") == 4, F.col("OW_OUTPUT_FM_TEXT_CHATFIELD_COL_CND_TH_AMT")))

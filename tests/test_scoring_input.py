@@ -77,3 +77,10 @@ def test_scores_are_the_same_when_ids_are_known_to_be_unique(spark, sf0001):
     grouped, own = (sorted(scoring.score_lines(lines, run, own_ids=own_ids).select(
         "line_id", "market", "key", "prediction", F.round("confidence", 9), "influence").collect()) for own_ids in (False, True))
     assert own == grouped and any(r.influence for r in own) and any(r.prediction is None for r in own)
+
+
+def test_flags_are_found_without_the_groups_of_the_other(spark, sf0001):
+    prepared = scoring.prepared_lines(spark, sf0001, DEFAULT_PROCESS_TYPES)
+    plan = scoring.apply_finance_rules(prepared, prepared.select("line_id", F.lit("x").alias("prediction")))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "rule-groups" in line]
+    assert scans and not any("netoff_values" in line and "threshold_values" in line for line in scans)
