@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.defaults import BASE_CLASSES, EXTRA_CLASSES
 from ledgerflow.functions.text import tokens
+from ledgerflow.operators.terms import beside_terms, word_counts
 
 GROUP = ["market", "key"]
 
@@ -147,6 +148,38 @@ def term_stats(model: NaiveBayesModel) -> DataFrame:
             .select(*GROUP, "e.class", "term", "e.weight_sum", "e.log_prob", "e.log_prior"))
 
 
+def _weights(model: NaiveBayesModel) -> DataFrame:
+    return model.terms.select(*GROUP, "term", "df", "idf", *[_i("lp", i) for i in range(len(model.classes))])
+
+
+def _sums(words: DataFrame, by: Sequence[str], n_cls: int, with_influence: bool) -> DataFrame:
+    """What the score of a text needs of its words: ``_sq``, ``_a_i`` for each class, and the known words, sorted."""
+    raw = F.coalesce(F.col("tf") * F.col("idf"), F.lit(0.0))
+    known = (F.array_sort(F.collect_set(F.when(F.col("idf").isNotNull(), F.col("term")))) if with_influence
+             else F.array().cast("array<string>"))
+    return words.groupBy(*by).agg(
+        F.sum(raw * raw).alias("_sq"),
+        *[F.sum(raw * F.coalesce(F.col(_i("lp", i)), F.lit(0.0))).alias(_i("_a", i)) for i in range(n_cls)],
+        known.alias("_known"))
+
+
+def _sums_by_id(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: list[str], with_influence: bool) -> DataFrame:
+    """``rows``, no two of one id, with the sums of their words; zeros where no word is known."""
+    n_cls = len(model.classes)
+    texts = rows.join(model.keys.select(*GROUP), GROUP, "left_semi").select(*GROUP, id_col, tokens("journal_text", seasonal).alias("_words"))
+    counts = texts.select(*GROUP, id_col, F.explode(word_counts("_words")).alias("_w")).select(*GROUP, id_col, "_w.*")
+    columns = ["_sq", *(_i("_a", i) for i in range(n_cls)), "_known"]
+    for k, words in enumerate(beside_terms(counts, _weights(model), [*GROUP, "term"])):
+        sums = _sums(words, [id_col], n_cls, with_influence).withColumnsRenamed({c: f"{c}_of_{k}" for c in columns})
+        rows = rows.join(sums.hint("shuffle_hash"), id_col, "left")
+
+    def both(column: str, none: Column) -> list[Column]:
+        return [F.coalesce(f"{column}_of_{k}", none) for k in range(2)]
+    totals = {c: sum(both(c, F.lit(0.0)), F.lit(0.0)) for c in columns[:-1]}
+    known = F.array_sort(F.concat(*both("_known", F.array().cast("array<string>"))))
+    return rows.withColumns(totals | {"_known": known}).drop(*(f"{c}_of_{k}" for c in columns for k in range(2)))
+
+
 def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterable[str],
           max_influence: int = 10, with_influence: bool = True, carry: Sequence[str] = (), own_ids: bool = False) -> DataFrame:
     """Class probabilities of each row (market, key, id, journal_text) under its key's model.
@@ -158,32 +191,23 @@ def score(rows: DataFrame, model: NaiveBayesModel, id_col: str, seasonal: Iterab
     not tokenised.  ``carry`` names short columns passed through.
     Influence words need a set aggregate per row, so callers that do not
     show them pass ``with_influence=False``.  ``own_ids`` says that no two
-    rows share an id.  Sums then return to their rows by id alone, so rows
-    that are partitioned by it stay where they are.
+    rows share an id.  Words are then counted within their row and common
+    terms are brought to them, so rows that are partitioned by id stay where
+    they are and only their rare words are moved.
     """
     seasonal = list(seasonal)
     carry = list(carry)
     n_cls = len(model.classes)
-    # One row per key: small, joined by broadcast when Spark measures it small.
-    modelled = model.keys.select(*GROUP).withColumn("_modelled", F.lit(True))
-    flagged = rows.select(*GROUP, id_col, "journal_text", *carry).join(modelled, GROUP, "left")
-    words = F.when(F.col("_modelled"), tokens("journal_text", seasonal))
-    counts = (flagged.select(*GROUP, id_col, *carry, F.explode_outer(words).alias("term"))
-              .groupBy(*GROUP, id_col, *carry, "term").agg(F.count("*").alias("tf")))
-    model_terms = model.terms.select(*GROUP, "term", "idf", *[_i("lp", i) for i in range(n_cls)])
-    j = counts.join(by_term(model_terms), [*GROUP, "term"], "left")
-    raw = F.coalesce(F.col("tf") * F.col("idf"), F.lit(0.0))
-    known = (F.array_sort(F.collect_set(F.when(F.col("idf").isNotNull(), F.col("term")))) if with_influence
-             else F.array().cast("array<string>"))
-    if own_ids:  # Rows without known words find no sums, which the formula takes as zeros.
-        j = j.where(F.col("idf").isNotNull())
-    agg = j.groupBy(*([id_col] if own_ids else [*GROUP, id_col, *carry])).agg(
-        F.sum(raw * raw).alias("_sq"),
-        *[F.sum(raw * F.coalesce(F.col(_i("lp", i)), F.lit(0.0))).alias(_i("_a", i)) for i in range(n_cls)],
-        known.alias("_known"))
     if own_ids:
-        agg = rows.select(*GROUP, id_col, *carry).join(agg.hint("shuffle_hash"), id_col, "left").fillna(0.0, ["_sq", *(_i("_a", i) for i in range(n_cls))])
-        agg = agg.withColumn("_known", F.coalesce("_known", F.array().cast("array<string>")))
+        agg = _sums_by_id(rows.select(*GROUP, id_col, "journal_text", *carry), model, id_col, seasonal, with_influence).drop("journal_text")
+    else:
+        # One row per key: small, joined by broadcast when Spark measures it small.
+        modelled = model.keys.select(*GROUP).withColumn("_modelled", F.lit(True))
+        flagged = rows.select(*GROUP, id_col, "journal_text", *carry).join(modelled, GROUP, "left")
+        words = F.when(F.col("_modelled"), tokens("journal_text", seasonal))
+        counts = (flagged.select(*GROUP, id_col, *carry, F.explode_outer(words).alias("term"))
+                  .groupBy(*GROUP, id_col, *carry, "term").agg(F.count("*").alias("tf")))
+        agg = _sums(counts.join(by_term(_weights(model)), [*GROUP, "term"], "left"), [*GROUP, id_col, *carry], n_cls, with_influence)
     priors = model.keys.select(*GROUP, *[_i("prior", i) for i in range(n_cls)])
     s = agg.join(priors, GROUP, "left")
     inv_norm = F.when(F.col("_sq") > 0, 1 / F.sqrt(F.col("_sq"))).otherwise(F.lit(0.0))
