@@ -20,7 +20,7 @@ from ledgerflow.operators import netoff as N
 from ledgerflow.operators import rules as R
 from ledgerflow.operators.mapping import mapped_only, with_first_wins
 from ledgerflow.plans.training import TrainingRun
-from ledgerflow.runtime import cut_lineage, cut_lineage_by
+from ledgerflow.runtime import cut_lineage, cut_lineage_by, partitions_for
 from ledgerflow.sources.tables import lines_once, read_table
 
 GROUP = ["market", "key"]
@@ -210,13 +210,14 @@ def prepare(lines: DataFrame, amap: DataFrame, cfg: DataFrame, process_types: Se
     about a line comes from a few of its columns and is joined by that id.
     """
     # With a given number, Spark doesn't merge partitions; large ones of whole lines would not fit in a task's memory.
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions_for(lines)
     accounts = mapped_only(lines.select("line_id", "market", "gl_account"), amap, process_types)
     types = expense_types_by_id(accounts, amap, process_types, partitions)
     by_id = lines.select(SCORE_INPUT_COLUMNS).repartition(partitions, "line_id")
     prepared = N.with_settings(by_id, cfg, process_types, SCORE_INPUT_COLUMNS)
     # The types of a partition's lines are few and short, so they are hashed and whole lines aren't sorted.
-    return cut_lineage_by(prepared.join(types.hint("shuffle_hash"), "line_id").withColumn("key", F.col("expense_type")), "line_id", "scoring-input")
+    prepared = prepared.join(types.hint("shuffle_hash"), "line_id").withColumn("key", F.col("expense_type"))
+    return cut_lineage_by(prepared, "line_id", "scoring-input", partitions)
 
 
 def apply_finance_rules(prepared: DataFrame, scores: DataFrame) -> DataFrame:

@@ -46,3 +46,12 @@ def test_a_short_key_stands_for_each_text(spark, sf0001, monkeypatch):
     suggest_account_mapping(spark, sf0001)
     ids = [bytes(r.id) for r in judged[0].where("market = 'NA1'").select("id").collect()]
     assert ids and len(set(ids)) == len(ids) and {len(i) for i in ids} == {16}
+
+
+def test_texts_to_judge_stay_where_they_are(spark, sf0001, monkeypatch):
+    judged = []
+    predict = account_suggestions.predict
+    monkeypatch.setattr(account_suggestions, "predict", lambda *a: judged.append((a[0], predict(*a))) or judged[0][1])
+    assert not account_suggestions.suggest_account_mapping(spark, sf0001).isEmpty()
+    texts, _ = judged[0]
+    assert "Exchange" not in texts.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
