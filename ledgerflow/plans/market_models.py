@@ -18,9 +18,9 @@ from ledgerflow.functions.text import DEFAULT_SEASONAL_WORDS, clean_text, season
 from ledgerflow.operators import labelled as LB
 from ledgerflow.operators import naive_bayes as NB
 from ledgerflow.operators.mapping import with_first_wins
-from ledgerflow.plans.scoring import StoredModels, score_lines
+from ledgerflow.plans.scoring import StoredModels, expense_types_by_id, score_lines
 from ledgerflow.plans.training import write_model_tables
-from ledgerflow.runtime import cut_lineage, new_work_dir
+from ledgerflow.runtime import cut_lineage, cut_lineage_by, new_work_dir, partitions_for
 from ledgerflow.sources.tables import lines_once, read_table, training_once
 
 GROUP = ["market", "key"]
@@ -57,11 +57,10 @@ def _check(definitions: DataFrame) -> None:
         raise ValueError("a market has more than one definition")
 
 
-def _keyed(rows: DataFrame, amap: DataFrame, definitions: DataFrame) -> DataFrame:
-    """``rows`` with their expense type, the key that their market builds, and the text without its seasonal words."""
+def _keyed(rows: DataFrame, definitions: DataFrame) -> DataFrame:
+    """``rows`` of known expense types with the key that their market builds, and the text without its seasonal words."""
     # One row per market, so the definitions are always small enough to be sent to all tasks.
     own = rows.join(F.broadcast(definitions), "market", "left")
-    own = with_first_wins(own, amap, definitions)
     values = F.create_map(*(x for c in KEY_CHOICES for x in (F.lit(c), F.col(c).cast("string"))))
     parts = F.transform("key_columns", lambda name: F.coalesce(values[name], F.lit("")))
     words = F.transform("seasonal_words", lambda word: F.lower(F.trim(word)))
@@ -77,7 +76,7 @@ def train(training: DataFrame, amap: DataFrame, definitions: DataFrame, out_dir:
     """
     _check(definitions)
     rows = training_once(training.select("row_id", "market", "gl_account", "ledger", "entity_bu", "journal_text", "tax_category"))
-    keyed = _keyed(rows, amap, definitions).where(
+    keyed = _keyed(with_first_wins(rows, amap, definitions), definitions).where(
         ~is_blank("expense_type") & F.array_contains("allowed_classes", F.col("tax_category")))
     keyed = cut_lineage(keyed.select("row_id", *GROUP, "journal_text", F.col("tax_category").alias("class")), "keyed-rows")
     # The texts are clean already, so no further words are left out.
@@ -99,10 +98,12 @@ def score(lines: DataFrame, amap: DataFrame, model_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     registry = spark.read.parquet(f"{model_dir}/registry").drop("model_keys", "n_models")
-    once = lines_once(lines, ["line_id", "market", "gl_account", "ledger", "entity_bu", "journal_text"])
-    keyed = cut_lineage(_keyed(once, amap, registry).select("line_id", *GROUP, "expense_type", "journal_text"), "keyed-lines")
+    partitions = partitions_for(lines)
+    once = lines_once(lines.select("line_id", "market", "gl_account", "ledger", "entity_bu", "journal_text").repartition(partitions, "line_id"))
+    typed = once.join(expense_types_by_id(lines, amap, registry, partitions).hint("shuffle_hash"), "line_id")
+    keyed = cut_lineage_by(_keyed(typed, registry).select("line_id", *GROUP, "expense_type", "journal_text"), "line_id", "keyed-lines", partitions)
     columns = ["line_id", *GROUP, "prediction", "confidence"]
-    known = score_lines(keyed.where(~is_blank("expense_type")), StoredModels(spark, model_dir, words=[]), with_influence=False)
+    known = score_lines(keyed.where(~is_blank("expense_type")), StoredModels(spark, model_dir, words=[]), with_influence=False, own_ids=True)
     unknown = keyed.where(is_blank("expense_type")).withColumns(
         {"prediction": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
     return known.select(columns).unionByName(unknown.select(columns))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, make_df, rows_of_spark
+from ledgerflow import runtime
 from ledgerflow.plans import market_models as M
 from ledgerflow.plans import scoring
 from ledgerflow.sources.schemas import TABLES
@@ -61,3 +62,14 @@ def test_wrong_definitions_and_empty_tables(spark, small, tmp_path):
     none = M.train(training.limit(0), amap, M.default_definitions(markets), str(tmp_path / "c"))
     lines = make_df(spark, TABLES["journal_lines"], [{"line_id": 1, "market": "X", "gl_account": "A"}])
     assert [(r.key, r.prediction, r.confidence) for r in M.score(lines, amap, none).collect()] == [("Trip_", None, 0.0)]
+
+
+def test_tasks_hold_a_limited_number_of_lines(spark, small, tmp_path, monkeypatch):
+    """More lines are dealt out to more tasks, whatever number of partitions the session sets."""
+    training, amap, row = small
+    folder = M.train(training, amap, M.default_definitions(training), str(tmp_path / "models"))
+    lines = make_df(spark, TABLES["journal_lines"], [row(i, "X", "taxi", None) for i in range(60)])
+    written = []
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(M, "cut_lineage_by", lambda *a: written.append(a[-1]) or runtime.cut_lineage_by(*a))
+    assert M.score(lines, amap, folder).count() == 60 and written == [12]
