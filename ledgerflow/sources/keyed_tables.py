@@ -50,7 +50,7 @@ class KeyedTable:
         """Replace the parts that ``rows`` touch by ``combine(stored rows of these parts, rows)``; returns how many changed.
 
         ``combine`` gets None if nothing is stored, and must return every
-        stored key.  The result is written to the checkpoint folder first, so
+        stored key.  If anything is stored, the result is written to the checkpoint folder first, so
         no part is replaced before all are computed.  Parts whose rows stay the same are not
         written, so merging the same rows again changes nothing.
         """
@@ -59,8 +59,8 @@ class KeyedTable:
         touched = [r[0] for r in rows.select(PART).distinct().collect()]
         stored = self._stored(touched)
         merged = combine(None if stored is None else stored.drop(PART), rows.drop(PART)).withColumn(PART, self._part)
-        merged = cut_lineage(merged, "merged-rows")
         if stored is not None:
+            merged = cut_lineage(merged, "merged-rows")
             changed = [r[0] for r in merged.exceptAll(stored.select(merged.columns)).select(PART).distinct().collect()]
             merged, touched = merged.where(F.col(PART).isin(changed)), changed
         if touched:

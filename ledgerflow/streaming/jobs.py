@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.scalars import parse_amount
-from ledgerflow.operators.merge import latest_per_key, null_safe_condition
+from ledgerflow.operators.merge import latest_per_key, null_safe_condition, short_key
 from ledgerflow.plans.corrections import CORRECTION_COLUMNS, ORDER
 from ledgerflow.sources.keyed_tables import KeyedTable
 from ledgerflow.sources.requests import parse_requests
@@ -163,16 +163,12 @@ def score_batch(batch: DataFrame, amap: DataFrame, cfg: DataFrame, models, proce
     batch scoring job.
     """
     from ledgerflow.functions.text import clean_text
-    from ledgerflow.operators import netoff as N
     from ledgerflow.operators import rules as R
-    from ledgerflow.operators.mapping import mapped_only, with_first_wins
-    from ledgerflow.plans.scoring import RULE_REASONS, SCORE_INPUT_COLUMNS, probability_text, score_lines
-
-    cols = [*SCORE_INPUT_COLUMNS, "extracted_at"]
-    kept = mapped_only(batch.select(*cols), amap, process_types)
-    prepared = N.with_settings(kept, cfg, process_types, cols)
-    prepared = with_first_wins(prepared, amap, process_types).withColumn("key", F.col("expense_type"))
-    scored = prepared.join(score_lines(prepared, models).drop("market", "key"), "line_id")
+    from ledgerflow.plans.scoring import RULE_REASONS, prepare, probability_text, score_lines
+
+    prepared = prepare(batch, amap, cfg, process_types)
+    scores = score_lines(prepared, models, own_ids=True).drop("market", "key")
+    scored = prepared.join(scores.hint("shuffle_hash"), "line_id")
     rule = R.rule_number()
     hit = rule.isNotNull()
     reasons = F.create_map(*[x for k, v in RULE_REASONS.items() for x in (F.lit(k), F.lit(v))])
@@ -189,8 +185,11 @@ def score_batch(batch: DataFrame, amap: DataFrame, cfg: DataFrame, models, proce
 
 def merge_scored_lines(current: DataFrame | None, scored: DataFrame) -> DataFrame:
     """Latest extraction per business key over the scored table and a batch."""
-    rows = scored if current is None else current.unionByName(scored)
-    return latest_per_key(rows, LINE_KEY, ["extracted_at", "line_id"])
+    if current is not None:
+        return latest_per_key(current.unionByName(scored), LINE_KEY, ["extracted_at", "line_id"])
+    # Each line comes once, so its id is enough to find it: whole lines are neither sorted nor grouped by their keys.
+    latest = scored.groupBy(short_key(LINE_KEY)).agg(F.max(F.struct("extracted_at", "line_id")).alias("latest")).select("latest.line_id")
+    return scored.join(latest.hint("shuffle_hash"), "line_id", "left_semi")
 
 
 def scored_lines_table(spark: SparkSession, table_root: str) -> KeyedTable:
@@ -218,7 +217,7 @@ def run_score_stream(spark: SparkSession, source: str, base_dir: str, models_dir
     table = scored_lines_table(spark, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(score_batch(batch.dropDuplicates(["line_id"]), amap, cfg, models, process_types), merge_scored_lines)
+        table.merge(score_batch(batch, amap, cfg, models, process_types), merge_scored_lines)
 
     stream = stream_source(spark, source, "journal_lines", max_files_per_trigger)
     return _run(stream, handle, checkpoint, available_now)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.merge import latest_per_key
 from ledgerflow.plans import scored_output, training
+from ledgerflow.sources import keyed_tables
 from ledgerflow.sources.keyed_tables import KeyedTable
 from ledgerflow.sources.schemas import LINE_KEY
 from ledgerflow.sources.snapshots import SnapshotTable
@@ -68,3 +69,12 @@ def test_deliveries_and_their_corrections_stay_in_the_scored_output(spark, sf000
     assert scored_output.run_scored_corrections(spark, halves[1], target, report) == 0
     rejected = SnapshotTable(spark, report).read().collect()
     assert {r.batch_id for r in rejected} == {-5} and "DocumentNumber" in {r.key_name for r in rejected}
+
+
+def test_a_first_merge_writes_its_rows_aside_once(spark, tmp_path, monkeypatch):
+    """Nothing is replaced yet, so the merged rows go straight to the table."""
+    aside, write = [], keyed_tables.cut_lineage
+    monkeypatch.setattr(keyed_tables, "cut_lineage", lambda df, name: aside.append(name) or write(df, name))
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], "id")
+    table.merge(spark.range(3), lambda stored, rows: rows)
+    assert aside == ["merge-input"] and table.read().count() == 3
